@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT
 from ..operators import clean as C
+from ..operators import features as FE
 from ..operators import peaks as PK
 from ..operators import profile as PR
 from ..session import output_dir
@@ -87,3 +88,40 @@ def peak_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_peak_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return PK.approx_peak_threshold(I.clean_all_series(spark, data_dir), DEFAULT)
+
+
+# --- features ---------------------------------------------------------------------------------
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.calendar_features(I.clean_daily_series(spark, data_dir))
+
+
+def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.trend_features(I.clean_daily_series(spark, data_dir))
+
+
+def rolling_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.rolling_slope(I.clean_daily_series(spark, data_dir))
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.lag_features(I.clean_daily_series(spark, data_dir))
+
+
+def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.rolling_stats(I.clean_daily_series(spark, data_dir))
+
+
+def rolling_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.rolling_event_counts(I.clean_daily_series(spark, data_dir))
+
+
+def rolling_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.rolling_event_rates(I.clean_daily_series(spark, data_dir))
+
+
+def days_since_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.days_since_event(I.clean_daily_series(spark, data_dir))
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.feature_table(I.clean_daily_series(spark, data_dir))
