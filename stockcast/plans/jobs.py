@@ -7,15 +7,19 @@ write them under :func:`stockcast.session.output_dir`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT
 from ..operators import clean as C
 from ..operators import features as FE
+from ..operators import folds as FO
+from ..operators import statistical as ST
 from ..operators import peaks as PK
 from ..operators import profile as PR
 from ..session import output_dir
 from ..sources import sinks
 from ..sources import tables as T
+from . import backtest as BT
 from . import inputs as I
 
 
@@ -125,3 +129,66 @@ def days_since_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.feature_table(I.clean_daily_series(spark, data_dir))
+
+
+# --- folds and statistical forecasters ------------------------------------------------------------
+def fold_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FO.fold_calendar(I.clean_daily_series(spark, data_dir))
+
+
+def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = I.clean_daily_series(spark, data_dir)
+    return FO.training_sets(clean, FO.fold_calendar(clean))
+
+
+def _statistical(spark: SparkSession, data_dir: str) -> dict:
+    clean = I.clean_daily_series(spark, data_dir)
+    return ST.forecasts(clean, FO.fold_calendar(clean))
+
+
+def _model_rows(spark: SparkSession, data_dir: str, models: list[str]) -> DataFrame:
+    return _statistical(spark, data_dir)["predictions"].where(F.col("model").isin(models))
+
+
+def forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_rows(spark, data_dir, ["Naive"])
+
+
+def forecast_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_rows(spark, data_dir, ["Seasonal_Naive"])
+
+
+def forecast_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_rows(spark, data_dir, ["MA_7", "MA_14", "MA_30"])
+
+
+def forecast_ses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_rows(spark, data_dir, ["SES"])
+
+
+def forecast_tsb(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_rows(spark, data_dir, ["TSB"])
+
+
+def forecast_croston_sba(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_rows(spark, data_dir, ["Croston_SBA"])
+
+
+def tune_ses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.tune_ses_table(_statistical(spark, data_dir)["tuned"])
+
+
+def tune_intermittent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.tune_intermittent_table(_statistical(spark, data_dir)["tuned"])
+
+
+def statistical_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of the eight statistical forecasters; writes predictions, metrics,
+    settings and the status of series without a kept fold; returns the metrics."""
+    bt = BT.statistical_backtest(I.clean_daily_series(spark, data_dir))
+    out = output_dir(spark)
+    sinks.write_result(bt.predictions, out, "statistical_predictions")
+    sinks.write_result(bt.settings, out, "statistical_settings")
+    sinks.write_result(bt.status, out, "statistical_status")
+    sinks.write_result(bt.metrics, out, "statistical_metrics")
+    return sinks.read_result(spark, out, "statistical_metrics")
