@@ -11,16 +11,21 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT
 from ..operators import clean as C
+from ..operators import diagnostics as DG
 from ..operators import features as FE
 from ..operators import folds as FO
 from ..operators import statistical as ST
 from ..operators import peaks as PK
 from ..operators import profile as PR
+from ..operators import ranking as RK
+from ..operators import stock as SK
 from ..session import output_dir
 from ..sources import sinks
 from ..sources import tables as T
 from . import backtest as BT
 from . import inputs as I
+from . import scenario as SC
+from . import submissions as SU
 
 
 # --- cleaning ---------------------------------------------------------------------------------
@@ -192,3 +197,122 @@ def statistical_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_result(bt.status, out, "statistical_status")
     sinks.write_result(bt.metrics, out, "statistical_metrics")
     return sinks.read_result(spark, out, "statistical_metrics")
+
+
+# --- scenario results: ranking, selection, stock policies, diagnostics ------------------------------
+def _scenario(spark: SparkSession, data_dir: str, scenario: str = "A_total") -> dict[str, DataFrame]:
+    return SC.scenario_tables(spark, data_dir, scenario)
+
+
+def run_scenario_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenario A on total demand; writes every result table under scenario A_total."""
+    return _scenario(spark, data_dir, "A_total")["summary"]
+
+
+def run_scenario_routine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenario B on routine demand (project peaks removed); writes its tables under B_routine."""
+    return _scenario(spark, data_dir, "B_routine")["summary"]
+
+
+def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = _scenario(spark, data_dir, "A_total")
+    b = _scenario(spark, data_dir, "B_routine")
+    return SC.scenario_comparison(a["summary"], b["summary"], b["peak_summary"])
+
+
+def model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scenario(spark, data_dir)["ranking"]
+
+
+def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scenario(spark, data_dir)["best_model"]
+
+
+def best_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scenario(spark, data_dir)["best_predictions"]
+
+
+def metric_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RK.metric_leaderboards(_scenario(spark, data_dir)["ranking"])
+
+
+def _test_rows(t: dict[str, DataFrame]) -> DataFrame:
+    return t["predictions"].where(F.col("split") == "test")
+
+
+def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DG.actual_vs_forecast(_test_rows(_scenario(spark, data_dir)))
+
+
+def cumulative_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    best = _scenario(spark, data_dir)["best_predictions"]
+    return DG.cumulative_curves(best.where(F.col("split") == "test"))
+
+
+def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _scenario(spark, data_dir)
+    return DG.residual_histogram(_test_rows(t), t["best_model"])
+
+
+def forecast_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _scenario(spark, data_dir)
+    return DG.forecast_band(t["best_predictions"].where(F.col("split") == "test"), t["buffers"])
+
+
+def top_model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _scenario(spark, data_dir)
+    return DG.top_model_curves(_test_rows(t), t["ranking"])
+
+
+def weekly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    best = _scenario(spark, data_dir)["best_predictions"].where(F.col("split") == "test")
+    return SK.weekly_resample(best, ["series_id"], ["y_true", "y_pred"])
+
+
+def residual_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scenario(spark, data_dir)["buffers"]
+
+
+def policy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scenario(spark, data_dir)["policy_kpis"].select("series_id", *SK.POLICY_KPI_COLUMNS)
+
+
+def best_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scenario(spark, data_dir)["best_policy"]
+
+
+def stock_plan_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scenario(spark, data_dir)["stock_plan_daily"]
+
+
+def stock_plan_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scenario(spark, data_dir)["stock_plan_weekly"]
+
+
+def policy_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.policy_leaderboards(_scenario(spark, data_dir)["policy_kpis"], ["series_id"])
+
+
+# --- outside forecasts ------------------------------------------------------------------------------
+def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SU.forecast_metrics(SU.scored_rows(spark, data_dir))
+
+
+def focused_score_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SU.focused_score_health(SU.forecast_metrics(SU.scored_rows(spark, data_dir)))
+
+
+def choose_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SU.choose_cut(SU.scored_rows(spark, data_dir))
+
+
+def calibration_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SU.calibration_factor(SU.scored_rows(spark, data_dir))
+
+
+def calibrate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SU.calibrate_submissions(SU.scored_rows(spark, data_dir))
+
+
+def submission_policy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SU.submission_policy_kpis(SU.calibrate_submissions(SU.scored_rows(spark, data_dir)))
