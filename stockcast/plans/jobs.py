@@ -6,6 +6,8 @@ write them under :func:`stockcast.session.output_dir`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from ..operators import stock as SK
 from ..session import output_dir
 from ..sources import sinks
 from ..sources import tables as T
+from ..streaming import lines_stream as LS
 from . import backtest as BT
 from . import inputs as I
 from . import scenario as SC
@@ -316,3 +319,14 @@ def calibrate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_policy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return SU.submission_policy_kpis(SU.calibrate_submissions(SU.scored_rows(spark, data_dir)))
+
+
+# --- streaming --------------------------------------------------------------------------------------
+def lines_daily_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running net quantity per series and sales day, maintained by a stream over
+    the invoice-line files of ``data_dir``; rerunning resumes from the checkpoint."""
+    base = os.path.join(output_dir(spark), "streams", SC._slug(data_dir))
+    return LS.run_lines_stream(
+        spark, data_dir, os.path.join(base, "lines_daily_demand_stream"), os.path.join(base, "_checkpoint"),
+        "invoice_lines*.parquet",
+    )
