@@ -23,7 +23,10 @@ def dedupe_last(raw: DataFrame) -> DataFrame:
     """Keep per series and date the row with the highest ``seq``; also count the
     raw rows that shared the date (``n_copies``)."""
     payload = ["sales_qty", *COVARIATES]
-    kept = raw.groupBy("series_id", "date").agg(
+    # Hash-partitioning by series once serves both this grouping (a subset of
+    # its keys) and every later per-series window, so the rows shuffle once.
+    # Repeated rows are few, so little is lost by not combining them map-side.
+    kept = raw.repartition("series_id").groupBy("series_id", "date").agg(
         F.max_by(F.struct(*payload), "seq").alias("kept"),
         F.count(F.lit(1)).alias("n_copies"),
     )

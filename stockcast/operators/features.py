@@ -2,8 +2,10 @@
 event counts and rates, and days since the last event.
 
 Every window uses the one specification ``partitionBy(series_id).orderBy(date)``,
-so all features share a single shuffle and sort; Spark evaluates frames with the
-same specification in one window operator. A series is bounded by its days, so
+so all features share a single shuffle and sort. Rolling statistics are not
+sliding frames (which Spark recomputes over their whole width for every row):
+they are differences of exact running sums and a sparse table of maxima, so each
+costs O(1) per row. A series is bounded by its days, so
 one partition never holds more than a single series' calendar. Row frames are
 valid because the clean series is gap-free (row offset = day offset).
 """
@@ -72,19 +74,72 @@ def trend_features(clean: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return with_index(clean).select("series_id", "date", "t", *[c.alias(n) for n, c in trend_columns(settings).items()])
 
 
-def slope_columns() -> dict[str, Column]:
-    """OLS slope of sales on t over the w days ending today, and ending yesterday."""
+# Quantities are scaled to integers so that running sums, differences of running
+# sums and the variance numerator are exact for up to six decimals. The scaled
+# quantity and its running sum are bigint (exact below 3e9 per day); squares and
+# index-weighted sums need decimal(38, 0).
+SCALE = 10**6
+_EXACT = "decimal(38,0)"
+_LONG = "bigint"
+_MAX_LEVEL = 8  # 2**8 = 256 <= 365, the longest window
+
+
+def exact_running(indexed: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Add running sums (scaled quantity, its square, index times quantity), running
+    event counts and the sparse-table maxima ``_m{k}`` (max of 2**k rows starting
+    at the row). Every later rolling statistic is a difference of two lags of
+    these columns, so it costs O(1) per row whatever the window width."""
     w = _w()
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    yi = F.round(F.col("sales_qty") * SCALE).cast(_LONG)
+    staged = indexed.withColumn("_yi", yi)
+    big = F.col("_yi").cast(_EXACT)
+    cols = {
+        "_cs": F.sum("_yi").over(run),
+        "_cq": F.sum(big * big).over(run),
+        "_cty": F.sum(big * F.col("t").cast(_EXACT)).over(run),
+    }
+    for name, cond in _events(settings).items():
+        cols[f"_cc_{name}"] = F.count_if(cond).over(run)
+    staged = staged.withColumns(cols).withColumn("_m0", F.col("sales_qty"))
+    for k in range(1, _MAX_LEVEL + 1):
+        prev = F.col(f"_m{k - 1}")
+        staged = staged.withColumn(f"_m{k}", F.greatest(prev, F.lead(prev, 2 ** (k - 1)).over(w)))
+    return staged
+
+
+def _window_diff(col: str, n: int, end_lag: int) -> Column:
+    """Sum of a running column over the n rows ending ``end_lag`` rows back
+    (partial at the start of the series)."""
+    w = _w()
+    upper = F.lag(col, end_lag).over(w) if end_lag else F.col(col)
+    lower = F.lag(col, n + end_lag).over(w)
+    return upper - F.coalesce(lower, F.lit(0).cast(_EXACT if col in ("_cq", "_cty") else _LONG))
+
+
+def _scaled(c: Column) -> Column:
+    return c.cast("double") / SCALE
+
+
+def slope_columns() -> dict[str, Column]:
+    """OLS slope of sales on t over the w days ending today, from exact sums:
+    (w * sum(t*y) - sum(t) * sum(y)) / (w^2 (w^2 - 1) / 12)."""
     cols: dict[str, Column] = {}
+    t = F.col("t").cast(_EXACT)
     for n in SLOPE_WINDOWS:
-        frame = w.rowsBetween(1 - n, 0)
-        cols[f"slope_{n}"] = F.when(F.col("t") + 1 >= n, F.regr_slope("sales_qty", "t").over(frame))
+        sy = _window_diff("_cs", n, 0).cast(_EXACT)
+        sty = _window_diff("_cty", n, 0)
+        st = F.lit(n) * t - F.lit(n * (n - 1) // 2)
+        num = F.lit(n).cast(_EXACT) * sty - st.cast(_EXACT) * sy
+        den = n * n * (n * n - 1) / 12.0
+        cols[f"slope_{n}"] = F.when(F.col("t") + 1 >= n, _scaled(num) / den)
     return cols
 
 
 def rolling_slope(clean: DataFrame) -> DataFrame:
     w = _w()
-    staged = with_index(clean).select("series_id", "date", "t", *[c.alias(n) for n, c in slope_columns().items()])
+    staged = exact_running(with_index(clean))
+    staged = staged.select("series_id", "date", "t", *[c.alias(n) for n, c in slope_columns().items()])
     return staged.select(
         "series_id",
         "date",
@@ -103,20 +158,35 @@ def lag_features(clean: DataFrame) -> DataFrame:
 
 
 def rolling_stat_columns() -> dict[str, Column]:
-    """Mean, sum, sample std and max over the previous w days (partial frames)."""
+    """Mean, sum, sample std and max over the previous w days (partial frames).
+
+    Sums and variances come from exact differences of running sums; the max of
+    a full frame is the larger of two overlapping sparse-table blocks, and of a
+    partial frame the running max before today."""
     w = _w()
+    t = F.col("t")
+    past_max = F.max("sales_qty").over(w.rowsBetween(Window.unboundedPreceding, -1))
     cols: dict[str, Column] = {}
     for n in ROLL_WINDOWS:
-        frame = w.rowsBetween(-n, -1)
-        cols[f"roll_mean_{n}"] = F.avg("sales_qty").over(frame)
-        cols[f"roll_sum_{n}"] = F.sum("sales_qty").over(frame)
-        cols[f"roll_std_{n}"] = F.stddev_samp("sales_qty").over(frame)
-        cols[f"roll_max_{n}"] = F.max("sales_qty").over(frame)
+        cnt = F.least(t, F.lit(n))
+        s = _window_diff("_cs", n, 1)
+        q = _window_diff("_cq", n, 1)
+        ssum = F.when(t > 0, _scaled(s))
+        big_s = s.cast(_EXACT)
+        var_num = cnt.cast(_EXACT) * q - big_s * big_s
+        var = var_num.cast("double") / (cnt * (cnt - 1)).cast("double") / float(SCALE) / float(SCALE)
+        k = n.bit_length() - 1
+        block = F.greatest(F.lag(f"_m{k}", n).over(w), F.lag(f"_m{k}", 2**k).over(w))
+        cols[f"roll_mean_{n}"] = ssum / cnt
+        cols[f"roll_sum_{n}"] = ssum
+        cols[f"roll_std_{n}"] = F.when(cnt >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+        cols[f"roll_max_{n}"] = F.when(t >= n, block).otherwise(past_max)
     return cols
 
 
 def rolling_stats(clean: DataFrame) -> DataFrame:
-    return clean.select("series_id", "date", *[c.alias(n) for n, c in rolling_stat_columns().items()])
+    staged = exact_running(with_index(clean))
+    return staged.select("series_id", "date", *[c.alias(n) for n, c in rolling_stat_columns().items()])
 
 
 def _events(settings: Settings) -> dict[str, Column]:
@@ -124,34 +194,35 @@ def _events(settings: Settings) -> dict[str, Column]:
     return {"pos": y > 0, "ge50": y >= settings.big_day, "ge100": y >= settings.huge_day}
 
 
+def _event_count(name: str, n: int) -> Column:
+    return F.coalesce(_window_diff(f"_cc_{name}", n, 1), F.lit(0))
+
+
 def event_count_columns(settings: Settings = DEFAULT) -> dict[str, Column]:
-    w = _w()
     cols: dict[str, Column] = {}
     for n in ROLL_WINDOWS:
-        frame = w.rowsBetween(-n, -1)
-        for name, cond in _events(settings).items():
-            cols[f"cnt_{name}_{n}"] = F.count_if(cond).over(frame).cast("bigint")
+        for name in _events(settings):
+            cols[f"cnt_{name}_{n}"] = _event_count(name, n).cast("bigint")
     return cols
 
 
 def rolling_event_counts(clean: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    return clean.select("series_id", "date", *[c.alias(n) for n, c in event_count_columns(settings).items()])
+    staged = exact_running(with_index(clean), settings)
+    return staged.select("series_id", "date", *[c.alias(n) for n, c in event_count_columns(settings).items()])
 
 
 def event_rate_columns(settings: Settings = DEFAULT) -> dict[str, Column]:
     """Event share of the previous w days, over min(t + 1, w) days (the missing day
     before the first row counts as a non-event)."""
-    w = _w()
     cols: dict[str, Column] = {}
     for n in RATE_WINDOWS:
-        frame = w.rowsBetween(-n, -1)
-        for name, cond in _events(settings).items():
-            cols[f"rate_{name}_{n}"] = F.count_if(cond).over(frame) / F.least(F.col("t") + 1, F.lit(n))
+        for name in _events(settings):
+            cols[f"rate_{name}_{n}"] = _event_count(name, n) / F.least(F.col("t") + 1, F.lit(n))
     return cols
 
 
 def rolling_event_rates(clean: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    staged = with_index(clean)
+    staged = exact_running(with_index(clean), settings)
     return staged.select("series_id", "date", *[c.alias(n) for n, c in event_rate_columns(settings).items()])
 
 
@@ -176,7 +247,7 @@ def feature_table(clean: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     It carries ``sales_qty`` (the label), the six covariates and every feature;
     slopes come both including today and ending yesterday.
     """
-    staged = with_index(clean)
+    staged = exact_running(with_index(clean), settings)
     w = _w()
     cols: dict[str, Column] = {}
     cols.update(calendar_columns())
