@@ -1,0 +1,1072 @@
+"""Gradient-boosted trees trained on Spark, many models at once.
+
+A *task* is one boosted model: a :class:`Component` (loss, depth, penalties, the
+rows it learns from) on one *block* of rows (one fold and history mode) at one
+*stage*: ``fit`` learns from train rows and stops early on validation rows;
+``refit`` learns from train and validation rows for a number of rounds set by
+its fit task and predicts test rows. Every active task grows one tree per round,
+and all of them share the Spark jobs of that round:
+
+* one job per tree level: each partition sums gradient, hessian and row count per
+  (task, open node, feature, bin) in NumPy; ``groupBy(task, node)`` adds the
+  partial histograms and picks the best split. A group holds at most one
+  histogram per input partition, and its size depends on features and bins, not
+  on rows. Only the chosen splits reach the driver.
+* one job that adds the new trees to every row's score and evaluates the
+  validation loss per task; it also materializes the next round's cached rows.
+
+Features are quantile bins (bin 0 holds missing values and always goes left), so
+a row is one byte per feature. Rows are partitioned by block, so a partition only
+builds histograms for the tasks of its block. Lineage is cut by a reliable
+checkpoint every few rounds, so a lost executor replays at most those rounds.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+)
+
+TRAIN, VAL, TEST = 0, 1, 2
+FIT, REFIT = "fit", "refit"
+
+
+@dataclass(frozen=True)
+class Component:
+    """One boosted model of a forecaster.
+
+    ``members`` picks the rows it learns from (``all``, ``pos`` for y > 0,
+    ``normal`` for 0 < y < big, ``peak`` for y >= big); ``label`` is ``y``, or
+    ``sale`` / ``peak`` for the 0/1 classifiers.
+    """
+
+    name: str
+    loss: str  # tweedie | quantile | logloss
+    metric: str  # tweedie | rmse | quantile | logloss
+    members: str = "all"
+    label: str = "y"
+    power: float = 1.3
+    alpha: float = 0.5
+    depth: int = 5
+    min_rows: int = 15
+    l1: float = 0.1
+    l2: float = 0.1
+    learning_rate: float = 0.05
+    feature_fraction: float = 0.85
+    min_hessian: float = 1e-3
+
+
+@dataclass
+class Settings:
+    max_rounds: int = 600
+    patience: int = 25
+    min_refit_rounds: int = 30
+    small_data_refit_rounds: int = 100
+    small_data_rows: int = 5
+    big_day: float = 50.0
+    checkpoint_every: int = 10
+    seed: int = 42
+
+
+@dataclass(eq=False)
+class Task:
+    tid: int
+    block: int
+    comp: Component
+    stage: str
+    init: float = 0.0
+    trees: list = field(default_factory=list)
+    rounds: int = 0
+    best_rounds: int = 0
+    best_loss: float = math.inf
+    since_best: int = 0
+    stopped: bool = False
+    stopped_at: int = 0
+    target_rounds: int | None = None  # refit length once known
+    fixed: bool = False  # small-data rule: no boosting, constant prediction
+    snapshot_rounds: int = -1
+    split_count: np.ndarray | None = None
+    split_gain: np.ndarray | None = None
+
+    @property
+    def col(self) -> str:
+        return f"f_{self.comp.name}_{self.stage}"
+
+    @property
+    def snap(self) -> str:
+        return f"s_{self.comp.name}_{self.stage}"
+
+
+def _label(kind: str, y: np.ndarray, big: float) -> np.ndarray:
+    if kind == "sale":
+        return (y > 0).astype(np.float64)
+    if kind == "peak":
+        return (y >= big).astype(np.float64)
+    return y
+
+
+def _members(kind: str, y: np.ndarray, big: float) -> np.ndarray:
+    if kind == "pos":
+        return y > 0
+    if kind == "normal":
+        return (y > 0) & (y < big)
+    if kind == "peak":
+        return y >= big
+    return np.ones(len(y), dtype=bool)
+
+
+def _grad_hess(c: Component, f: np.ndarray, y: np.ndarray, w: np.ndarray):
+    if c.loss == "tweedie":
+        a = np.exp((1.0 - c.power) * f)
+        b = np.exp((2.0 - c.power) * f)
+        return w * (-y * a + b), w * (-(1.0 - c.power) * y * a + (2.0 - c.power) * b)
+    if c.loss == "quantile":
+        return w * np.where(f > y, 1.0 - c.alpha, -c.alpha), w.copy()
+    p = 1.0 / (1.0 + np.exp(-f))
+    return w * (p - y), w * np.maximum(p * (1.0 - p), 1e-16)
+
+
+def predict_value(c: Component, f: np.ndarray) -> np.ndarray:
+    """Model output from the raw score: mean for Tweedie (log link), probability
+    for classifiers, the score itself for quantiles."""
+    if c.loss == "tweedie":
+        return np.exp(f)
+    if c.loss == "logloss":
+        return 1.0 / (1.0 + np.exp(-f))
+    return f
+
+
+def _eval_loss(c: Component, f: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    if c.metric == "tweedie":
+        rho = c.power
+        return w * (-y * np.exp((1.0 - rho) * f) / (1.0 - rho) + np.exp((2.0 - rho) * f) / (2.0 - rho))
+    if c.metric == "rmse":
+        return w * (y - predict_value(c, f)) ** 2
+    if c.metric == "quantile":
+        d = y - f
+        return w * np.where(d >= 0, c.alpha * d, (c.alpha - 1.0) * d)
+    p = np.clip(1.0 / (1.0 + np.exp(-f)), 1e-15, 1 - 1e-15)
+    return -w * (y * np.log(p) + (1.0 - y) * np.log(1.0 - p))
+
+
+def _leaf_of(tree: dict, bins: np.ndarray, depth: int) -> np.ndarray:
+    """Heap index of each row's node after ``depth`` levels of ``tree``."""
+    node = np.zeros(bins.shape[0], dtype=np.int64)
+    feat, thr = tree["feat"], tree["thr"]
+    for _ in range(depth):
+        f = feat[node]
+        inner = f >= 0
+        if not inner.any():
+            break
+        rows = np.nonzero(inner)[0]
+        go_right = bins[rows, f[rows]] > thr[node[rows]]
+        node[rows] = 2 * node[rows] + 1 + go_right
+    return node
+
+
+def _empty_tree(depth: int) -> dict:
+    n = 2 ** (depth + 1) - 1
+    return {"feat": np.full(n, -1, dtype=np.int64), "thr": np.zeros(n, dtype=np.int64), "value": np.zeros(n)}
+
+
+def _soft(g, l1):
+    return np.sign(g) * np.maximum(np.abs(g) - l1, 0.0)
+
+
+HIST_SCHEMA = StructType(
+    [StructField("task", IntegerType()), StructField("node", LongType()), StructField("hist", BinaryType())]
+)
+SPLIT_SCHEMA = StructType(
+    [
+        StructField("task", IntegerType()),
+        StructField("node", LongType()),
+        StructField("feat", IntegerType()),
+        StructField("thr", IntegerType()),
+        StructField("gain", DoubleType()),
+        StructField("g_left", DoubleType()),
+        StructField("h_left", DoubleType()),
+        StructField("g_right", DoubleType()),
+        StructField("h_right", DoubleType()),
+        StructField("g_all", DoubleType()),
+        StructField("h_all", DoubleType()),
+    ]
+)
+LOSS_SCHEMA = StructType(
+    [StructField("task", IntegerType()), StructField("loss", DoubleType()), StructField("weight", DoubleType())]
+)
+
+
+def _decode(batch: pa.RecordBatch, n_feat: int) -> dict:
+    """NumPy views of the columns the trainer reads; bins as an (n, n_feat) matrix."""
+    raw = batch.column("bins")
+    n = batch.num_rows
+    offs = np.frombuffer(raw.buffers()[1], dtype=np.int32)[raw.offset : raw.offset + n + 1]
+    data = np.frombuffer(raw.buffers()[2], dtype=np.uint8)[offs[0] : offs[-1]]
+    return {
+        "block": batch.column("block").to_numpy(),
+        "role": batch.column("role").to_numpy(),
+        "y": batch.column("y").to_numpy(),
+        "w": batch.column("w").to_numpy(),
+        "bins": data.reshape(n, n_feat),
+    }
+
+
+def _learning_rows(spec: dict, d: dict, big: float) -> np.ndarray:
+    """Indexes of the rows a task learns from in this batch."""
+    roles = (d["role"] == TRAIN) if spec["stage"] == FIT else (d["role"] <= VAL)
+    return np.nonzero((d["block"] == spec["block"]) & roles & _members(spec["comp"].members, d["y"], big))[0]
+
+
+def _histogram_fn(specs: dict, n_feat: int, n_bins: int, level: int, big: float):
+    """Partial histograms (gradient, hessian, rows) of the open nodes at ``level``."""
+    width = n_feat * n_bins
+    feat_offset = (np.arange(n_feat, dtype=np.int64) * n_bins)[None, :]
+
+    def run(batches):
+        acc: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            d = _decode(batch, n_feat)
+            for tid, spec in specs.items():
+                rows = _learning_rows(spec, d, big)
+                if rows.size == 0:
+                    continue
+                b = d["bins"][rows]
+                node = _leaf_of(spec["tree"], b, level)
+                pos = spec["slot"][node]
+                keep = pos >= 0
+                if not keep.any():
+                    continue
+                rows, b, pos = rows[keep], b[keep], pos[keep]
+                comp = spec["comp"]
+                f = batch.column(spec["col"]).to_numpy()[rows]
+                g, h = _grad_hess(comp, f, _label(comp.label, d["y"][rows], big), d["w"][rows])
+                flat = (pos[:, None] * width + feat_offset + b).ravel()
+                size = len(spec["open"]) * width
+                hist = np.stack(
+                    [
+                        np.bincount(flat, weights=np.repeat(g, n_feat), minlength=size),
+                        np.bincount(flat, weights=np.repeat(h, n_feat), minlength=size),
+                        np.bincount(flat, minlength=size).astype(np.float64),
+                    ]
+                ).reshape(3, len(spec["open"]), width)
+                for k, nd in enumerate(spec["open"]):
+                    part = hist[:, k, :]
+                    if part[2, :n_bins].sum() == 0:
+                        continue
+                    key = (tid, int(nd))
+                    if key in acc:
+                        acc[key] += part
+                    else:
+                        acc[key] = part.copy()
+        if acc:
+            keys = list(acc)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([k[0] for k in keys], pa.int32()),
+                    pa.array([k[1] for k in keys], pa.int64()),
+                    pa.array([acc[k].tobytes() for k in keys], pa.binary()),
+                ],
+                names=["task", "node", "hist"],
+            )
+
+    return run
+
+
+def _split_fn(params: dict, n_feat: int, n_bins: int):
+    """Best split of one (task, node) from its partial histograms. The left side
+    holds bins up to the threshold, missing values (bin 0) included."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        tid = int(pdf["task"].iloc[0])
+        node = int(pdf["node"].iloc[0])
+        hist = np.zeros((3, n_feat, n_bins))
+        for blob in pdf["hist"]:
+            hist += np.frombuffer(blob, dtype=np.float64).reshape(3, n_feat, n_bins)
+        p = params[tid]
+        g, h, c = hist
+        g_all, h_all, c_all = float(g[0].sum()), float(h[0].sum()), float(c[0].sum())
+        gl = np.cumsum(g, axis=1)[:, :-1]
+        hl = np.cumsum(h, axis=1)[:, :-1]
+        cl = np.cumsum(c, axis=1)[:, :-1]
+        gr, hr, cr = g_all - gl, h_all - hl, c_all - cl
+
+        def score(gs, hs):
+            return _soft(gs, p["l1"]) ** 2 / (hs + p["l2"])
+
+        gain = score(gl, hl) + score(gr, hr) - score(g_all, h_all)
+        ok = (cl >= p["min_rows"]) & (cr >= p["min_rows"]) & (hl >= p["min_hessian"]) & (hr >= p["min_hessian"])
+        ok &= p["allowed"][:, None]
+        gain = np.where(ok, gain, -np.inf)
+        best = int(np.argmax(gain))
+        fi, bi = divmod(best, n_bins - 1)
+        bg = float(gain[fi, bi])
+        if not np.isfinite(bg) or bg <= 1e-12:
+            row = (tid, node, -1, 0, 0.0, 0.0, 0.0, 0.0, 0.0, g_all, h_all)
+        else:
+            row = (tid, node, fi, bi, bg, float(gl[fi, bi]), float(hl[fi, bi]), float(gr[fi, bi]), float(hr[fi, bi]), g_all, h_all)
+        return pd.DataFrame([row], columns=[f.name for f in SPLIT_SCHEMA.fields])
+
+    return run
+
+
+def _update_fn(specs: dict, names: list[str], n_feat: int):
+    """Copy scores into snapshot columns where asked, then add each task's new tree
+    to its score column on every row of its block."""
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            d = _decode(batch, n_feat)
+            cols = {n: batch.column(n) for n in names}
+            for spec in specs.values():
+                in_block = d["block"] == spec["block"]
+                if not in_block.any():
+                    continue
+                f = cols[spec["col"]].to_numpy(zero_copy_only=False)
+                if spec["snapshot"]:
+                    s = cols[spec["snap"]].to_numpy(zero_copy_only=False).copy()
+                    s[in_block] = f[in_block]
+                    cols[spec["snap"]] = pa.array(s)
+                if spec["tree"] is not None:
+                    f = f.copy()
+                    rows = np.nonzero(in_block)[0]
+                    leaf = _leaf_of(spec["tree"], d["bins"][rows], spec["depth"])
+                    f[rows] += spec["tree"]["value"][leaf]
+                    cols[spec["col"]] = pa.array(f)
+            yield pa.RecordBatch.from_arrays([cols[n] for n in names], names=names)
+
+    return run
+
+
+def _loss_fn(specs: dict, n_feat: int, big: float):
+    """Validation loss sums of the fit tasks on the rows of this partition."""
+
+    def run(batches):
+        sums: dict[int, list[float]] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            d = _decode(batch, n_feat)
+            for tid, spec in specs.items():
+                comp = spec["comp"]
+                mask = (d["block"] == spec["block"]) & (d["role"] == VAL) & _members(comp.members, d["y"], big)
+                if not mask.any():
+                    continue
+                f = batch.column(spec["col"]).to_numpy()[mask]
+                w = d["w"][mask]
+                lv = _eval_loss(comp, f, _label(comp.label, d["y"][mask], big), w)
+                acc = sums.setdefault(tid, [0.0, 0.0])
+                acc[0] += float(lv.sum())
+                acc[1] += float(w.sum())
+        if sums:
+            keys = list(sums)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(keys, pa.int32()),
+                    pa.array([sums[k][0] for k in keys], pa.float64()),
+                    pa.array([sums[k][1] for k in keys], pa.float64()),
+                ],
+                names=["task", "loss", "weight"],
+            )
+
+    return run
+
+
+def _label_rows_fn(specs: dict, n_feat: int, big: float):
+    """(task, label, weight) of every learning row: the input of initial scores."""
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            d = _decode(batch, n_feat)
+            tids, labs, ws = [], [], []
+            for tid, spec in specs.items():
+                rows = _learning_rows(spec, d, big)
+                if rows.size == 0:
+                    continue
+                tids.append(np.full(rows.size, tid, dtype=np.int32))
+                labs.append(_label(spec["comp"].label, d["y"][rows], big))
+                ws.append(d["w"][rows])
+            if tids:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(tids)), pa.array(np.concatenate(labs)), pa.array(np.concatenate(ws))],
+                    names=["task", "label", "weight"],
+                )
+
+    return run
+
+
+def _residual_rows_fn(specs: dict, n_feat: int, big: float):
+    """(task, leaf, residual) of the learning rows of quantile tasks, for leaf renewal."""
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            d = _decode(batch, n_feat)
+            parts = []
+            for tid, spec in specs.items():
+                rows = _learning_rows(spec, d, big)
+                if rows.size == 0:
+                    continue
+                leaf = _leaf_of(spec["tree"], d["bins"][rows], spec["depth"])
+                f = batch.column(spec["col"]).to_numpy()[rows]
+                parts.append((np.full(rows.size, tid, dtype=np.int32), leaf, d["y"][rows] - f))
+            if parts:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([p[i] for p in parts])) for i in range(3)],
+                    names=["task", "leaf", "residual"],
+                )
+
+    return run
+
+
+def _spec(t: Task) -> dict:
+    return {"block": t.block, "comp": t.comp, "stage": t.stage, "col": t.col, "snap": t.snap, "depth": t.comp.depth}
+
+
+@dataclass
+class Result:
+    rows: DataFrame
+    tasks: list[Task]
+
+
+def score_columns(tasks: list[Task]) -> list[str]:
+    cols = []
+    for t in tasks:
+        cols += [t.col, t.snap]
+    return list(dict.fromkeys(cols))
+
+
+def train(rows: DataFrame, tasks: list[Task], n_feat: int, n_bins: int, settings: Settings = Settings()) -> Result:
+    """Boost every task to its stopping point.
+
+    ``rows`` holds ``block, role, y, w, bins`` and any pass-through columns;
+    score and snapshot columns are added here. On return, each fit task's
+    snapshot column holds its score at the best round (validation rows are the
+    ones to read), and each refit task's snapshot holds its score after its
+    refit length (test rows).
+    """
+    spark = rows.sparkSession
+    by_id = {t.tid: t for t in tasks}
+    big = settings.big_day
+    specs = {t.tid: _spec(t) for t in tasks if not t.fixed}
+    if specs:
+        labels = rows.mapInArrow(
+            _label_rows_fn(specs, n_feat, big),
+            StructType([StructField("task", IntegerType()), StructField("label", DoubleType()), StructField("weight", DoubleType())]),
+        )
+        stats = labels.groupBy("task").agg(
+            (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("mean"),
+            F.percentile_approx("label", F.array(F.lit(0.5), F.lit(0.75), F.lit(0.9)), 10000).alias("q"),
+        ).collect()
+        for r in stats:
+            t = by_id[r["task"]]
+            if t.comp.loss == "tweedie":
+                t.init = math.log(max(r["mean"], 1e-12))
+            elif t.comp.loss == "logloss":
+                p = min(max(r["mean"], 1e-12), 1 - 1e-12)
+                t.init = math.log(p / (1 - p))
+            else:
+                t.init = float(r["q"][[0.5, 0.75, 0.9].index(t.comp.alpha)])
+    for t in tasks:
+        t.split_count = np.zeros(n_feat)
+        t.split_gain = np.zeros(n_feat)
+        if t.fixed:
+            t.snapshot_rounds = 0
+            t.stopped = True
+    inits = {}
+    for t in tasks:
+        expr = inits.get(t.col, F.lit(None).cast("double"))
+        inits[t.col] = F.when(F.col("block") == t.block, F.lit(float(t.init))).otherwise(expr)
+    base = rows.withColumns({c: F.coalesce(e, F.lit(0.0)) for c, e in inits.items()})
+    base = base.withColumns({t.snap: F.col(t.col) for t in tasks})
+    names = base.columns
+    schema = base.schema
+    cur = base.checkpoint()
+    fit_of = {(t.block, t.comp.name): t for t in tasks if t.stage == FIT}
+    rnd = 0
+    while True:
+        # what each task does this round: grow a tree, take a snapshot, or nothing
+        grow, snap = [], []
+        for t in tasks:
+            if t.stage == FIT:
+                if not t.stopped:
+                    grow.append(t)
+                if t.snapshot_rounds != t.best_rounds and t.rounds == t.best_rounds and t.best_rounds > 0:
+                    snap.append(t)
+            else:
+                fit = fit_of.get((t.block, t.comp.name))
+                if t.target_rounds is None and fit is not None and fit.stopped and not fit.fixed:
+                    t.target_rounds = max(fit.best_rounds, settings.min_refit_rounds)
+                target = t.target_rounds
+                candidate = target if target is not None else max(fit.best_rounds if fit else 0, settings.min_refit_rounds)
+                if t.rounds == candidate and t.snapshot_rounds != t.rounds:
+                    snap.append(t)
+                if target is None or t.rounds < target:
+                    grow.append(t)
+        if not grow and not snap:
+            break
+        rnd += 1
+        trees = {t.tid: _empty_tree(t.comp.depth) for t in grow}
+        open_nodes = {t.tid: [0] for t in grow}
+        rng = np.random.default_rng(settings.seed + rnd)
+        params = {}
+        for t in grow:
+            k = max(1, int(math.ceil(t.comp.feature_fraction * n_feat)))
+            allowed = np.zeros(n_feat, dtype=bool)
+            allowed[rng.choice(n_feat, size=k, replace=False)] = True
+            params[t.tid] = {
+                "l1": t.comp.l1, "l2": t.comp.l2, "min_rows": t.comp.min_rows,
+                "min_hessian": t.comp.min_hessian, "allowed": allowed,
+            }
+        sums: dict[tuple[int, int], tuple[float, float]] = {}
+        max_depth = max((t.comp.depth for t in grow), default=0)
+        for level in range(max_depth):
+            lv_specs = {}
+            for t in grow:
+                if level >= t.comp.depth or not open_nodes[t.tid]:
+                    continue
+                slot = np.full(2 ** (t.comp.depth + 1), -1, dtype=np.int64)
+                slot[open_nodes[t.tid]] = np.arange(len(open_nodes[t.tid]))
+                lv_specs[t.tid] = {**_spec(t), "tree": trees[t.tid], "open": list(open_nodes[t.tid]), "slot": slot}
+            if not lv_specs:
+                break
+            hist = cur.mapInArrow(_histogram_fn(lv_specs, n_feat, n_bins, level, big), HIST_SCHEMA)
+            splits = (
+                hist.groupBy("task", "node")
+                .applyInPandas(_split_fn({k: params[k] for k in lv_specs}, n_feat, n_bins), SPLIT_SCHEMA)
+                .collect()
+            )
+            nxt: dict[int, list[int]] = {tid: [] for tid in lv_specs}
+            for s in splits:
+                tid, node = s["task"], s["node"]
+                t = by_id[tid]
+                sums[(tid, node)] = (s["g_all"], s["h_all"])
+                if s["feat"] >= 0:
+                    trees[tid]["feat"][node] = s["feat"]
+                    trees[tid]["thr"][node] = s["thr"] + 0
+                    t.split_count[s["feat"]] += 1
+                    t.split_gain[s["feat"]] += s["gain"]
+                    sums[(tid, 2 * node + 1)] = (s["g_left"], s["h_left"])
+                    sums[(tid, 2 * node + 2)] = (s["g_right"], s["h_right"])
+                    if level + 1 < t.comp.depth:
+                        nxt[tid] += [2 * node + 1, 2 * node + 2]
+            for tid in lv_specs:
+                open_nodes[tid] = nxt[tid]
+        for t in grow:
+            tree = trees[t.tid]
+            c = t.comp
+            for (tid, node), (g, h) in sums.items():
+                if tid == t.tid and tree["feat"][node] < 0:
+                    tree["value"][node] = -float(_soft(g, c.l1)) / (h + c.l2) * c.learning_rate
+        quantile = [t for t in grow if t.comp.loss == "quantile"]
+        if quantile:
+            q_specs = {t.tid: {**_spec(t), "tree": trees[t.tid]} for t in quantile}
+            res = cur.mapInArrow(
+                _residual_rows_fn(q_specs, n_feat, big),
+                StructType([StructField("task", IntegerType()), StructField("leaf", LongType()), StructField("residual", DoubleType())]),
+            )
+            renew = res.groupBy("task", "leaf").agg(
+                F.percentile_approx("residual", F.array(F.lit(0.5), F.lit(0.75), F.lit(0.9)), 10000).alias("q")
+            ).collect()
+            for r in renew:
+                t = by_id[r["task"]]
+                trees[t.tid]["value"][r["leaf"]] = float(r["q"][[0.5, 0.75, 0.9].index(t.comp.alpha)]) * t.comp.learning_rate
+        up_specs = {}
+        snap_ids = {t.tid for t in snap}
+        for t in set(grow) | set(snap):
+            up_specs[t.tid] = {**_spec(t), "tree": trees.get(t.tid) if t in grow else None, "snapshot": t.tid in snap_ids}
+        nxt_rows = cur.mapInArrow(_update_fn(up_specs, names, n_feat), schema)
+        if rnd % settings.checkpoint_every == 0:
+            nxt_rows = nxt_rows.checkpoint()
+        else:
+            nxt_rows = nxt_rows.persist()
+        fit_grow = {t.tid: _spec(t) for t in grow if t.stage == FIT}
+        losses = {}
+        if fit_grow:
+            for r in nxt_rows.mapInArrow(_loss_fn(fit_grow, n_feat, big), LOSS_SCHEMA).groupBy("task").agg(
+                F.sum("loss").alias("loss"), F.sum("weight").alias("weight")
+            ).collect():
+                losses[r["task"]] = r["loss"] / r["weight"] if r["weight"] > 0 else math.inf
+        else:
+            nxt_rows.count()
+        cur.unpersist()
+        cur = nxt_rows
+        for t in snap:
+            t.snapshot_rounds = t.rounds
+        for t in grow:
+            t.rounds += 1
+            t.trees.append(trees[t.tid])
+            if t.stage == FIT:
+                loss = losses.get(t.tid, math.inf)
+                if t.comp.metric == "rmse":
+                    loss = math.sqrt(loss)
+                if loss < t.best_loss:
+                    t.best_loss, t.best_rounds, t.since_best = loss, t.rounds, 0
+                else:
+                    t.since_best += 1
+                if t.since_best >= settings.patience or t.rounds >= settings.max_rounds:
+                    t.stopped = True
+                    t.stopped_at = t.rounds
+                    if t.best_rounds == 0:
+                        t.best_rounds = t.rounds
+    return Result(rows=cur, tasks=tasks)
+
+
+# --- barrier execution: all rounds in one stage ----------------------------------------------------
+#
+# One task per partition holds its rows for the whole training. Blocks held by a
+# single partition train there without any exchange; for blocks spread over
+# several partitions, the tasks exchange partial histograms, validation losses and
+# quantile sketches with ``BarrierTaskContext.allGather`` once per tree level and
+# round, and every task reaches the same splits from the same sums. The stage needs
+# one slot per partition; Spark reruns it as a whole if a task is lost.
+
+SKETCH_POINTS = 1024
+
+
+def _weighted_quantile(values: np.ndarray, weights: np.ndarray, q: float) -> float:
+    if values.size == 0:
+        return 0.0
+    order = np.argsort(values, kind="stable")
+    v, cw = values[order], np.cumsum(weights[order])
+    return float(v[min(int(np.searchsorted(cw, q * cw[-1], side="left")), v.size - 1)])
+
+
+def _sketch(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``SKETCH_POINTS`` weighted points standing for a weighted sample."""
+    if values.size <= SKETCH_POINTS:
+        return values, weights
+    order = np.argsort(values, kind="stable")
+    v, cw = values[order], np.cumsum(weights[order])
+    cuts = np.searchsorted(cw, np.linspace(0, cw[-1], SKETCH_POINTS + 1)[1:], side="left")
+    cuts = np.minimum(cuts, v.size - 1)
+    prev = np.concatenate([[0.0], cw[cuts][:-1]])
+    return v[cuts], cw[cuts] - prev
+
+
+def _node_histograms(bins, pos, g, h, n_open, n_feat, n_bins) -> np.ndarray:
+    """(n_open, 3, n_feat, n_bins) sums of gradient, hessian and rows."""
+    width = n_feat * n_bins
+    flat = (pos[:, None] * width + (np.arange(n_feat, dtype=np.int64) * n_bins)[None, :] + bins).ravel()
+    size = n_open * width
+    out = np.stack(
+        [
+            np.bincount(flat, weights=np.repeat(g, n_feat), minlength=size),
+            np.bincount(flat, weights=np.repeat(h, n_feat), minlength=size),
+            np.bincount(flat, minlength=size).astype(np.float64),
+        ]
+    )
+    return out.reshape(3, n_open, n_feat, n_bins).transpose(1, 0, 2, 3)
+
+
+def _best_split(hist: np.ndarray, p: dict, n_bins: int) -> tuple:
+    """(feature, threshold bin, gain, (gl, hl), (gr, hr), (g, h)); feature -1 for a leaf."""
+    g, h, c = hist
+    g_all, h_all, c_all = float(g[0].sum()), float(h[0].sum()), float(c[0].sum())
+    gl = np.cumsum(g, axis=1)[:, :-1]
+    hl = np.cumsum(h, axis=1)[:, :-1]
+    cl = np.cumsum(c, axis=1)[:, :-1]
+    gr, hr, cr = g_all - gl, h_all - hl, c_all - cl
+
+    def score(gs, hs):
+        return _soft(gs, p["l1"]) ** 2 / (hs + p["l2"])
+
+    gain = score(gl, hl) + score(gr, hr) - score(g_all, h_all)
+    ok = (cl >= p["min_rows"]) & (cr >= p["min_rows"]) & (hl >= p["min_hessian"]) & (hr >= p["min_hessian"])
+    ok &= p["allowed"][:, None]
+    gain = np.where(ok, gain, -np.inf)
+    best = int(np.argmax(gain))
+    fi, bi = divmod(best, n_bins - 1)
+    bg = float(gain[fi, bi])
+    if not np.isfinite(bg) or bg <= 1e-12:
+        return -1, 0, 0.0, None, None, (g_all, h_all)
+    return fi, bi, bg, (float(gl[fi, bi]), float(hl[fi, bi])), (float(gr[fi, bi]), float(hr[fi, bi])), (g_all, h_all)
+
+
+def _pack(obj) -> str:
+    import base64
+    import pickle
+    import zlib
+
+    return base64.b64encode(zlib.compress(pickle.dumps(obj, protocol=5), 1)).decode("ascii")
+
+
+def _unpack(msg: str):
+    import base64
+    import pickle
+    import zlib
+
+    return pickle.loads(zlib.decompress(base64.b64decode(msg)))
+
+
+class _Exchange:
+    """Sums of per-partition values over the partitions that share a block."""
+
+    def __init__(self, ctx, shared: bool):
+        self.ctx, self.shared = ctx, shared
+
+    def gather(self, local: dict) -> list[dict]:
+        if not self.shared:
+            return [local]
+        return [_unpack(m) for m in self.ctx.allGather(_pack(local))]
+
+
+def _barrier_fn(tasks: list[Task], n_feat: int, n_bins: int, settings: Settings, pass_names: list[str], out_types: dict):
+    import json
+
+    out_schema_names = list(out_types)
+    all_depth = max((t.comp.depth for t in tasks), default=0)
+
+    def run(batches):
+        from pyspark import BarrierTaskContext
+
+        ctx = BarrierTaskContext.get()
+        got = [b for b in batches if b.num_rows]
+        tbl = pa.Table.from_batches(got) if got else None
+        n = tbl.num_rows if got else 0
+        if n:
+            tbl = tbl.combine_chunks()
+            raw = tbl.column("bins").chunk(0)
+            offs = np.frombuffer(raw.buffers()[1], dtype=np.int32)[raw.offset : raw.offset + n + 1]
+            bins = np.frombuffer(raw.buffers()[2], dtype=np.uint8)[offs[0] : offs[-1]].reshape(n, n_feat)
+            block = tbl.column("block").to_numpy()
+            role = tbl.column("role").to_numpy()
+            y = tbl.column("y").to_numpy()
+            w = tbl.column("w").to_numpy()
+        else:
+            bins = np.zeros((0, n_feat), dtype=np.uint8)
+            block = role = np.zeros(0, dtype=np.int32)
+            y = w = np.zeros(0)
+        here = sorted(int(b) for b in np.unique(block))
+        owners: dict[int, int] = {}
+        for m in ctx.allGather(json.dumps(here)):
+            for b in json.loads(m):
+                owners[b] = owners.get(b, 0) + 1
+        shared_blocks = {b for b, k in owners.items() if k > 1}
+        ex = _Exchange(ctx, bool(shared_blocks))
+        big = settings.big_day
+        mine = [t for t in tasks if t.block in here]
+        by_id = {t.tid: t for t in tasks}
+        idx, learn, lab, evl = {}, {}, {}, {}
+        for b in here:
+            idx[b] = np.nonzero(block == b)[0]
+        for t in mine:
+            rows = idx[t.block]
+            r = role[rows]
+            yy = y[rows]
+            mem = _members(t.comp.members, yy, big)
+            learn[t.tid] = np.nonzero(((r == TRAIN) if t.stage == FIT else (r <= VAL)) & mem)[0]
+            evl[t.tid] = np.nonzero((r == VAL) & mem)[0] if t.stage == FIT else np.zeros(0, dtype=np.int64)
+            lab[t.tid] = _label(t.comp.label, yy, big)
+        # initial scores from the learning rows of every partition holding the block
+        local = {}
+        for t in mine:
+            li = learn[t.tid]
+            lv, wv = lab[t.tid][li], w[idx[t.block]][li]
+            local[t.tid] = (float((lv * wv).sum()), float(wv.sum()), _sketch(lv, wv))
+        merged: dict[int, list] = {}
+        for part in ex.gather(local):
+            for tid, (sw, s, sk) in part.items():
+                acc = merged.setdefault(tid, [0.0, 0.0, [], []])
+                acc[0] += sw
+                acc[1] += s
+                acc[2].append(sk[0])
+                acc[3].append(sk[1])
+        for t in tasks:
+            if t.tid not in merged:
+                continue
+            sw, s, vs, ws = merged[t.tid]
+            mean = sw / s if s > 0 else 0.0
+            if t.comp.loss == "tweedie":
+                t.init = math.log(max(mean, 1e-12))
+            elif t.comp.loss == "logloss":
+                p = min(max(mean, 1e-12), 1 - 1e-12)
+                t.init = math.log(p / (1 - p))
+            else:
+                t.init = _weighted_quantile(np.concatenate(vs), np.concatenate(ws), t.comp.alpha)
+            t.split_count = np.zeros(n_feat)
+            t.split_gain = np.zeros(n_feat)
+            if t.fixed:
+                t.snapshot_rounds, t.stopped = 0, True
+        score = {t.tid: np.full(idx[t.block].size, t.init) for t in mine}
+        snap = {t.tid: score[t.tid].copy() for t in mine}
+        fit_of = {(t.block, t.comp.name): t for t in tasks if t.stage == FIT}
+        relevant = mine
+        rnd = 0
+        while True:
+            grow, snaps = [], []
+            for t in relevant:
+                if t.stage == FIT:
+                    if not t.stopped:
+                        grow.append(t)
+                    if t.snapshot_rounds != t.best_rounds and t.rounds == t.best_rounds and t.best_rounds > 0:
+                        snaps.append(t)
+                else:
+                    fit = fit_of.get((t.block, t.comp.name))
+                    if t.target_rounds is None and fit is not None and fit.stopped and not fit.fixed:
+                        t.target_rounds = max(fit.best_rounds, settings.min_refit_rounds)
+                    target = t.target_rounds
+                    cand = target if target is not None else max(fit.best_rounds if fit else 0, settings.min_refit_rounds)
+                    if t.rounds == cand and t.snapshot_rounds != t.rounds:
+                        snaps.append(t)
+                    if target is None or t.rounds < target:
+                        grow.append(t)
+            if shared_blocks:
+                go = any(json.loads(m) for m in ctx.allGather(json.dumps(bool(grow or snaps))))
+            else:
+                go = bool(grow or snaps)
+            if not go:
+                break
+            rnd += 1
+            for t in snaps:
+                if t.tid in snap:
+                    snap[t.tid] = score[t.tid].copy()
+                t.snapshot_rounds = t.rounds
+            trees = {t.tid: _empty_tree(t.comp.depth) for t in grow}
+            params = {}
+            for t in grow:
+                rng = np.random.default_rng([settings.seed, rnd, t.tid])
+                k = max(1, int(math.ceil(t.comp.feature_fraction * n_feat)))
+                allowed = np.zeros(n_feat, dtype=bool)
+                allowed[rng.choice(n_feat, size=k, replace=False)] = True
+                params[t.tid] = {"l1": t.comp.l1, "l2": t.comp.l2, "min_rows": t.comp.min_rows,
+                                 "min_hessian": t.comp.min_hessian, "allowed": allowed}
+            # gradients and the node of every learning row
+            gh, node, bmat = {}, {}, {}
+            for t in grow:
+                if t.tid not in score:
+                    continue
+                li = learn[t.tid]
+                bw = w[idx[t.block]][li]
+                gh[t.tid] = _grad_hess(t.comp, score[t.tid][li], lab[t.tid][li], bw)
+                node[t.tid] = np.zeros(li.size, dtype=np.int64)
+                bmat[t.tid] = bins[idx[t.block]][li].astype(np.int64)
+            open_nodes = {t.tid: [0] for t in grow}
+            parent_hist: dict[tuple[int, int], np.ndarray] = {}
+            sums: dict[tuple[int, int], tuple[float, float]] = {}
+            # tasks sharing blocks must call allGather equally often: all levels, every round
+            max_depth = all_depth if shared_blocks else max((t.comp.depth for t in grow), default=0)
+            for level in range(max_depth):
+                local = {}
+                for t in grow:
+                    if level >= t.comp.depth or not open_nodes[t.tid] or t.tid not in gh:
+                        continue
+                    opened = open_nodes[t.tid]
+                    nd = node[t.tid]
+                    # with the parent's histogram known, build the smaller child and subtract
+                    build, derive = [], []
+                    if level == 0:
+                        build = opened
+                    else:
+                        for i in range(0, len(opened), 2):
+                            a, b2 = opened[i], opened[i + 1]
+                            na, nb = int((nd == a).sum()), int((nd == b2).sum())
+                            small_, large_ = (a, b2) if na <= nb else (b2, a)
+                            build.append(small_)
+                            derive.append((large_, small_, (a - 1) // 2))
+                    slot = np.full(2 ** (t.comp.depth + 1), -1, dtype=np.int64)
+                    slot[build] = np.arange(len(build))
+                    pos_all = slot[nd]
+                    rows = np.nonzero(pos_all >= 0)[0]
+                    pos = pos_all[rows]
+                    g, h = gh[t.tid]
+                    hist = _node_histograms(bmat[t.tid][rows], pos, g[rows], h[rows], len(build), n_feat, n_bins)
+                    res = {v: hist[i] for i, v in enumerate(build)}
+                    for large_, small_, par in derive:
+                        res[large_] = parent_hist[(t.tid, par)] - res[small_]
+                    for v, hst in res.items():
+                        parent_hist[(t.tid, v)] = hst
+                    local[t.tid] = res
+                if shared_blocks:
+                    payload = {tid: v for tid, v in local.items() if by_id[tid].block in shared_blocks}
+                    totals = {}
+                    for part in ex.gather(payload):
+                        for tid, res in part.items():
+                            tot = totals.setdefault(tid, {})
+                            for nd_, hst in res.items():
+                                tot[nd_] = tot[nd_] + hst if nd_ in tot else hst.copy()
+                    for tid, res in local.items():
+                        if tid not in totals:
+                            totals[tid] = res
+                else:
+                    totals = local
+                for tid, res in totals.items():
+                    t = by_id[tid]
+                    nxt = []
+                    for nd_ in sorted(res):
+                        hst = res[nd_]
+                        fi, bi, gain, left, right, allsum = _best_split(hst, params[tid], n_bins)
+                        sums[(tid, nd_)] = allsum
+                        if fi >= 0:
+                            trees[tid]["feat"][nd_] = fi
+                            trees[tid]["thr"][nd_] = bi
+                            t.split_count[fi] += 1
+                            t.split_gain[fi] += gain
+                            sums[(tid, 2 * nd_ + 1)] = left
+                            sums[(tid, 2 * nd_ + 2)] = right
+                            if level + 1 < t.comp.depth:
+                                nxt += [2 * nd_ + 1, 2 * nd_ + 2]
+                    if tid in node:
+                        nd = node[tid]
+                        inner = np.nonzero(trees[tid]["feat"][nd] >= 0)[0]
+                        if inner.size:
+                            f_ = trees[tid]["feat"][nd[inner]]
+                            right_ = bmat[tid][inner, f_] > trees[tid]["thr"][nd[inner]]
+                            nd[inner] = 2 * nd[inner] + 1 + right_
+                    open_nodes[tid] = nxt
+                for t in grow:
+                    if t.tid not in totals:
+                        open_nodes[t.tid] = [] if level + 1 >= t.comp.depth else open_nodes[t.tid]
+            for t in grow:
+                tree = trees[t.tid]
+                c = t.comp
+                for (tid, nd_), (g, h) in sums.items():
+                    if tid == t.tid and tree["feat"][nd_] < 0:
+                        tree["value"][nd_] = -float(_soft(g, c.l1)) / (h + c.l2) * c.learning_rate
+            quant = [t for t in grow if t.comp.loss == "quantile"]
+            if quant or shared_blocks:
+                local = {}
+                for t in quant:
+                    if t.tid not in node:
+                        continue
+                    li = learn[t.tid]
+                    resid = lab[t.tid][li] - score[t.tid][li]
+                    bw = w[idx[t.block]][li]
+                    nd = node[t.tid]
+                    local[t.tid] = {int(v): _sketch(resid[nd == v], bw[nd == v]) for v in np.unique(nd)}
+                merged_q: dict[int, dict[int, list]] = {}
+                for part in ex.gather({k: v for k, v in local.items() if by_id[k].block in shared_blocks}) if shared_blocks else [local]:
+                    for tid, leaves in part.items():
+                        for lf, (vv, ww) in leaves.items():
+                            merged_q.setdefault(tid, {}).setdefault(lf, []).append((vv, ww))
+                if shared_blocks:
+                    for tid, leaves in local.items():
+                        if tid not in merged_q:
+                            merged_q[tid] = {lf: [sk] for lf, sk in leaves.items()}
+                for tid, leaves in merged_q.items():
+                    t = by_id[tid]
+                    for lf, parts in leaves.items():
+                        vv = np.concatenate([p[0] for p in parts])
+                        ww = np.concatenate([p[1] for p in parts])
+                        trees[tid]["value"][lf] = _weighted_quantile(vv, ww, t.comp.alpha) * t.comp.learning_rate
+            # add the trees to every row of the block and score validation rows
+            local = {}
+            for t in grow:
+                if t.tid not in score:
+                    continue
+                rows_b = idx[t.block]
+                leaf = _leaf_of(trees[t.tid], bins[rows_b], t.comp.depth)
+                score[t.tid] += trees[t.tid]["value"][leaf]
+                if t.stage == FIT:
+                    ei = evl[t.tid]
+                    lv = _eval_loss(t.comp, score[t.tid][ei], lab[t.tid][ei], w[rows_b][ei])
+                    local[t.tid] = (float(lv.sum()), float(w[rows_b][ei].sum()))
+            if shared_blocks:
+                totals_l: dict[int, list[float]] = {}
+                for part in ex.gather({k: v for k, v in local.items() if by_id[k].block in shared_blocks}):
+                    for tid, (ls, ws_) in part.items():
+                        acc = totals_l.setdefault(tid, [0.0, 0.0])
+                        acc[0] += ls
+                        acc[1] += ws_
+                for tid, v in local.items():
+                    if tid not in totals_l:
+                        totals_l[tid] = list(v)
+            else:
+                totals_l = {k: list(v) for k, v in local.items()}
+            for t in grow:
+                t.rounds += 1
+                if t.stage != FIT:
+                    continue
+                ls, ws_ = totals_l.get(t.tid, (0.0, 0.0))
+                loss = ls / ws_ if ws_ > 0 else math.inf
+                if t.comp.metric == "rmse":
+                    loss = math.sqrt(loss)
+                if loss < t.best_loss:
+                    t.best_loss, t.best_rounds, t.since_best = loss, t.rounds, 0
+                else:
+                    t.since_best += 1
+                if t.since_best >= settings.patience or t.rounds >= settings.max_rounds:
+                    t.stopped, t.stopped_at = True, t.rounds
+                    if t.best_rounds == 0:
+                        t.best_rounds = t.rounds
+        # rows with their snapshot columns, then the model records of the blocks this
+        # partition is first to hold
+        if n:
+            cols = {nm: tbl.column(nm).chunk(0) for nm in pass_names}
+            snap_cols = [c for c in out_schema_names if c.startswith("s_")]
+            full = {c: np.full(n, np.nan) for c in snap_cols}
+            for t in mine:
+                full[t.snap][idx[t.block]] = snap[t.tid]
+            arrays = [
+                cols[nm] if nm in cols else (pa.array(full[nm]) if nm in full else pa.nulls(n, out_types[nm]))
+                for nm in out_schema_names
+            ]
+            yield pa.RecordBatch.from_arrays(arrays, names=out_schema_names)
+        pid = ctx.partitionId()
+        records = []
+        for t in mine:
+            records.append({
+                "tid": t.tid, "rounds": t.rounds, "best_rounds": t.best_rounds, "stopped_at": t.stopped_at,
+                "best_loss": None if not math.isfinite(t.best_loss) else t.best_loss, "init": t.init,
+                "target_rounds": t.target_rounds, "snapshot_rounds": t.snapshot_rounds,
+                "split_count": t.split_count.tolist(), "split_gain": t.split_gain.tolist(), "partition": pid,
+            })
+        if records:
+            meta = json.dumps(records)
+            arrays = [pa.array([meta]) if nm == "meta" else pa.nulls(1, out_types[nm]) for nm in out_schema_names]
+            yield pa.RecordBatch.from_arrays(arrays, names=out_schema_names)
+
+    return run
+
+
+def train_barrier(rows: DataFrame, tasks: list[Task], n_feat: int, n_bins: int, n_partitions: int,
+                  settings: Settings = Settings()) -> tuple[DataFrame, DataFrame]:
+    """Boost every task in one barrier stage over ``n_partitions`` partitions of
+    ``rows`` (``block, role, y, w, bins`` and pass-through columns).
+
+    Returns the rows with one snapshot column per (component, stage) (bins
+    dropped) and the model records (``meta`` JSON) to pass to :func:`apply_records`.
+    """
+    from pyspark.sql.pandas.types import to_arrow_type
+    from pyspark.sql.types import StringType
+
+    pass_fields = [f for f in rows.schema.fields if f.name != "bins"]
+    snaps = list(dict.fromkeys(t.snap for t in tasks))
+    schema = StructType(
+        pass_fields + [StructField(c, DoubleType()) for c in snaps] + [StructField("meta", StringType())]
+    )
+    out_types = {f.name: to_arrow_type(f.dataType) for f in schema.fields}
+    fn = _barrier_fn(tasks, n_feat, n_bins, settings, [f.name for f in pass_fields], out_types)
+    out = rows.repartition(n_partitions, "block").mapInArrow(fn, schema, barrier=True)
+    return out
+
+
+def apply_records(tasks: list[Task], records: list[dict]) -> None:
+    """Copy round counts, losses and importances from the model records."""
+    by_id = {t.tid: t for t in tasks}
+    for r in records:
+        t = by_id[r["tid"]]
+        t.rounds, t.best_rounds, t.stopped_at = r["rounds"], r["best_rounds"], r["stopped_at"]
+        t.best_loss = math.inf if r["best_loss"] is None else r["best_loss"]
+        t.init, t.target_rounds, t.snapshot_rounds = r["init"], r["target_rounds"], r["snapshot_rounds"]
+        t.split_count = np.asarray(r["split_count"])
+        t.split_gain = np.asarray(r["split_gain"])

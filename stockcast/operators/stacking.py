@@ -1,0 +1,92 @@
+"""Stacked forecast: a non-negative ridge over the base models' validation forecasts.
+
+Per series and fold, each base forecast is standardized by its validation mean
+and population standard deviation (a constant column gets scale 1 and weight 0).
+Weights ``w >= 0`` and an intercept minimize the squared validation error plus
+``penalty * sum(w**2)``. Because the standardized columns have mean 0 on
+validation, the intercept is the mean demand and the weights solve a
+non-negative least-squares problem, here by cyclic coordinate descent to
+convergence. The validation forecast is in-sample. A test day gets a forecast
+only when every base model has one.
+
+The base forecasts are pivoted to one column per model (the model list is fixed
+and short) and each (series, fold) is one group: at most its validation and test
+days, so a group never grows with the number of series.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PENALTY = 1.0
+MIN_BASE_MODELS = 2
+
+STACK_SCHEMA = "series_id bigint, test_year int, split string, date date, y_true double, y_pred double"
+
+
+def nonnegative_ridge(x: np.ndarray, y: np.ndarray, penalty: float, free: np.ndarray, sweeps: int = 500) -> np.ndarray:
+    """argmin ||y - x w||^2 + penalty ||w||^2 over w >= 0, with w fixed at 0 where
+    ``free`` is False. ``x`` and ``y`` are centered."""
+    k = x.shape[1]
+    w = np.zeros(k)
+    gram = x.T @ x
+    xty = x.T @ y
+    for _ in range(sweeps):
+        delta = 0.0
+        for j in range(k):
+            if not free[j]:
+                continue
+            rest = xty[j] - gram[j] @ w + gram[j, j] * w[j]
+            new = max(0.0, rest / (gram[j, j] + penalty))
+            delta = max(delta, abs(new - w[j]))
+            w[j] = new
+        if delta < 1e-12:
+            break
+    return w
+
+
+def _stack_group(models: list[str], penalty: float):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        cols = ["series_id", "test_year", "split", "date", "y_true", "y_pred"]
+        val = pdf[pdf["split"] == "val"]
+        present = [m for m in models if m in pdf.columns and val[m].notna().any()]
+        val = val.dropna(subset=present)
+        if len(present) < MIN_BASE_MODELS or val.empty:
+            return pd.DataFrame(columns=cols)
+        x = val[present].to_numpy(dtype=np.float64)
+        mean = x.mean(axis=0)
+        sd = x.std(axis=0)
+        free = sd > 0
+        scale = np.where(free, sd, 1.0)
+        z = (x - mean) / scale
+        y = val["y_true"].to_numpy(dtype=np.float64)
+        w = nonnegative_ridge(z, y - y.mean(), penalty, free)
+        intercept = y.mean()
+        test = pdf[pdf["split"] == "test"].dropna(subset=present)
+        out = []
+        for part in (val, test):
+            if part.empty:
+                continue
+            zz = (part[present].to_numpy(dtype=np.float64) - mean) / scale
+            res = part[["series_id", "test_year", "split", "date", "y_true"]].copy()
+            res["y_pred"] = intercept + zz @ w
+            out.append(res)
+        return pd.concat(out)[cols] if out else pd.DataFrame(columns=cols)
+
+    return run
+
+
+def stack_forecast(base: DataFrame, models: list[str], penalty: float = PENALTY) -> DataFrame:
+    """Raw stacked forecasts ``series_id, test_year, split, date, y_true, y_pred`` from
+    base rows ``series_id, model, test_year, split, date, y_true, y_pred``."""
+    wide = (
+        base.groupBy("series_id", "test_year", "split", "date")
+        .pivot("model", models)
+        .agg(F.first("y_pred"))
+    )
+    truth = base.groupBy("series_id", "test_year", "split", "date").agg(F.first("y_true").alias("y_true"))
+    wide = wide.join(truth, ["series_id", "test_year", "split", "date"])
+    return wide.groupBy("series_id", "test_year").applyInPandas(_stack_group(models, penalty), STACK_SCHEMA)

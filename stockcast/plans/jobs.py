@@ -330,3 +330,97 @@ def lines_daily_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, os.path.join(base, "lines_daily_demand_stream"), os.path.join(base, "_checkpoint"),
         "invoice_lines*.parquet",
     )
+
+
+# --- learned forecasters ------------------------------------------------------------------------------
+def _learned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    from . import learned_backtest as LB
+
+    return LB.learned_tables(spark, data_dir)
+
+
+def _tree_rows(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    return _learned(spark, data_dir)["tree_predictions"].where(F.col("model") == model)
+
+
+def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tree_rows(spark, data_dir, "RandomForest")
+
+
+def forecast_tweedie_boost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tree_rows(spark, data_dir, "TweedieBoost")
+
+
+def forecast_quantile_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tree_rows(spark, data_dir, "QuantileBlend")
+
+
+def forecast_hurdle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tree_rows(spark, data_dir, "Hurdle")
+
+
+def forecast_three_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tree_rows(spark, data_dir, "ThreeStage")
+
+
+def forecast_forest_hurdle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tree_rows(spark, data_dir, "ForestHurdle")
+
+
+def forecast_tweedie_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tree_rows(spark, data_dir, "TweedieDepthwise")
+
+
+def forecast_hurdle_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tree_rows(spark, data_dir, "HurdleDepthwise")
+
+
+def boost_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _learned(spark, data_dir)["early_stopping"]
+
+
+def select_history_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _learned(spark, data_dir)["selected"]
+
+
+def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import sequence as SQ
+
+    clean = I.clean_daily_series(spark, data_dir)
+    return SQ.sequence_windows(clean, FO.fold_calendar(clean))
+
+
+def _full(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    from . import learned_backtest as LB
+
+    return LB.full_tables(spark, data_dir)
+
+
+def forecast_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _full(spark, data_dir)["sequence"]
+
+
+def stack_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _full(spark, data_dir)["stack"]
+
+
+def full_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking of all eighteen forecasters per series over the test years; writes
+    every prediction, metric and the winners beside it."""
+    return _full(spark, data_dir)["ranking"]
+
+
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from . import learned_backtest as LB
+    from ..operators import learned as L
+
+    source = LB.importance_source(spark, data_dir)
+    return L.top_features(_learned(spark, data_dir)["importances"], source)
+
+
+def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from . import learned_backtest as LB
+    from ..operators import learned as L
+
+    source = LB.importance_source(spark, data_dir)
+    return L.feature_group_importance(_learned(spark, data_dir)["importances"], source)

@@ -1,0 +1,198 @@
+"""The learned backtest: pooled tree forecasters over every clean daily series.
+
+Stages, each written to a result table and read back (which cuts lineage, so a
+lost executor recomputes from the written files):
+
+1. clean series and their feature table;
+2. the binned design matrix: train, validation and test rows of every fold and
+   history mode;
+3. every boosted component of every fold and mode, boosted together (one barrier
+   stage, or one job per tree level when the partitions outnumber the slots);
+4. the MLlib forests (a regressor, and the sale classifier of the forest hurdle);
+5. predictions of the eight tree models, early-stopping records, importances, and
+   the history-mode choice with calibration.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+import os
+import threading
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..config import DEFAULT, Settings
+from ..operators import boosting as B
+from ..operators import features as FE
+from ..operators import folds as FO
+from ..operators import learned as L
+from ..session import output_dir
+from ..sources import sinks
+from . import inputs as I
+
+BOOSTED_MODELS = [m for m in L.TREE_MODELS if m in L.MODEL_COMPONENTS]
+ROWS_PER_PARTITION = 1_000_000
+
+
+def _slug(path: str) -> str:
+    return "".join(ch if ch.isalnum() else "_" for ch in os.path.abspath(path)).strip("_")
+
+
+def _write(df: DataFrame, out: str, name: str) -> DataFrame:
+    sinks.write_result(df, out, name)
+    return sinks.read_result(df.sparkSession, out, name)
+
+
+def run_learned_backtest(
+    spark: SparkSession, clean: DataFrame, out: str, settings: Settings = DEFAULT, boost: B.Settings | None = None
+) -> dict[str, DataFrame]:
+    boost = boost or B.Settings(big_day=settings.big_day)
+    t: dict[str, DataFrame] = {}
+    clean = _write(clean, out, "clean_series")
+    feats = _write(FE.feature_table(clean, settings), out, "feature_table")
+    folds = FO.fold_calendar(clean, settings)
+    training = FO.training_sets(clean, folds, settings)
+    columns = FE.feature_columns(feats)
+    edges = L.bin_edges(feats, columns)
+    keys = L.design_keys(feats, folds, training, settings)
+    design = _write(L.design_matrix(feats, keys, columns, edges, settings), out, "design_matrix")
+
+    n_blocks = len(L.blocks(settings))
+    counts = L.block_counts(design, settings.big_day)
+    tasks, dropped = L.boosted_tasks(BOOSTED_MODELS, n_blocks, counts, boost)
+    n_rows = design.count()
+    wanted = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
+    slots = spark.sparkContext.defaultParallelism
+    rows = design.select("block", "role", "series_id", "date", "y", "w", "bins")
+    if wanted <= slots:
+        trained = _write(
+            B.train_barrier(rows, tasks, len(columns), L.N_BINS, min(slots, max(wanted, n_blocks)), boost),
+            out, "boosted_rows",
+        )
+        records = [r for row in trained.where(F.col("meta").isNotNull()).select("meta").collect() for r in json.loads(row["meta"])]
+        B.apply_records(tasks, records)
+        scored = trained.where(F.col("meta").isNull()).drop("meta")
+    else:
+        result = B.train(rows.repartition(wanted, "block"), tasks, len(columns), L.N_BINS, boost)
+        snaps = list(dict.fromkeys(t.snap for t in tasks))
+        scored = _write(result.rows.select("block", "role", "series_id", "date", "y", "w", *snaps), out, "boosted_rows")
+
+    forest_pred, forest_imp = L.forest_fits(design, "regressor", n_blocks, settings)
+    forest_pred = _write(forest_pred, out, "forest_predictions")
+    sale_prob, _ = L.forest_fits(design, "sale", n_blocks, settings)
+    sale_prob = _write(sale_prob.withColumnRenamed("value", "prob"), out, "forest_sale_probability")
+
+    parts = []
+    for model in BOOSTED_MODELS:
+        parts.append(L.model_predictions(scored, model, dropped, sale_prob if model == "ForestHurdle" else None, settings))
+    rf = forest_pred.join(design.select("block", "series_id", "date", F.col("y").alias("y_true"), "role"),
+                          ["block", "series_id", "date"])
+    rf = rf.withColumns(L.block_columns(settings)).select(
+        "series_id", F.lit("RandomForest").alias("model"), "history_mode", F.col("test_year").cast("int"),
+        "split", "date", "y_true", F.col("value").alias("y_pred"),
+    )
+    preds = rf
+    for p in parts:
+        preds = preds.unionByName(p)
+    t["tree_predictions"] = _write(preds, out, "tree_predictions")
+    t["early_stopping"] = _write(
+        spark.createDataFrame(L.early_stopping_table(tasks, settings), L.EARLY_STOPPING_SCHEMA), out, "boost_early_stopping"
+    )
+    t["importances"] = _write(
+        spark.createDataFrame(L.importance_records(tasks, forest_imp, columns, list(L.TREE_MODELS), settings), L.IMPORTANCE_SCHEMA),
+        out, "feature_importances",
+    )
+    t["selected"] = _write(L.select_history_mode(t["tree_predictions"], settings), out, "tree_selected")
+    t["folds"] = folds
+    t["clean"] = clean
+    return t
+
+
+_RUNS: dict[tuple, dict[str, DataFrame]] = {}
+_LOCK = threading.Lock()
+
+
+def learned_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
+    """Result tables of the learned backtest over ``data_dir``, run once per session
+    and data folder and then served from the written tables."""
+    key = (id(spark), os.path.abspath(data_dir), settings)
+    with _LOCK:
+        if key not in _RUNS:
+            out = os.path.join(output_dir(spark), "learned", _slug(data_dir))
+            _RUNS[key] = run_learned_backtest(spark, I.clean_daily_series(spark, data_dir, settings), out, settings)
+        return _RUNS[key]
+
+
+# --- the full backtest: statistical, tree, sequence and stacked forecasters ------------------------
+def run_full_backtest(spark: SparkSession, learned: dict[str, DataFrame], out: str, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
+    from ..operators import calibrate as CAL
+    from ..operators import ranking as RK
+    from ..operators import sequence as SQ
+    from ..operators import stacking as STK
+    from ..config import STATISTICAL_MODELS
+    from . import backtest as BT
+
+    t: dict[str, DataFrame] = {}
+    clean, folds = learned["clean"], learned["folds"]
+    cols = ["series_id", "model", "test_year", "split", "date", "y_true", "y_pred"]
+    stat = _write(BT.statistical_backtest(clean, settings).predictions.select(*cols), out, "statistical_predictions")
+    keys = ["series_id", "model", "test_year"]
+    seq_raw = SQ.sequence_forecast(clean, folds).withColumn("model", F.lit("LSTM"))
+    t["sequence"] = _write(CAL.calibrate(seq_raw, keys, settings).select(*cols), out, "sequence_predictions")
+    trees = learned["selected"].select(*cols)
+    base = stat.unionByName(trees).unionByName(t["sequence"])
+    base_models = [*STATISTICAL_MODELS, *L.TREE_MODELS, "LSTM"]
+    stack_raw = STK.stack_forecast(base, base_models).withColumn("model", F.lit("Stack"))
+    t["stack"] = _write(CAL.calibrate(stack_raw, keys, settings).select(*cols), out, "stack_predictions")
+    one_step = [*L.TREE_MODELS, "Stack"]
+    everything = base.unionByName(t["stack"])
+    modes = learned["selected"].select(*keys, "history_mode").distinct()
+    everything = everything.join(modes, keys, "left").withColumn(
+        "history_mode", F.coalesce(F.col("history_mode"), F.lit("full"))
+    )
+    t["predictions"] = _write(everything, out, "all_predictions")
+    multi = BT.score_test_predictions(
+        t["predictions"].where(~F.col("model").isin(one_step)), settings, history_mode=None, horizon_kind="multi_step"
+    )
+    single = BT.score_test_predictions(
+        t["predictions"].where(F.col("model").isin(one_step)), settings, history_mode=None, horizon_kind="one_step"
+    )
+    t["metrics"] = _write(multi.unionByName(single), out, "all_metrics")
+    t["ranking"] = _write(RK.model_ranking(t["metrics"], settings), out, "all_ranking")
+    t["best_model"] = _write(RK.best_model(t["ranking"], settings), out, "all_best_model")
+    return t
+
+
+_FULL: dict[tuple, dict[str, DataFrame]] = {}
+
+
+def full_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
+    """Result tables of the full backtest over ``data_dir``, run once per session and
+    data folder."""
+    learned = learned_tables(spark, data_dir, settings)
+    key = (id(spark), os.path.abspath(data_dir), settings)
+    with _LOCK:
+        if key not in _FULL:
+            out = os.path.join(output_dir(spark), "learned", _slug(data_dir))
+            _FULL[key] = run_full_backtest(spark, learned, out, settings)
+        return _FULL[key]
+
+
+def portfolio_winner(best: DataFrame) -> str | None:
+    """The model that wins the most series (earlier in reporting order on ties)."""
+    from ..config import MODEL_GROUPS
+
+    order = {m: i for i, m in enumerate(MODEL_GROUPS)}
+    counts = best.groupBy("model").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not counts:
+        return None
+    return sorted(counts, key=lambda r: (-r["n"], order.get(r["model"], len(order))))[0]["model"]
+
+
+def importance_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT):
+    full = full_tables(spark, data_dir, settings)
+    learned = learned_tables(spark, data_dir, settings)
+    winner = portfolio_winner(full["best_model"])
+    return L.importance_source(learned["importances"], winner, learned["selected"], settings)
