@@ -67,6 +67,11 @@ class Component:
     learning_rate: float = 0.05
     feature_fraction: float = 0.85
     min_hessian: float = 1e-3
+    # forests (``loss = 'squared'``): trees averaged instead of boosted
+    forest_trees: int = 0
+    bootstrap: bool = False
+    node_features: str = "all"  # 'all' or 'sqrt' features tried at each node
+    random_split: bool = False  # one random threshold per feature and node
 
 
 @dataclass
@@ -464,7 +469,8 @@ def train(rows: DataFrame, tasks: list[Task], n_feat: int, n_bins: int, settings
     ones to read), and each refit task's snapshot holds its score after its
     refit length (test rows).
     """
-    spark = rows.sparkSession
+    if any(t.comp.forest_trees for t in tasks):
+        raise ValueError("forests train in the barrier stage (train_barrier)")
     by_id = {t.tid: t for t in tasks}
     big = settings.big_day
     specs = {t.tid: _spec(t) for t in tasks if not t.fixed}
@@ -718,6 +724,125 @@ def _unpack(msg: str):
     return pickle.loads(zlib.decompress(base64.b64decode(msg)))
 
 
+def _best_splits_many(hist: np.ndarray, comp: Component, allowed: np.ndarray, rng, n_bins: int):
+    """Best split of every node of one level at once for a forest tree. ``hist`` is
+    (nodes, 3, features, bins); returns per node (feature or -1, threshold, gain,
+    left sums, right sums, node sums)."""
+    g, h, c = hist[:, 0], hist[:, 1], hist[:, 2]
+    g_all = g[:, 0].sum(axis=1)
+    h_all = h[:, 0].sum(axis=1)
+    c_all = c[:, 0].sum(axis=1)
+    gl = np.cumsum(g, axis=2)[:, :, :-1]
+    hl = np.cumsum(h, axis=2)[:, :, :-1]
+    cl = np.cumsum(c, axis=2)[:, :, :-1]
+    gr = g_all[:, None, None] - gl
+    hr = h_all[:, None, None] - hl
+    cr = c_all[:, None, None] - cl
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = gl**2 / hl + gr**2 / hr - (g_all**2 / h_all)[:, None, None]
+    ok = (cl >= comp.min_rows) & (cr >= comp.min_rows) & (hl > 0) & (hr > 0) & allowed[:, :, None]
+    if comp.random_split:
+        nonempty = c > 0
+        lo = np.argmax(nonempty, axis=2)
+        hi = n_bins - 1 - np.argmax(nonempty[:, :, ::-1], axis=2)
+        span = np.maximum(hi - lo, 1)
+        pick = lo + np.floor(rng.random(lo.shape) * span).astype(np.int64)
+        only = np.zeros_like(ok)
+        k_idx, f_idx = np.indices(lo.shape)
+        only[k_idx, f_idx, np.minimum(pick, n_bins - 2)] = True
+        ok &= only & (hi > lo)[:, :, None]
+    gain = np.where(ok, gain, -np.inf)
+    flat = gain.reshape(gain.shape[0], -1)
+    best = np.argmax(flat, axis=1)
+    fi, bi = np.divmod(best, n_bins - 1)
+    bg = flat[np.arange(flat.shape[0]), best]
+    out = []
+    for k in range(flat.shape[0]):
+        if not np.isfinite(bg[k]) or bg[k] <= 1e-12:
+            out.append((-1, 0, 0.0, None, None, (float(g_all[k]), float(h_all[k]))))
+        else:
+            f_, b_ = int(fi[k]), int(bi[k])
+            out.append((f_, b_, float(bg[k]), (float(gl[k, f_, b_]), float(hl[k, f_, b_])),
+                        (float(gr[k, f_, b_]), float(hr[k, f_, b_])), (float(g_all[k]), float(h_all[k]))))
+    return out
+
+
+def grow_forest_tree(bins: np.ndarray, y: np.ndarray, w: np.ndarray, comp: Component, n_bins: int, rng, gather=None):
+    """One squared-error tree on rows with positive weight, grown level by level to
+    ``comp.depth``; leaves hold the weighted mean. ``gather`` sums histograms over
+    the partitions sharing the block (None when the block is local)."""
+    n_feat = bins.shape[1]
+    keep = w > 0
+    b, yy, ww = bins[keep].astype(np.int64), y[keep], w[keep]
+    g, h = -yy * ww, ww.copy()
+    tree = _empty_tree(comp.depth)
+    node = np.zeros(b.shape[0], dtype=np.int64)
+    open_nodes = [0]
+    sums = {}
+    gains = np.zeros(n_feat)
+    n_pick = max(1, int(math.sqrt(n_feat))) if comp.node_features == "sqrt" else n_feat
+    for level in range(comp.depth):
+        if not open_nodes and gather is None:
+            break
+        if gather is None and open_nodes:
+            # a node with under twice the leaf minimum cannot split: it is a leaf now
+            slot = np.full(2 ** (comp.depth + 1), -1, dtype=np.int64)
+            slot[open_nodes] = np.arange(len(open_nodes))
+            pos_all = slot[node]
+            rows = np.nonzero(pos_all >= 0)[0]
+            n_in = np.bincount(pos_all[rows], minlength=len(open_nodes))
+            g_in = np.bincount(pos_all[rows], weights=g[rows], minlength=len(open_nodes))
+            h_in = np.bincount(pos_all[rows], weights=h[rows], minlength=len(open_nodes))
+            small = n_in < 2 * comp.min_rows
+            for k in np.nonzero(small)[0]:
+                sums[open_nodes[k]] = (float(g_in[k]), float(h_in[k]))
+            open_nodes = [nd_ for k, nd_ in enumerate(open_nodes) if not small[k]]
+            if not open_nodes:
+                break
+        slot = np.full(2 ** (comp.depth + 1), -1, dtype=np.int64)
+        slot[open_nodes] = np.arange(len(open_nodes))
+        pos_all = slot[node]
+        rows = np.nonzero(pos_all >= 0)[0]
+        hist = _node_histograms(b[rows], pos_all[rows], g[rows], h[rows], len(open_nodes), n_feat, n_bins)
+        if gather is not None:
+            hist = gather(hist)
+        if not open_nodes:
+            continue
+        if n_pick < n_feat:
+            ranks = np.argsort(np.argsort(rng.random((len(open_nodes), n_feat)), axis=1), axis=1)
+            allowed = ranks < n_pick
+        else:
+            allowed = np.ones((len(open_nodes), n_feat), dtype=bool)
+        if n_pick < n_feat:
+            # only the sampled features of each node are scored
+            pick = np.argsort(~allowed, axis=1, kind="stable")[:, :n_pick]
+            sub = np.take_along_axis(hist, pick[:, None, :, None], axis=2)
+            splits = _best_splits_many(sub, comp, np.ones((len(open_nodes), n_pick), dtype=bool), rng, n_bins)
+            splits = [
+                (int(pick[k, s_[0]]) if s_[0] >= 0 else -1, *s_[1:]) for k, s_ in enumerate(splits)
+            ]
+        else:
+            splits = _best_splits_many(hist, comp, allowed, rng, n_bins)
+        nxt = []
+        for nd_, (fi, bi, gain, left, right, allsum) in zip(open_nodes, splits):
+            sums[nd_] = allsum
+            if fi >= 0:
+                tree["feat"][nd_], tree["thr"][nd_] = fi, bi
+                gains[fi] += gain
+                sums[2 * nd_ + 1], sums[2 * nd_ + 2] = left, right
+                if level + 1 < comp.depth:
+                    nxt += [2 * nd_ + 1, 2 * nd_ + 2]
+        inner = np.nonzero(tree["feat"][node] >= 0)[0]
+        if inner.size:
+            f_ = tree["feat"][node[inner]]
+            node[inner] = 2 * node[inner] + 1 + (b[inner, f_] > tree["thr"][node[inner]])
+        open_nodes = nxt
+    for nd_, (gs, hs) in sums.items():
+        if tree["feat"][nd_] < 0 and hs > 0:
+            tree["value"][nd_] = -gs / hs
+    return tree, gains
+
+
 class _Exchange:
     """Sums of per-partition values over the partitions that share a block."""
 
@@ -801,6 +926,8 @@ def _barrier_fn(tasks: list[Task], n_feat: int, n_bins: int, settings: Settings,
             elif t.comp.loss == "logloss":
                 p = min(max(mean, 1e-12), 1 - 1e-12)
                 t.init = math.log(p / (1 - p))
+            elif t.comp.loss == "squared":
+                t.init = mean
             else:
                 t.init = _weighted_quantile(np.concatenate(vs), np.concatenate(ws), t.comp.alpha)
             t.split_count = np.zeros(n_feat)
@@ -809,6 +936,50 @@ def _barrier_fn(tasks: list[Task], n_feat: int, n_bins: int, settings: Settings,
                 t.snapshot_rounds, t.stopped = 0, True
         score = {t.tid: np.full(idx[t.block].size, t.init) for t in mine}
         snap = {t.tid: score[t.tid].copy() for t in mine}
+        # forests: grow every tree, average them, and take the average as the snapshot;
+        # tasks of shared blocks run on every partition in the same order so that
+        # their histogram exchanges line up
+        for t in tasks:
+            if t.comp.forest_trees <= 0:
+                continue
+            shared = t.block in shared_blocks
+            if t.block not in here and not shared:
+                continue
+            if t.block in here:
+                li = learn[t.tid]
+                rows_b = idx[t.block]
+                b_learn, y_learn, w_learn = bins[rows_b][li], lab[t.tid][li], w[rows_b][li]
+            else:
+                b_learn, y_learn, w_learn = np.zeros((0, n_feat), dtype=np.uint8), np.zeros(0), np.zeros(0)
+            total = np.zeros(idx[t.block].size) if t.block in here else None
+            t.split_gain = np.zeros(n_feat)
+            t.split_count = np.zeros(n_feat)
+
+            def gather(hist):
+                acc = None
+                for part in ex.ctx.allGather(_pack(hist)):
+                    h_ = _unpack(part)
+                    acc = h_ if acc is None else acc + h_
+                return acc
+
+            for k in range(t.comp.forest_trees):
+                rng = np.random.default_rng([settings.seed, t.tid, k])
+                wk = w_learn
+                if t.comp.bootstrap:
+                    draw = np.random.default_rng([settings.seed, t.tid, k, ctx.partitionId()])
+                    wk = w_learn * draw.poisson(1.0, size=w_learn.size)
+                tree, gains = grow_forest_tree(b_learn, y_learn, wk, t.comp, n_bins, rng, gather if shared else None)
+                t.split_gain += gains
+                t.split_count += np.bincount(tree["feat"][tree["feat"] >= 0], minlength=n_feat)
+                if total is not None:
+                    total += tree["value"][_leaf_of(tree, bins[idx[t.block]], t.comp.depth)]
+            if total is not None:
+                score[t.tid] = total / t.comp.forest_trees
+                snap[t.tid] = score[t.tid].copy()
+            t.rounds = t.best_rounds = t.snapshot_rounds = 1
+            t.stopped, t.stopped_at = True, 1
+            if t.stage == REFIT:
+                t.target_rounds = 1
         fit_of = {(t.block, t.comp.name): t for t in tasks if t.stage == FIT}
         relevant = mine
         rnd = 0
@@ -872,17 +1043,24 @@ def _barrier_fn(tasks: list[Task], n_feat: int, n_bins: int, settings: Settings,
                         continue
                     opened = open_nodes[t.tid]
                     nd = node[t.tid]
+                    counts = np.bincount(nd, minlength=2 ** (t.comp.depth + 1))
+                    if not shared_blocks:
+                        # a node with under twice the leaf minimum cannot split: it stays a leaf
+                        opened = [v for v in opened if counts[v] >= 2 * t.comp.min_rows]
+                        open_nodes[t.tid] = opened
+                        if not opened:
+                            continue
                     # with the parent's histogram known, build the smaller child and subtract
                     build, derive = [], []
-                    if level == 0:
-                        build = opened
-                    else:
-                        for i in range(0, len(opened), 2):
-                            a, b2 = opened[i], opened[i + 1]
-                            na, nb = int((nd == a).sum()), int((nd == b2).sum())
-                            small_, large_ = (a, b2) if na <= nb else (b2, a)
+                    kept = set(opened)
+                    for v in opened:
+                        sib = v + 1 if v % 2 == 1 else v - 1
+                        if level == 0 or sib not in kept:
+                            build.append(v)
+                        elif v % 2 == 1:
+                            small_, large_ = (v, sib) if counts[v] <= counts[sib] else (sib, v)
                             build.append(small_)
-                            derive.append((large_, small_, (a - 1) // 2))
+                            derive.append((large_, small_, (v - 1) // 2))
                     slot = np.full(2 ** (t.comp.depth + 1), -1, dtype=np.int64)
                     slot[build] = np.arange(len(build))
                     pos_all = slot[nd]
@@ -910,6 +1088,8 @@ def _barrier_fn(tasks: list[Task], n_feat: int, n_bins: int, settings: Settings,
                 else:
                     totals = local
                 for tid, res in totals.items():
+                    if tid not in params:
+                        continue  # a task of a block this partition does not hold
                     t = by_id[tid]
                     nxt = []
                     for nd_ in sorted(res):
@@ -963,6 +1143,8 @@ def _barrier_fn(tasks: list[Task], n_feat: int, n_bins: int, settings: Settings,
                         if tid not in merged_q:
                             merged_q[tid] = {lf: [sk] for lf, sk in leaves.items()}
                 for tid, leaves in merged_q.items():
+                    if tid not in trees:
+                        continue
                     t = by_id[tid]
                     for lf, parts in leaves.items():
                         vv = np.concatenate([p[0] for p in parts])
@@ -1056,7 +1238,9 @@ def train_barrier(rows: DataFrame, tasks: list[Task], n_feat: int, n_bins: int,
     )
     out_types = {f.name: to_arrow_type(f.dataType) for f in schema.fields}
     fn = _barrier_fn(tasks, n_feat, n_bins, settings, [f.name for f in pass_fields], out_types)
-    out = rows.repartition(n_partitions, "block").mapInArrow(fn, schema, barrier=True)
+    # a block may be spread over several partitions by an optional ``bucket`` column
+    keys = ["block", "bucket"] if "bucket" in rows.columns else ["block"]
+    out = rows.repartition(n_partitions, *keys).mapInArrow(fn, schema, barrier=True)
     return out
 
 

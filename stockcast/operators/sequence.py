@@ -256,4 +256,9 @@ def sequence_forecast(clean: DataFrame, folds: DataFrame, lookback: int = LOOKBA
             F.lit(None).cast("double").alias("scale_sd"),
         )
     )
-    return rows.groupBy("series_id", "test_year").applyInPandas(_sequence_group(lookback, seed), SEQUENCE_SCHEMA)
+    # each group trains a network: spread the groups evenly over twice the shuffle
+    # partitions by key range (groups are of similar size), so that adaptive
+    # execution does not pack small inputs into one task
+    n = 2 * int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.repartitionByRange(n, "series_id", "test_year")
+    return spread.groupBy("series_id", "test_year").applyInPandas(_sequence_group(lookback, seed), SEQUENCE_SCHEMA)

@@ -89,4 +89,6 @@ def stack_forecast(base: DataFrame, models: list[str], penalty: float = PENALTY)
     )
     truth = base.groupBy("series_id", "test_year", "split", "date").agg(F.first("y_true").alias("y_true"))
     wide = wide.join(truth, ["series_id", "test_year", "split", "date"])
+    n = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wide = wide.repartition(n, "series_id", "test_year")
     return wide.groupBy("series_id", "test_year").applyInPandas(_stack_group(models, penalty), STACK_SCHEMA)

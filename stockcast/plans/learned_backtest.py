@@ -6,10 +6,10 @@ lost executor recomputes from the written files):
 1. clean series and their feature table;
 2. the binned design matrix: train, validation and test rows of every fold and
    history mode;
-3. every boosted component of every fold and mode, boosted together (one barrier
-   stage, or one job per tree level when the partitions outnumber the slots);
-4. the MLlib forests (a regressor, and the sale classifier of the forest hurdle);
-5. predictions of the eight tree models, early-stopping records, importances, and
+3. every tree component of every fold and mode, trained together (one barrier
+   stage, or one job per tree level when the partitions outnumber the slots)
+   (the two forests grow in the same stage: their trees are averaged, not boosted);
+4. predictions of the eight tree models, early-stopping records, importances, and
    the history-mode choice with calibration.
 """
 
@@ -66,42 +66,24 @@ def run_learned_backtest(
     wanted = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
     slots = spark.sparkContext.defaultParallelism
     rows = design.select("block", "role", "series_id", "date", "y", "w", "bins")
-    if wanted <= slots:
-        trained = _write(
-            B.train_barrier(rows, tasks, len(columns), L.N_BINS, min(slots, max(wanted, n_blocks)), boost),
-            out, "boosted_rows",
-        )
-        records = [r for row in trained.where(F.col("meta").isNotNull()).select("meta").collect() for r in json.loads(row["meta"])]
-        B.apply_records(tasks, records)
-        scored = trained.where(F.col("meta").isNull()).drop("meta")
-    else:
-        result = B.train(rows.repartition(wanted, "block"), tasks, len(columns), L.N_BINS, boost)
-        snaps = list(dict.fromkeys(t.snap for t in tasks))
-        scored = _write(result.rows.select("block", "role", "series_id", "date", "y", "w", *snaps), out, "boosted_rows")
-
-    forest_pred, forest_imp = L.forest_fits(design, "regressor", n_blocks, settings)
-    forest_pred = _write(forest_pred, out, "forest_predictions")
-    sale_prob, _ = L.forest_fits(design, "sale", n_blocks, settings)
-    sale_prob = _write(sale_prob.withColumnRenamed("value", "prob"), out, "forest_sale_probability")
-
-    parts = []
+    # one barrier task per partition; a partition holds whole blocks unless a block
+    # needs several partitions, whose histograms are then exchanged per tree level
+    n_parts = min(slots, max(wanted, n_blocks))
+    trained = _write(B.train_barrier(rows, tasks, len(columns), L.N_BINS, n_parts, boost), out, "boosted_rows")
+    records = [r for row in trained.where(F.col("meta").isNotNull()).select("meta").collect() for r in json.loads(row["meta"])]
+    B.apply_records(tasks, records)
+    scored = trained.where(F.col("meta").isNull()).drop("meta")
+
+    preds = None
     for model in BOOSTED_MODELS:
-        parts.append(L.model_predictions(scored, model, dropped, sale_prob if model == "ForestHurdle" else None, settings))
-    rf = forest_pred.join(design.select("block", "series_id", "date", F.col("y").alias("y_true"), "role"),
-                          ["block", "series_id", "date"])
-    rf = rf.withColumns(L.block_columns(settings)).select(
-        "series_id", F.lit("RandomForest").alias("model"), "history_mode", F.col("test_year").cast("int"),
-        "split", "date", "y_true", F.col("value").alias("y_pred"),
-    )
-    preds = rf
-    for p in parts:
-        preds = preds.unionByName(p)
+        p = L.model_predictions(scored, model, dropped, settings=settings)
+        preds = p if preds is None else preds.unionByName(p)
     t["tree_predictions"] = _write(preds, out, "tree_predictions")
     t["early_stopping"] = _write(
         spark.createDataFrame(L.early_stopping_table(tasks, settings), L.EARLY_STOPPING_SCHEMA), out, "boost_early_stopping"
     )
     t["importances"] = _write(
-        spark.createDataFrame(L.importance_records(tasks, forest_imp, columns, list(L.TREE_MODELS), settings), L.IMPORTANCE_SCHEMA),
+        spark.createDataFrame(L.importance_records(tasks, columns, list(L.TREE_MODELS), settings), L.IMPORTANCE_SCHEMA),
         out, "feature_importances",
     )
     t["selected"] = _write(L.select_history_mode(t["tree_predictions"], settings), out, "tree_selected")

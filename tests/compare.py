@@ -27,11 +27,30 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.date() if v.hour == 0 and v.minute == 0 and v.second == 0 else v.to_pydatetime()
-    if hasattr(v, "item"):
+    if hasattr(v, "tolist") and not hasattr(v, "item"):
+        return [_norm(x) for x in v.tolist()]
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
+    if hasattr(v, "item") and getattr(v, "ndim", 0) == 0:
         return v.item()
+    if hasattr(v, "tolist"):
+        return [_norm(x) for x in v.tolist()]
     return v
 
 
+def _close(x, y, rel: float, abs_: float) -> bool:
+    if isinstance(x, list) or isinstance(y, list):
+        return (
+            isinstance(x, list) and isinstance(y, list) and len(x) == len(y)
+            and all(_close(a, b, rel, abs_) for a, b in zip(x, y))
+        )
+    if x is None or y is None:
+        return x is None and y is None
+    if isinstance(x, float) or isinstance(y, float):
+        return math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_)
+    return x == y
+
+
 def frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str], rel: float = 1e-6, abs_: float = 1e-6) -> list[str]:
     """Return a list of differences (empty when equal)."""
     problems: list[str] = []
@@ -56,13 +75,7 @@ def frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str], r
         return problems
     for c in cols:
         for i, (x, y) in enumerate(zip(a[c], e[c])):
-            if x is None or y is None:
-                if not (x is None and y is None):
-                    problems.append(f"{c} row {ka[i]}: {x!r} != {y!r}")
-            elif isinstance(x, float) or isinstance(y, float):
-                if not math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_):
-                    problems.append(f"{c} row {ka[i]}: {x!r} != {y!r}")
-            elif x != y:
+            if not _close(x, y, rel, abs_):
                 problems.append(f"{c} row {ka[i]}: {x!r} != {y!r}")
             if len(problems) > 10:
                 return problems

@@ -28,6 +28,7 @@ KEYS = {
     "forecast_seasonal_naive": ["series_id", "model", "test_year", "split", "date"],
     "forecast_moving_average": ["series_id", "model", "test_year", "split", "date"],
     "training_sets": ["series_id", "test_year", "history_mode", "set", "date"],
+    "sequence_windows": ["series_id", "test_year", "date"],
     "forecast_metrics": ["series_id", "source", "year"],
     "focused_score_health": ["series_id", "source", "year"],
     "choose_cut": ["series_id", "source"],
