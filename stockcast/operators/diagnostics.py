@@ -94,3 +94,10 @@ def top_model_curves(test_rows: DataFrame, ranking: DataFrame, settings: Setting
         F.col("cum_true").alias("y_true"), F.col("cum_pred").alias("y_pred"),
     )
     return weekly.unionByName(cum).withColumn("model_position", F.col("model_position").cast("int"))
+
+
+def residuals(best_test: DataFrame) -> DataFrame:
+    """Demand minus forecast per series and test day of the winner."""
+    return best_test.select(
+        "series_id", "model", "test_year", "date", "y_true", "y_pred", (F.col("y_true") - F.col("y_pred")).alias("residual")
+    )

@@ -424,3 +424,19 @@ def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     source = LB.importance_source(spark, data_dir)
     return L.feature_group_importance(_learned(spark, data_dir)["importances"], source)
+
+
+def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily test residuals (demand minus forecast) of each series' winner in scenario A."""
+    best = _scenario(spark, data_dir)["best_predictions"].where(F.col("split") == "test")
+    return DG.residuals(best)
+
+
+def importance_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree model, test year and history mode whose importances stand for the
+    portfolio in ``top_features`` and ``feature_group_importance``."""
+    from . import learned_backtest as LB
+
+    source = LB.importance_source(spark, data_dir)
+    rows = [source] if source else []
+    return spark.createDataFrame(rows, "model string, test_year int, history_mode string")
