@@ -700,7 +700,8 @@ def _best_split(hist: np.ndarray, p: dict, n_bins: int) -> tuple:
     ok = (cl >= p["min_rows"]) & (cr >= p["min_rows"]) & (hl >= p["min_hessian"]) & (hr >= p["min_hessian"])
     ok &= p["allowed"][:, None]
     gain = np.where(ok, gain, -np.inf)
-    best = int(np.argmax(gain))
+    top = float(gain.max())
+    best = int(np.argmax(gain >= top - 1e-9 * max(1.0, abs(top)))) if np.isfinite(top) else 0
     fi, bi = divmod(best, n_bins - 1)
     bg = float(gain[fi, bi])
     if not np.isfinite(bg) or bg <= 1e-12:
@@ -724,7 +725,7 @@ def _unpack(msg: str):
     return pickle.loads(zlib.decompress(base64.b64decode(msg)))
 
 
-def _best_splits_many(hist: np.ndarray, comp: Component, allowed: np.ndarray, rng, n_bins: int):
+def _best_splits_many(hist: np.ndarray, comp: Component, allowed: np.ndarray, u: np.ndarray, n_bins: int):
     """Best split of every node of one level at once for a forest tree. ``hist`` is
     (nodes, 3, features, bins); returns per node (feature or -1, threshold, gain,
     left sums, right sums, node sums)."""
@@ -746,14 +747,17 @@ def _best_splits_many(hist: np.ndarray, comp: Component, allowed: np.ndarray, rn
         lo = np.argmax(nonempty, axis=2)
         hi = n_bins - 1 - np.argmax(nonempty[:, :, ::-1], axis=2)
         span = np.maximum(hi - lo, 1)
-        pick = lo + np.floor(rng.random(lo.shape) * span).astype(np.int64)
+        pick = lo + np.floor(u * span).astype(np.int64)
         only = np.zeros_like(ok)
         k_idx, f_idx = np.indices(lo.shape)
         only[k_idx, f_idx, np.minimum(pick, n_bins - 2)] = True
         ok &= only & (hi > lo)[:, :, None]
     gain = np.where(ok, gain, -np.inf)
     flat = gain.reshape(gain.shape[0], -1)
-    best = np.argmax(flat, axis=1)
+    # the first candidate within float noise of the best, so that sums taken in
+    # another order (subtraction, other partitions) make the same choice
+    top = flat.max(axis=1, keepdims=True)
+    best = np.argmax(flat >= top - 1e-9 * np.maximum(1.0, np.abs(top)), axis=1)
     fi, bi = np.divmod(best, n_bins - 1)
     bg = flat[np.arange(flat.shape[0]), best]
     out = []
@@ -779,6 +783,7 @@ def grow_forest_tree(bins: np.ndarray, y: np.ndarray, w: np.ndarray, comp: Compo
     node = np.zeros(b.shape[0], dtype=np.int64)
     open_nodes = [0]
     sums = {}
+    parents: dict[int, np.ndarray] = {}
     gains = np.zeros(n_feat)
     n_pick = max(1, int(math.sqrt(n_feat))) if comp.node_features == "sqrt" else n_feat
     for level in range(comp.depth):
@@ -799,30 +804,53 @@ def grow_forest_tree(bins: np.ndarray, y: np.ndarray, w: np.ndarray, comp: Compo
             open_nodes = [nd_ for k, nd_ in enumerate(open_nodes) if not small[k]]
             if not open_nodes:
                 break
+        if gather is None and level > 0:
+            # build the smaller of two open siblings and take the other from the parent
+            counts = np.bincount(node, minlength=2 ** (comp.depth + 1))
+            kept = set(open_nodes)
+            build, derive = [], []
+            for v in open_nodes:
+                sib = v + 1 if v % 2 == 1 else v - 1
+                if sib not in kept:
+                    build.append(v)
+                elif v % 2 == 1:
+                    small_, large_ = (v, sib) if counts[v] <= counts[sib] else (sib, v)
+                    build.append(small_)
+                    derive.append((large_, small_, (v - 1) // 2))
+        else:
+            build, derive = list(open_nodes), []
         slot = np.full(2 ** (comp.depth + 1), -1, dtype=np.int64)
-        slot[open_nodes] = np.arange(len(open_nodes))
+        slot[build] = np.arange(len(build))
         pos_all = slot[node]
         rows = np.nonzero(pos_all >= 0)[0]
-        hist = _node_histograms(b[rows], pos_all[rows], g[rows], h[rows], len(open_nodes), n_feat, n_bins)
+        part = _node_histograms(b[rows], pos_all[rows], g[rows], h[rows], len(build), n_feat, n_bins)
         if gather is not None:
-            hist = gather(hist)
+            part = gather(part)
         if not open_nodes:
             continue
-        if n_pick < n_feat:
-            ranks = np.argsort(np.argsort(rng.random((len(open_nodes), n_feat)), axis=1), axis=1)
-            allowed = ranks < n_pick
-        else:
-            allowed = np.ones((len(open_nodes), n_feat), dtype=bool)
+        got = {v: part[i] for i, v in enumerate(build)}
+        for large_, small_, par in derive:
+            got[large_] = parents[par] - got[small_]
+        parents = got
+        hist = np.stack([got[v] for v in open_nodes])
+        # random draws are made for every node position of the level and picked by
+        # node, so they do not depend on which nodes are still open
+        first = 2**level - 1
+        at = np.asarray(open_nodes) - first
+        u_feat = rng.random((2**level, n_feat))[at]
+        u_split = rng.random((2**level, n_feat))[at]
         if n_pick < n_feat:
             # only the sampled features of each node are scored
-            pick = np.argsort(~allowed, axis=1, kind="stable")[:, :n_pick]
+            pick = np.argsort(u_feat, axis=1, kind="stable")[:, :n_pick]
             sub = np.take_along_axis(hist, pick[:, None, :, None], axis=2)
-            splits = _best_splits_many(sub, comp, np.ones((len(open_nodes), n_pick), dtype=bool), rng, n_bins)
+            u_sub = np.take_along_axis(u_split, pick, axis=1)
+            splits = _best_splits_many(sub, comp, np.ones((len(open_nodes), n_pick), dtype=bool), u_sub, n_bins)
             splits = [
                 (int(pick[k, s_[0]]) if s_[0] >= 0 else -1, *s_[1:]) for k, s_ in enumerate(splits)
             ]
         else:
-            splits = _best_splits_many(hist, comp, allowed, rng, n_bins)
+            allowed = np.ones((len(open_nodes), n_feat), dtype=bool)
+            splits = _best_splits_many(hist, comp, allowed, u_split, n_bins)
         nxt = []
         for nd_, (fi, bi, gain, left, right, allsum) in zip(open_nodes, splits):
             sums[nd_] = allsum
@@ -982,6 +1010,8 @@ def _barrier_fn(tasks: list[Task], n_feat: int, n_bins: int, settings: Settings,
                 t.target_rounds = 1
         fit_of = {(t.block, t.comp.name): t for t in tasks if t.stage == FIT}
         relevant = mine
+        learn_bins: dict[tuple, np.ndarray] = {}
+        block_bins = {b: bins[idx[b]] for b in here}
         rnd = 0
         while True:
             grow, snaps = [], []
@@ -1021,7 +1051,8 @@ def _barrier_fn(tasks: list[Task], n_feat: int, n_bins: int, settings: Settings,
                 allowed[rng.choice(n_feat, size=k, replace=False)] = True
                 params[t.tid] = {"l1": t.comp.l1, "l2": t.comp.l2, "min_rows": t.comp.min_rows,
                                  "min_hessian": t.comp.min_hessian, "allowed": allowed}
-            # gradients and the node of every learning row
+            # gradients and the node of every learning row; the bins of a task's
+            # learning rows are cut once and shared by tasks learning from the same rows
             gh, node, bmat = {}, {}, {}
             for t in grow:
                 if t.tid not in score:
@@ -1030,7 +1061,10 @@ def _barrier_fn(tasks: list[Task], n_feat: int, n_bins: int, settings: Settings,
                 bw = w[idx[t.block]][li]
                 gh[t.tid] = _grad_hess(t.comp, score[t.tid][li], lab[t.tid][li], bw)
                 node[t.tid] = np.zeros(li.size, dtype=np.int64)
-                bmat[t.tid] = bins[idx[t.block]][li].astype(np.int64)
+                key = (t.block, t.stage, t.comp.members)
+                if key not in learn_bins:
+                    learn_bins[key] = bins[idx[t.block]][li].astype(np.int64)
+                bmat[t.tid] = learn_bins[key]
             open_nodes = {t.tid: [0] for t in grow}
             parent_hist: dict[tuple[int, int], np.ndarray] = {}
             sums: dict[tuple[int, int], tuple[float, float]] = {}
@@ -1156,7 +1190,7 @@ def _barrier_fn(tasks: list[Task], n_feat: int, n_bins: int, settings: Settings,
                 if t.tid not in score:
                     continue
                 rows_b = idx[t.block]
-                leaf = _leaf_of(trees[t.tid], bins[rows_b], t.comp.depth)
+                leaf = _leaf_of(trees[t.tid], block_bins[t.block], t.comp.depth)
                 score[t.tid] += trees[t.tid]["value"][leaf]
                 if t.stage == FIT:
                     ei = evl[t.tid]
@@ -1231,7 +1265,7 @@ def train_barrier(rows: DataFrame, tasks: list[Task], n_feat: int, n_bins: int,
     from pyspark.sql.pandas.types import to_arrow_type
     from pyspark.sql.types import StringType
 
-    pass_fields = [f for f in rows.schema.fields if f.name != "bins"]
+    pass_fields = [f for f in rows.schema.fields if f.name not in ("bins", "bucket")]
     snaps = list(dict.fromkeys(t.snap for t in tasks))
     schema = StructType(
         pass_fields + [StructField(c, DoubleType()) for c in snaps] + [StructField("meta", StringType())]

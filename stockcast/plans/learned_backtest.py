@@ -67,12 +67,26 @@ def run_learned_backtest(
     slots = spark.sparkContext.defaultParallelism
     rows = design.select("block", "role", "series_id", "date", "y", "w", "bins")
     # one barrier task per partition; a partition holds whole blocks unless a block
-    # needs several partitions, whose histograms are then exchanged per tree level
+    # needs several partitions, whose histograms are then exchanged per tree level.
+    # When the partitions would outnumber the slots, boosting runs as one Spark job
+    # per tree level instead, and only the forests use the barrier stage.
     n_parts = min(slots, max(wanted, n_blocks))
-    trained = _write(B.train_barrier(rows, tasks, len(columns), L.N_BINS, n_parts, boost), out, "boosted_rows")
+    keys_ = ["block", "role", "series_id", "date"]
+    if wanted <= slots:
+        barrier_tasks, job_tasks = tasks, []
+    else:
+        barrier_tasks = [t for t in tasks if t.comp.forest_trees]
+        job_tasks = [t for t in tasks if not t.comp.forest_trees]
+        rows = rows.withColumn("bucket", F.abs(F.xxhash64("series_id")) % F.lit(max(1, math.ceil(wanted / n_blocks))))
+    trained = _write(B.train_barrier(rows, barrier_tasks, len(columns), L.N_BINS, n_parts, boost), out, "boosted_rows")
     records = [r for row in trained.where(F.col("meta").isNotNull()).select("meta").collect() for r in json.loads(row["meta"])]
-    B.apply_records(tasks, records)
+    B.apply_records(barrier_tasks, records)
     scored = trained.where(F.col("meta").isNull()).drop("meta")
+    if job_tasks:
+        result = B.train(rows.drop("bucket").repartition(wanted, "block"), job_tasks, len(columns), L.N_BINS, boost)
+        snaps = list(dict.fromkeys(t.snap for t in job_tasks))
+        boosted = _write(result.rows.select(*keys_, *snaps), out, "boosted_job_rows")
+        scored = scored.drop("bucket").join(boosted, keys_)
 
     preds = None
     for model in BOOSTED_MODELS:
