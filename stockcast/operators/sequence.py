@@ -157,15 +157,22 @@ def backward(p: dict, y: np.ndarray, out: np.ndarray, state) -> tuple[float, dic
     return loss, grads
 
 
-def fit(windows: np.ndarray, targets: np.ndarray, epochs: int, seed: int) -> dict:
+def fit(windows: np.ndarray, targets: np.ndarray, epochs: int, seed: int, snapshot_at: int | None = None):
     """Adam on mini-batches of shuffled windows; stops when the epoch's training
-    loss has not improved for ``PATIENCE`` epochs and keeps the last weights."""
+    loss has not improved for ``PATIENCE`` epochs and keeps the last weights.
+
+    With ``snapshot_at``, also returns the weights as they were after that many
+    epochs (or at the stop, if earlier): exactly what a run limited to that many
+    epochs with the same seed would return."""
     rng = np.random.default_rng(seed)
     p = init_params(seed)
     m = {k: np.zeros_like(v) for k, v in p.items()}
     v = {k: np.zeros_like(val) for k, val in p.items()}
     step, best, since = 0, np.inf, 0
-    for _ in range(epochs):
+    snap = None
+    for epoch in range(epochs):
+        if snapshot_at is not None and epoch == snapshot_at:
+            snap = {k: val.copy() for k, val in p.items()}
         order = rng.permutation(len(targets))
         total = 0.0
         for s in range(0, len(order), BATCH):
@@ -188,7 +195,9 @@ def fit(windows: np.ndarray, targets: np.ndarray, epochs: int, seed: int) -> dic
             since += 1
             if since >= PATIENCE:
                 break
-    return p
+    if snapshot_at is None:
+        return p
+    return p, (snap if snap is not None else {k: val.copy() for k, val in p.items()})
 
 
 def rollout(p: dict, start: np.ndarray, steps: int) -> np.ndarray:
@@ -232,10 +241,10 @@ def _sequence_group(lookback: int, seed: int):
             def unscale(z):
                 return np.expm1(z * (sd + EPS) + mean)
 
-            model_v = fit(x, t, VAL_EPOCHS, seed)
+            # the validation model is the test model's run stopped at its epoch limit
+            model_t, model_v = fit(x, t, TEST_EPOCHS, seed, snapshot_at=VAL_EPOCHS)
             emit(val, "val", unscale(rollout(model_v, s[-lookback:], len(val))))
             if len(test):
-                model_t = fit(x, t, TEST_EPOCHS, seed)
                 before = np.concatenate([s, val["s"].to_numpy(dtype=np.float64)])[-lookback:]
                 emit(test, "test", unscale(rollout(model_t, before, len(test))))
         return pd.DataFrame(rows, columns=["series_id", "test_year", "split", "date", "y_true", "y_pred"])
