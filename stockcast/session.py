@@ -1,16 +1,18 @@
 """Session helpers: a local session for tests and tools, and the shared folders.
 
-Lineage is cut with ``DataFrame.checkpoint()`` into ``spark.checkpoint.dir``; on a
-cluster that setting names a shared folder, so it is read from the session and
-only set here when it is missing (local runs and tests).
+Lineage is cut by tables written under ``spark.checkpoint.dir``; on a cluster that
+setting names a shared folder, so it is read from the session. A local session
+without one gets a temporary folder; a cluster session without one is an error,
+since a folder of one machine is invisible to the others.
 """
 
 from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.stockcast.outputDir"
 
@@ -40,11 +42,13 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a local one only if unset."""
+    """Return the session's checkpoint folder, choosing a temporary one only for a
+    local session that has none."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        require_local(spark.sparkContext.master)
         current = tempfile.mkdtemp(prefix="stockcast-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -52,6 +56,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or current
 
 
+def require_local(master: str) -> None:
+    """Raise unless ``master`` runs everything in one process on this machine."""
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path of its own under the shared checkpoint folder, new on every call."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Later steps then start from files that outlive any executor, work that several of
+    them need is done once, and joins on the result shuffle both sides, so that
+    adaptive execution can split a skewed key."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, explicit: str | None = None) -> str:
     """Folder for written result tables: an explicit path, the session setting, or
     a ``results`` folder beside the checkpoints."""
