@@ -116,8 +116,10 @@ def read_frames(data: bytes, step: int = 65_536) -> Iterator[bytes]:
 
 def _dictionary(pages: DataFrame) -> bytes:
     """A dictionary trained on a bounded sample of payloads; empty if they are too few."""
-    sample = pages.where("html <> ''").select("page_id", F.left("html", F.lit(SAMPLE_CHARS)).alias("html"))
-    texts = [r["html"].encode() for r in sample.orderBy(F.xxhash64("page_id"), "html").limit(SAMPLE_PAGES).collect()]
+    full = pages.where("html <> ''")
+    chosen = full.select("page_id").orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES).distinct()
+    sample = full.join(F.broadcast(chosen), "page_id").select(F.left("html", F.lit(SAMPLE_CHARS)).alias("html"))
+    texts = [r["html"].encode() for r in sample.limit(SAMPLE_PAGES).collect()]
     try:
         return zstandard.train_dictionary(32_768, texts).as_bytes() if len(texts) >= 16 else b""
     except zstandard.ZstdError:  # texts too short or too alike to train on
