@@ -214,5 +214,5 @@ def line_dedup(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", tex
             values = [cut(t.as_py(), [(s["start"], s["stop"]) for s in x]) if x else t.as_py() for t, x in zip(batch.column(place), found, strict=True)]
             yield batch.set_column(place, batch.schema.field(place), pa.array(values, batch.schema.field(place).type))
 
-    joined = docs.drop("removed").withColumn("_doc", key).join(spans.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")
+    joined = docs.drop("removed").withColumn("_doc", key).join(spans.withColumnRenamed("doc", "_doc").hint("merge"), "_doc", "left").drop("_doc")
     return joined.mapInArrow(clean, joined.schema)
