@@ -30,8 +30,11 @@ from .memory import Memory
 SPACE = "▁"  # what the vocabulary writes for a blank
 WORD = re.compile(f"[{SPACE}\n]+[^{SPACE}\n]*")
 
-#: Longer words, in characters, are not remembered.
-MEMORY_CHARS = 40
+#: Words and pairs of tokens that a task remembers, and the longest such word in characters.
+MEMORY_WORDS, MEMORY_PAIRS, MEMORY_CHARS = 150_000, 500_000, 40
+
+#: Texts worked on at once.
+ROWS = 1000
 
 
 class PieceTable:
@@ -53,7 +56,7 @@ class PieceTable:
                 self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         self.fits: dict[int, bool] = {}
-        self.words = Memory(self.encode_word)
+        self.words = Memory(self.encode_word, MEMORY_WORDS)
         spelled = [b"" if i in special else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)]
         for b, i in enumerate(self.byte_ids):
             spelled[i] = bytes([b])
@@ -73,6 +76,8 @@ class PieceTable:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
 
     def fit(self, left: int, right: int) -> bool:
+        if len(self.fits) >= MEMORY_PAIRS:
+            self.fits.clear()
         a, b = self.pieces[left], self.pieces[right]
         fits = self.fits[left << 32 | right] = self.merge(a + b) == [a, b]
         return fits
@@ -135,7 +140,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(model)
-        for batch in batches:
+        for batch in _parts(batches):
             coded = [table.encode(t.as_py() or "") for t in batch.column(text)]
             bounds = np.concatenate(([0], np.cumsum([len(c) // 4 for c in coded])))
             values = pa.array(np.frombuffer(b"".join(coded), np.int32), pa.int32())
@@ -149,12 +154,16 @@ def decode_ids(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "
     the empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             yield _with(batch, text, _table(model).decode(batch.column(ids)))
 
     return encoded.mapInArrow(run, _schema(encoded, StructField(text, StringType())))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(k, ROWS) for batch in batches for k in range(0, len(batch), ROWS))
+
+
 def _schema(df: DataFrame, added: StructField) -> StructType:
     return StructType([f for f in df.schema if f.name != added.name] + [added])
 
