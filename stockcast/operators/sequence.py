@@ -10,7 +10,6 @@ the frame is bounded, so each row costs ``lookback`` steps whatever the data siz
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,221 +52,3 @@ def sequence_windows(clean: DataFrame, folds: DataFrame, lookback: int = LOOKBAC
         "scale_mean",
         "scale_sd",
     )
-
-
-# --- the recurrent forecaster ---------------------------------------------------------------------
-#
-# One small network per series and fold, trained on that series' train windows in
-# a grouped Pandas function: a group holds one series' days, so its size is bounded
-# by the calendar whatever the number of series. The network is one LSTM layer,
-# dropout, a rectified dense layer and a linear output, trained with Adam on squared
-# error; it is written out in NumPy (forward pass, backpropagation through time).
-
-UNITS = 32
-DENSE = 16
-DROPOUT = 0.15
-RATE = 0.005
-BATCH = 32
-PATIENCE = 5
-VAL_EPOCHS = 15
-TEST_EPOCHS = 20
-MIN_WINDOWS = 20
-
-
-def _glorot(rng, fan_in, fan_out):
-    lim = np.sqrt(6.0 / (fan_in + fan_out))
-    return rng.uniform(-lim, lim, size=(fan_in, fan_out))
-
-
-def _orthogonal(rng, n, m):
-    a = rng.normal(size=(n, m))
-    q, r = np.linalg.qr(a.T if n < m else a)
-    q = q * np.sign(np.diag(r))
-    return q.T[:n, :m] if n < m else q[:n, :m]
-
-
-def init_params(seed: int) -> dict:
-    rng = np.random.default_rng(seed)
-    h = UNITS
-    b = np.zeros(4 * h)
-    b[h : 2 * h] = 1.0  # forget-gate bias starts at 1
-    return {
-        "wx": _glorot(rng, 1, 4 * h),
-        "wh": np.concatenate([_orthogonal(rng, h, h) for _ in range(4)], axis=1),
-        "b": b,
-        "w1": _glorot(rng, h, DENSE),
-        "b1": np.zeros(DENSE),
-        "w2": _glorot(rng, DENSE, 1),
-        "b2": np.zeros(1),
-    }
-
-
-def _sig(x):
-    return 1.0 / (1.0 + np.exp(-x))
-
-
-def forward(p: dict, x: np.ndarray, mask: np.ndarray | None = None):
-    """Outputs for windows ``x`` (batch, steps); caches for the backward pass."""
-    n, steps = x.shape
-    h = np.zeros((n, UNITS))
-    c = np.zeros((n, UNITS))
-    cache = []
-    for t in range(steps):
-        z = x[:, t : t + 1] @ p["wx"] + h @ p["wh"] + p["b"]
-        i, f = _sig(z[:, :UNITS]), _sig(z[:, UNITS : 2 * UNITS])
-        g, o = np.tanh(z[:, 2 * UNITS : 3 * UNITS]), _sig(z[:, 3 * UNITS :])
-        c_prev, h_prev = c, h
-        c = f * c + i * g
-        tc = np.tanh(c)
-        h = o * tc
-        cache.append((x[:, t : t + 1], h_prev, c_prev, i, f, g, o, tc))
-    hd = h * mask if mask is not None else h
-    a1 = hd @ p["w1"] + p["b1"]
-    r1 = np.maximum(a1, 0.0)
-    out = (r1 @ p["w2"] + p["b2"])[:, 0]
-    return out, (cache, h, hd, a1, r1, mask)
-
-
-def backward(p: dict, y: np.ndarray, out: np.ndarray, state) -> tuple[float, dict]:
-    cache, h, hd, a1, r1, mask = state
-    n = y.size
-    loss = float(np.mean((out - y) ** 2))
-    d_out = (2.0 / n) * (out - y)[:, None]
-    grads = {"w2": r1.T @ d_out, "b2": d_out.sum(axis=0)}
-    d_r1 = d_out @ p["w2"].T
-    d_a1 = d_r1 * (a1 > 0)
-    grads["w1"] = hd.T @ d_a1
-    grads["b1"] = d_a1.sum(axis=0)
-    dh = d_a1 @ p["w1"].T
-    if mask is not None:
-        dh = dh * mask
-    dc = np.zeros_like(dh)
-    gwx, gwh, gb = np.zeros_like(p["wx"]), np.zeros_like(p["wh"]), np.zeros_like(p["b"])
-    for xt, h_prev, c_prev, i, f, g, o, tc in reversed(cache):
-        do = dh * tc
-        dct = dc + dh * o * (1.0 - tc**2)
-        di, df, dg = dct * g, dct * c_prev, dct * i
-        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g**2), do * o * (1 - o)], axis=1)
-        gwx += xt.T @ dz
-        gwh += h_prev.T @ dz
-        gb += dz.sum(axis=0)
-        dh = dz @ p["wh"].T
-        dc = dct * f
-    grads.update({"wx": gwx, "wh": gwh, "b": gb})
-    return loss, grads
-
-
-def fit(windows: np.ndarray, targets: np.ndarray, epochs: int, seed: int, snapshot_at: int | None = None):
-    """Adam on mini-batches of shuffled windows; stops when the epoch's training
-    loss has not improved for ``PATIENCE`` epochs and keeps the last weights.
-
-    With ``snapshot_at``, also returns the weights as they were after that many
-    epochs (or at the stop, if earlier): exactly what a run limited to that many
-    epochs with the same seed would return."""
-    rng = np.random.default_rng(seed)
-    p = init_params(seed)
-    m = {k: np.zeros_like(v) for k, v in p.items()}
-    v = {k: np.zeros_like(val) for k, val in p.items()}
-    step, best, since = 0, np.inf, 0
-    snap = None
-    for epoch in range(epochs):
-        if snapshot_at is not None and epoch == snapshot_at:
-            snap = {k: val.copy() for k, val in p.items()}
-        order = rng.permutation(len(targets))
-        total = 0.0
-        for s in range(0, len(order), BATCH):
-            idx = order[s : s + BATCH]
-            mask = (rng.random((idx.size, UNITS)) >= DROPOUT) / (1.0 - DROPOUT)
-            out, state = forward(p, windows[idx], mask)
-            loss, grads = backward(p, targets[idx], out, state)
-            total += loss * idx.size
-            step += 1
-            for k in p:
-                m[k] = 0.9 * m[k] + 0.1 * grads[k]
-                v[k] = 0.999 * v[k] + 0.001 * grads[k] ** 2
-                mh = m[k] / (1 - 0.9**step)
-                vh = v[k] / (1 - 0.999**step)
-                p[k] = p[k] - RATE * mh / (np.sqrt(vh) + 1e-7)
-        epoch_loss = total / len(order)
-        if epoch_loss < best:
-            best, since = epoch_loss, 0
-        else:
-            since += 1
-            if since >= PATIENCE:
-                break
-    if snapshot_at is None:
-        return p
-    return p, (snap if snap is not None else {k: val.copy() for k, val in p.items()})
-
-
-def rollout(p: dict, start: np.ndarray, steps: int) -> np.ndarray:
-    """Forecast ``steps`` values, feeding each forecast back as the newest input."""
-    window = list(start)
-    out = np.empty(steps)
-    for k in range(steps):
-        pred, _ = forward(p, np.asarray(window[-len(start) :])[None, :])
-        out[k] = pred[0]
-        window.append(pred[0])
-    return out
-
-
-SEQUENCE_SCHEMA = "series_id bigint, test_year int, split string, date date, y_true double, y_pred double"
-
-
-def _sequence_group(lookback: int, seed: int):
-    import pandas as pd
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        sid, year = int(pdf["series_id"].iloc[0]), int(pdf["test_year"].iloc[0])
-        mean, sd = float(pdf["scale_mean"].dropna().iloc[0]), float(pdf["scale_sd"].dropna().iloc[0])
-        train = pdf[pdf["role"] == "train"]
-        val = pdf[pdf["role"] == "val"]
-        test = pdf[pdf["role"] == "test"]
-        s = train["s"].to_numpy(dtype=np.float64)
-        n_win = max(0, len(s) - lookback)
-        rows = []
-
-        def emit(part, split, pred):
-            for d, yv, pv in zip(part["date"], part["y"], pred):
-                rows.append((sid, year, split, d, float(yv), float(max(pv, 0.0))))
-
-        if n_win < MIN_WINDOWS:
-            emit(val, "val", np.full(len(val), float(train["y"].mean())))
-        else:
-            x = np.stack([s[k : k + lookback] for k in range(n_win)])
-            t = s[lookback:]
-
-            def unscale(z):
-                return np.expm1(z * (sd + EPS) + mean)
-
-            # the validation model is the test model's run stopped at its epoch limit
-            model_t, model_v = fit(x, t, TEST_EPOCHS, seed, snapshot_at=VAL_EPOCHS)
-            emit(val, "val", unscale(rollout(model_v, s[-lookback:], len(val))))
-            if len(test):
-                before = np.concatenate([s, val["s"].to_numpy(dtype=np.float64)])[-lookback:]
-                emit(test, "test", unscale(rollout(model_t, before, len(test))))
-        return pd.DataFrame(rows, columns=["series_id", "test_year", "split", "date", "y_true", "y_pred"])
-
-    return run
-
-
-def sequence_forecast(clean: DataFrame, folds: DataFrame, lookback: int = LOOKBACK, seed: int = 42) -> DataFrame:
-    """Raw (uncalibrated) validation and test forecasts of the recurrent model."""
-    scaled = scaled_series(clean, folds)
-    tests = clean.select("series_id", "date", F.col("sales_qty").alias("y")).join(
-        folds.select("series_id", "test_year", "test_start", "test_end"), "series_id"
-    ).where((F.col("date") >= F.col("test_start")) & (F.col("date") <= F.col("test_end")))
-    rows = scaled.unionByName(
-        tests.select(
-            "series_id", "test_year", "date", F.lit("test").alias("role"), "y",
-            F.lit(None).cast("double").alias("s"), F.lit(None).cast("double").alias("scale_mean"),
-            F.lit(None).cast("double").alias("scale_sd"),
-        )
-    )
-    # each group trains a network: spread the groups evenly over twice the shuffle
-    # partitions by key range (groups are of similar size), so that adaptive
-    # execution does not pack small inputs into one task
-    n = 2 * int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartitionByRange(n, "series_id", "test_year")
-    return spread.groupBy("series_id", "test_year").applyInPandas(_sequence_group(lookback, seed), SEQUENCE_SCHEMA)

@@ -7,6 +7,7 @@ write them under :func:`stockcast.session.output_dir`.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from . import submissions as SU
 def clean_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean daily series of the daily feed; writes the series and its audit."""
     raw = T.read_table(spark, data_dir, "daily_demand")
-    out = output_dir(spark)
+    out = os.path.join(output_dir(spark), "runs", uuid.uuid4().hex)
     sinks.write_result(C.cleaning_audit(raw), out, "cleaning_audit")
     clean = C.clean_daily(raw)
     sinks.write_result(clean, out, "clean_daily_series")
@@ -48,7 +49,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean daily series of the line feed; writes the series."""
-    out = output_dir(spark)
+    out = os.path.join(output_dir(spark), "runs", uuid.uuid4().hex)
     sinks.write_result(I.clean_line_series(spark, data_dir), out, "lines_daily_demand")
     return sinks.read_result(spark, out, "lines_daily_demand")
 
@@ -194,7 +195,7 @@ def statistical_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of the eight statistical forecasters; writes predictions, metrics,
     settings and the status of series without a kept fold; returns the metrics."""
     bt = BT.statistical_backtest(I.clean_daily_series(spark, data_dir))
-    out = output_dir(spark)
+    out = os.path.join(output_dir(spark), "runs", uuid.uuid4().hex)
     sinks.write_result(bt.predictions, out, "statistical_predictions")
     sinks.write_result(bt.settings, out, "statistical_settings")
     sinks.write_result(bt.status, out, "statistical_status")
@@ -332,57 +333,6 @@ def lines_daily_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- learned forecasters ------------------------------------------------------------------------------
-def _learned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    from . import learned_backtest as LB
-
-    return LB.learned_tables(spark, data_dir)
-
-
-def _tree_rows(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    return _learned(spark, data_dir)["tree_predictions"].where(F.col("model") == model)
-
-
-def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tree_rows(spark, data_dir, "RandomForest")
-
-
-def forecast_tweedie_boost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tree_rows(spark, data_dir, "TweedieBoost")
-
-
-def forecast_quantile_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tree_rows(spark, data_dir, "QuantileBlend")
-
-
-def forecast_hurdle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tree_rows(spark, data_dir, "Hurdle")
-
-
-def forecast_three_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tree_rows(spark, data_dir, "ThreeStage")
-
-
-def forecast_forest_hurdle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tree_rows(spark, data_dir, "ForestHurdle")
-
-
-def forecast_tweedie_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tree_rows(spark, data_dir, "TweedieDepthwise")
-
-
-def forecast_hurdle_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tree_rows(spark, data_dir, "HurdleDepthwise")
-
-
-def boost_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _learned(spark, data_dir)["early_stopping"]
-
-
-def select_history_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _learned(spark, data_dir)["selected"]
-
-
 def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import sequence as SQ
 
@@ -390,53 +340,7 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return SQ.sequence_windows(clean, FO.fold_calendar(clean))
 
 
-def _full(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    from . import learned_backtest as LB
-
-    return LB.full_tables(spark, data_dir)
-
-
-def forecast_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _full(spark, data_dir)["sequence"]
-
-
-def stack_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _full(spark, data_dir)["stack"]
-
-
-def full_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranking of all eighteen forecasters per series over the test years; writes
-    every prediction, metric and the winners beside it."""
-    return _full(spark, data_dir)["ranking"]
-
-
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from . import learned_backtest as LB
-    from ..operators import learned as L
-
-    source = LB.importance_source(spark, data_dir)
-    return L.top_features(_learned(spark, data_dir)["importances"], source)
-
-
-def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    from . import learned_backtest as LB
-    from ..operators import learned as L
-
-    source = LB.importance_source(spark, data_dir)
-    return L.feature_group_importance(_learned(spark, data_dir)["importances"], source)
-
-
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily test residuals (demand minus forecast) of each series' winner in scenario A."""
     best = _scenario(spark, data_dir)["best_predictions"].where(F.col("split") == "test")
     return DG.residuals(best)
-
-
-def importance_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tree model, test year and history mode whose importances stand for the
-    portfolio in ``top_features`` and ``feature_group_importance``."""
-    from . import learned_backtest as LB
-
-    source = LB.importance_source(spark, data_dir)
-    rows = [source] if source else []
-    return spark.createDataFrame(rows, "model string, test_year int, history_mode string")

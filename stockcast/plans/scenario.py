@@ -9,6 +9,7 @@ the written files) and lets every later table reuse them without recomputation.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
 
@@ -22,7 +23,6 @@ from ..operators import profile as PR
 from ..operators import ranking as RK
 from ..operators import stock as SK
 from ..session import output_dir
-from ..sources import sinks
 from ..sources import tables as T
 from . import backtest as BT
 
@@ -49,10 +49,11 @@ SUMMARY_COLUMNS = (
 
 
 def _write(df: DataFrame, out: str, name: str, scenario: str) -> DataFrame:
-    tagged = df.withColumn("scenario", F.lit(scenario))
-    sinks.write_result(tagged, out, name)
-    back = sinks.read_result(df.sparkSession, out, name, schema=tagged.schema)
-    return back.where(F.col("scenario") == scenario).drop("scenario")
+    """Replace the scenario's own folder of a table, also by an empty result, and read it."""
+    path = os.path.join(out, name, f"scenario={scenario}")
+    rows = df.drop("scenario")
+    rows.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_scenario(
@@ -166,15 +167,24 @@ _LOCK = threading.Lock()
 
 def scenario_tables(spark: SparkSession, data_dir: str, scenario: str = "A_total", settings: Settings = DEFAULT) -> dict[str, DataFrame]:
     """Result tables of a scenario over ``data_dir``, run once per session and data
-    folder and then served from the written tables."""
-    key = (id(spark), os.path.abspath(data_dir), scenario, settings)
+    folder and then served from the written tables. Changed input files give a new run."""
+    state = _input_state(spark, data_dir)
+    key = (spark.sparkContext.applicationId, state, scenario, settings)
     with _LOCK:
         if key not in _RUNS:
-            out = os.path.join(output_dir(spark), "scenarios", _slug(data_dir))
+            out = os.path.join(output_dir(spark), "scenarios", _slug(data_dir), state)
             raw = T.read_table(spark, data_dir, "daily_demand")
             _RUNS[key] = run_scenario(raw, scenario, out, SCENARIOS[scenario], settings)
         return _RUNS[key]
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and times of the daily extract's files."""
+    files = T.read_table(spark, data_dir, "daily_demand").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    return hashlib.sha256(repr(sorted(map(tuple, files.distinct().collect()))).encode()).hexdigest()[:16]
+
+
 def _slug(path: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in os.path.abspath(path)).strip("_")
