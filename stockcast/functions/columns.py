@@ -89,3 +89,11 @@ def health_flag(ratio: str | Column, settings: Settings) -> Column:
         .when((r >= settings.health_lo) & (r <= settings.health_hi), F.lit("OK"))
         .otherwise(F.format_string("WARN: pred/true=%.2f", r))
     )
+
+
+def bin_of(value: F.Column, lo: F.Column, width: F.Column, bins: F.Column) -> F.Column:
+    """The bin b, from 1, with ``lo + (b - 1) * width <= value < lo + b * width``; the last
+    bin takes its upper edge too. Comparing with the edges mends the division's rounding."""
+    guess = F.floor((value - lo) / width) + 1
+    mended = F.when(value < lo + (guess - 1) * width, guess - 1).when(value >= lo + guess * width, guess + 1).otherwise(guess)
+    return F.greatest(F.lit(1), F.least(mended, bins)).cast("int")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import bin_of
 from ..config import DEFAULT, Settings
 from .stock import weekly_resample
 
@@ -47,7 +48,7 @@ def residual_histogram(test_rows: DataFrame, best: DataFrame, settings: Settings
     ).withColumn("width", (F.col("hi") - F.col("lo")) / F.col("bins"))
     binned = (
         res.join(rng.select(*keys, "lo", "width", "bins"), keys)
-        .select(*keys, F.least(F.floor((F.col("r") - F.col("lo")) / F.col("width")) + 1, F.col("bins")).cast("int").alias("bin"))
+        .select(*keys, bin_of(F.col("r"), F.col("lo"), F.col("width"), F.col("bins")).alias("bin"))
         .groupBy(*keys, "bin")
         .agg(F.count(F.lit(1)).alias("n_days"))
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import bin_of
 from ..config import DEFAULT, Settings
 from ..functions.columns import demand_class, round_half_up
 
@@ -145,7 +146,7 @@ def equal_width_histogram(df: DataFrame, keys: list[str], value: str, bins: int)
         df.join(rng, keys)
         .select(
             *keys,
-            F.least(F.floor((F.col(value) - F.col("lo")) / F.col("width")) + 1, F.lit(bins)).cast("int").alias("bin"),
+            bin_of(F.col(value), F.col("lo"), F.col("width"), F.lit(bins)).alias("bin"),
         )
         .groupBy(*keys, "bin")
         .agg(F.count(F.lit(1)).alias("n_days"))
