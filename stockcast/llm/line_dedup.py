@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
+from .native import unused
 
 BLANKS = b" \t\n\x0b\x0c\r"
 
@@ -135,7 +136,7 @@ def linked_runs(lines: list[dict], own: object, min_words: int) -> Iterator[tupl
         run.append((k, x))
 
 
-def line_dedup(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def line_dedup(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", text: str = "text", removed: str = "removed") -> DataFrame:
     """``docs`` with blocks of at least ``min_words`` words that an earlier document has too
     deleted from ``text``, and ``removed``, their spans (``start``, ``stop``) as numbers of
     non-blank lines.
@@ -144,8 +145,8 @@ def line_dedup(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", tex
     is the earlier; of different texts under one id, that with the smaller hash. Rows
     that repeat id and text are one document and are cut alike. A null id comes before
     all others. Null and empty texts stay as they are. A document found whole in earlier
-    ones keeps its row, with an empty text. Columns pass through, but ``removed`` is
-    replaced."""
+    ones keeps its row, with an empty text. Columns pass through, but one named
+    like ``removed`` is replaced."""
     key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"))
     document = docs.select(key.alias("doc")).schema["doc"].dataType.simpleString()
 
@@ -166,7 +167,9 @@ def line_dedup(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", tex
     texts = docs.where(F.col(text) != "").select(key.alias("doc"), F.col(text).alias("text"))
     lines = stage(texts.mapInArrow(hashed, f"doc {document}, line long, words int, at array<int>"), "lines")
     holders = lines.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-    shared = stage(lines.join(stage(holders, "line-holders"), "line"), "shared-lines")
+    shared = lines.join(stage(holders, "line-holders"), "line")
+    entry = F.struct("line", "words", "at", "first", "n")
+    own_lines = stage(shared.groupBy("doc").agg(F.collect_set(entry).alias("lines")), "shared-lines")  # repeated rows give one set
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = None
@@ -183,9 +186,8 @@ def line_dedup(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", tex
             schema = pa.schema([("doc", kind), ("partner", kind), ("line", pa.int64()), ("words", pa.int32()), ("at", pa.list_(pa.int32()))])
             yield pa.RecordBatch.from_pylist(out, schema)
 
-    own_lines = shared.groupBy("doc").agg(F.collect_list(F.struct("line", "words", "at", "first", "n")).alias("lines"))
     links = stage(own_lines.mapInArrow(link, f"doc {document}, partner {document}, line long, words int, at array<int>"), "line-links").distinct()
-    theirs = shared.select(F.col("doc").alias("partner"), "line", F.col("at").alias("partner_at"))
+    theirs = own_lines.select(F.col("doc").alias("partner"), F.explode("lines").alias("x")).select("partner", "x.line", F.col("x.at").alias("partner_at"))
     met = stage(links.join(theirs, ["partner", "line"]), "line-matches")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,16 +205,17 @@ def line_dedup(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", tex
             kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], names=["doc", "removed"])
 
-    removed = "removed array<struct<start: int, stop: int>>"
     matched = met.groupBy("doc").agg(F.collect_list(F.struct("partner", "line", "words", "at", "partner_at")).alias("matches"))
-    spans = stage(matched.mapInArrow(align, f"doc {document}, {removed}").where(F.size("removed") > 0), "line-spans")
+    spans = stage(matched.mapInArrow(align, f"doc {document}, removed array<struct<start: int, stop: int>>").where(F.size("removed") > 0), "line-spans")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.schema.get_field_index(text)
-            found = batch.column("removed").to_pylist()
+            found = batch.column(removed).to_pylist()
             values = [cut(t.as_py(), [(s["start"], s["stop"]) for s in x]) if x else t.as_py() for t, x in zip(batch.column(place), found, strict=True)]
             yield batch.set_column(place, batch.schema.field(place), pa.array(values, batch.schema.field(place).type))
 
-    joined = docs.drop("removed").withColumn("_doc", key).join(spans.withColumnRenamed("doc", "_doc").hint("merge"), "_doc", "left").drop("_doc")
+    own = unused(docs, "_doc")
+    found = spans.select(F.col("doc").alias(own), F.col("removed").alias(removed)).hint("merge")
+    joined = docs.drop(removed).withColumn(own, key).join(found, own, "left").drop(own)
     return joined.mapInArrow(clean, joined.schema)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .native import BLANKS, let, words_of
+from .native import BLANKS, let, unused, words_of
 
 SYMBOLS = "#*$%&|<>"
 
@@ -115,17 +115,18 @@ def quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str =
     counts are 0, ratios null, and they fail every rule with a lower bound. Rows are
     judged one by one, so repeated rows get equal verdicts."""
     body = F.coalesce(F.col(text), F.lit(""))
+    of_words, of_lines = unused(docs, "_words"), unused(docs, "_lines")
     ratio = lambda a, b: F.when(F.col(b) > 0, F.col(a) / F.col(b))
     added = {
-        "n_words": F.col("_words.n").cast("long"),
-        "word_chars": F.col("_words.chars").cast("long"),
+        "n_words": F.col(f"{of_words}.n").cast("long"),
+        "word_chars": F.col(f"{of_words}.chars").cast("long"),
         "n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"),
-        "n_lines": F.col("_lines.n").cast("long"),
-        "n_dup_lines": F.col("_lines.dup").cast("long"),
-        "n_bullet_lines": F.col("_lines.bullet").cast("long"),
-        "n_ellipsis_lines": F.col("_lines.ellipsis").cast("long"),
-        "n_repeat_words": F.col("_words.repeated").cast("long"),
-        "n_stop_words": F.col("_words.stop").cast("long"),
+        "n_lines": F.col(f"{of_lines}.n").cast("long"),
+        "n_dup_lines": F.col(f"{of_lines}.dup").cast("long"),
+        "n_bullet_lines": F.col(f"{of_lines}.bullet").cast("long"),
+        "n_ellipsis_lines": F.col(f"{of_lines}.ellipsis").cast("long"),
+        "n_repeat_words": F.col(f"{of_words}.repeated").cast("long"),
+        "n_stop_words": F.col(f"{of_words}.stop").cast("long"),
     }
     ratios = {
         "mean_word_chars": ratio("word_chars", "n_words"),
@@ -138,9 +139,9 @@ def quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str =
     }
     broken = F.array_compact(F.array(*(F.when(~passes(r), r.name) for r in rules)))
     return (
-        docs.withColumns({"_words": _word_measures(body), "_lines": _line_measures(body)})
+        docs.withColumns({of_words: _word_measures(body), of_lines: _line_measures(body)})
         .withColumns(added)
-        .drop("_words", "_lines")
+        .drop(of_words, of_lines)
         .withColumns(ratios)
         .withColumn("failed", broken)
         .withColumns(

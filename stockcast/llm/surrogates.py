@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
+from .native import unused
 
 #: Given names by script and gender. A name's surrogate comes from its own group.
 GIVEN_NAMES = {
@@ -189,21 +190,22 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", repla
     mentions = stage(source.mapInArrow(listed, "text_key long, kind string, value string"), "entities")
     again = stage(redraws(mentions, key), "redraws")
     base = docs.drop(replaced)
+    own, redrawn = unused(docs, "_text_key"), unused(docs, "_redraws")
     column = F.lit(None).cast("array<struct<kind: string, value: string, attempt: int>>")
     if again.isEmpty():
-        joined = base.withColumn("_redraws", column)
+        joined = base.withColumn(redrawn, column)
     else:
-        of_text = mentions.distinct().join(again, ["kind", "value"]).groupBy("text_key").agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("_redraws"))
-        of_text = stage(of_text.withColumnRenamed("text_key", "_text_key"), "text-redraws")
+        of_text = mentions.distinct().join(again, ["kind", "value"]).groupBy("text_key").agg(F.collect_list(F.struct("kind", "value", "attempt")).alias(redrawn))
+        of_text = stage(of_text.withColumnRenamed("text_key", own), "text-redraws")
         few = of_text.count() <= broadcast_rows
-        joined = base.withColumn("_text_key", text_key).join(F.broadcast(of_text) if few else of_text, "_text_key", "left").drop("_text_key")
+        joined = base.withColumn(own, text_key).join(F.broadcast(of_text) if few else of_text, own, "left").drop(own)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place, last = batch.schema.get_field_index(text), batch.num_columns - 1
             texts, counts = [], []
-            for value, redrawn in zip(batch.column(place), batch.column(last).to_pylist(), strict=True):
-                attempts = {(x["kind"], x["value"]): x["attempt"] for x in redrawn or ()}
+            for value, again in zip(batch.column(place), batch.column(last).to_pylist(), strict=True):
+                attempts = {(x["kind"], x["value"]): x["attempt"] for x in again or ()}
                 new, n = (None, 0) if value.as_py() is None else rewrite(value.as_py(), key, attempts)
                 texts.append(new)
                 counts.append(n)
@@ -211,6 +213,6 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", repla
             columns[place] = pa.array(texts, batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:last], replaced])
 
-    columns = [c for c in joined.columns if c != "_redraws"]
-    joined = joined.select(*columns, "_redraws")
+    columns = [c for c in joined.columns if c != redrawn]
+    joined = joined.select(*columns, redrawn)
     return joined.mapInArrow(run, base.withColumn(replaced, F.lit(0)).schema)

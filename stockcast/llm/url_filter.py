@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
-from .native import let
+from .native import let, unused
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ALPHABET = 32
@@ -123,10 +123,11 @@ def url_filter(
     Repeated rows get equal verdicts; columns of the same names are replaced."""
     address = F.coalesce(F.col(url), F.lit(""))
     parts = pages.withColumns({"host": host_of(address), "path": path_of(address)})
-    judged = parts.withColumn("_rule", longest_rule(rules, F.col("host"), F.col("path")))
+    own, numbers = unused(pages, "_rule"), unused(pages, "_ratios")
+    judged = parts.withColumn(own, longest_rule(rules, F.col("host"), F.col("path")))
 
-    labelled = judged.where(F.col("_rule").isNotNull()).select(
-        F.col("_rule.verdict").alias("verdict"), address.alias("url"), (F.pmod(F.xxhash64(address), F.lit(held_back)) == 0).alias("held_back")
+    labelled = judged.where(F.col(own).isNotNull()).select(
+        F.col(own)["verdict"].alias("verdict"), address.alias("url"), (F.pmod(F.xxhash64(address), F.lit(held_back)) == 0).alias("held_back")
     )
     counts = (
         labelled.where(~F.col("held_back"))
@@ -141,8 +142,8 @@ def url_filter(
 
     def scored(df: DataFrame, u: Column) -> DataFrame:
         """Adds the mean log-likelihood ratio over the symbols of a URL."""
-        mean = lambda g: F.aggregate(g, F.lit(0.0), lambda total, x: total + F.col("_ratios")[x]) / F.size(g)
-        return df.withColumn("_ratios", ratios.scalar()).withColumn("ratio", let(_grams(u, order), mean)).drop("_ratios")
+        mean = lambda g: F.aggregate(g, F.lit(0.0), lambda total, x: total + F.col(numbers)[x]) / F.size(g)
+        return df.withColumn(numbers, ratios.scalar()).withColumn("ratio", let(_grams(u, order), mean)).drop(numbers)
 
     spread = (
         scored(labelled.where("held_back"), F.col("url"))
@@ -159,9 +160,9 @@ def url_filter(
         scored(judged, address)
         .withColumns(
             {
-                "rule": F.col("_rule.rule"),
-                "verdict": F.coalesce(F.col("_rule.verdict"), F.when(F.col("ratio") >= threshold, "allow").otherwise("block")),
+                "rule": F.col(own)["rule"],
+                "verdict": F.coalesce(F.col(own)["verdict"], F.when(F.col("ratio") >= threshold, "allow").otherwise("block")),
             }
         )
-        .drop("_rule")
+        .drop(own)
     )
