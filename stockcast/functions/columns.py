@@ -21,11 +21,6 @@ def round_half_up(c: str | Column, decimals: int) -> Column:
     return F.round(col(c), decimals)
 
 
-def score_key(c: str | Column, decimals: int = 9) -> Column:
-    """Score used for ordering: values equal to ``decimals`` places tie."""
-    return F.round(col(c), decimals)
-
-
 def public_holiday(date: str | Column) -> Column:
     """1 on the fixed public holidays, else 0."""
     d = col(date)

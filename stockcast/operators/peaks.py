@@ -17,12 +17,13 @@ from ..functions.columns import round_half_up
 
 
 
-def peak_split(clean: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def peak_split(clean: DataFrame, settings: Settings = DEFAULT, threshold: float | None = None) -> DataFrame:
     """Each day with routine and peak quantities. The threshold is a window
-    aggregate over the whole series, so the split needs no join."""
+    aggregate over the whole series, so the split needs no join; planners who know the
+    size of their projects give ``threshold`` instead."""
     Y = F.col("sales_qty")
     series = Window.partitionBy("series_id")
-    thr = F.percentile(F.when(Y > 0, Y), F.lit(settings.peak_quantile)).over(series)
+    thr = F.percentile(F.when(Y > 0, Y), F.lit(settings.peak_quantile)).over(series) if threshold is None else F.lit(float(threshold))
     staged = clean.select("series_id", "date", "sales_qty", thr.alias("peak_threshold"))
     is_peak = (Y > 0) & F.col("peak_threshold").isNotNull() & (Y > F.col("peak_threshold"))
     return staged.select(

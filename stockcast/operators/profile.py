@@ -17,25 +17,6 @@ from ..functions.columns import demand_class, round_half_up
 
 
 
-def intermittency(clean: DataFrame) -> DataFrame:
-    """ADI (mean gap in days between consecutive selling days) and CV² (sample
-    variance over squared mean of positive quantities); null below 2 positives."""
-    Y = F.col("sales_qty")
-    pos = clean.where(Y > 0)
-    agg = pos.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("n_pos"),
-        F.min("date").alias("first_pos"),
-        F.max("date").alias("last_pos"),
-        F.var_samp("sales_qty").alias("var_pos"),
-        F.avg("sales_qty").alias("mean_pos"),
-    )
-    return agg.select(
-        "series_id",
-        F.when(F.col("n_pos") >= 2, F.datediff("last_pos", "first_pos") / (F.col("n_pos") - 1)).alias("adi"),
-        F.when(F.col("n_pos") >= 2, F.col("var_pos") / F.pow("mean_pos", 2)).alias("cv2"),
-    )
-
-
 def series_profile(clean: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     Y = F.col("sales_qty")
     base = clean.groupBy("series_id").agg(

@@ -24,7 +24,7 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT, Settings
+from ..config import DEFAULT, STATISTICAL_MODELS, Settings
 
 INF = float("inf")
 
@@ -213,15 +213,24 @@ def tune_intermittent_table(tuned: DataFrame, settings: Settings = DEFAULT) -> D
     return parts[0].unionByName(parts[1])
 
 
-def forecasts(clean: DataFrame, folds: DataFrame, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
-    """Validation and test predictions of the eight statistical models, plus the
-    tuning tables. Returns ``predictions``, ``tuned``, ``settings``."""
+#: Models whose rates are chosen on validation days.
+TUNED_MODELS = ("SES", "TSB", "Croston_SBA")
+
+
+def forecasts(
+    clean: DataFrame, folds: DataFrame, settings: Settings = DEFAULT, models: tuple[str, ...] = STATISTICAL_MODELS
+) -> dict[str, DataFrame]:
+    """Validation and test predictions of the named statistical models, plus the
+    tuning tables. Returns ``predictions``, ``tuned``, ``settings``. Rates are tuned
+    only if one of the models has some."""
     cuts = history_cuts(folds)
     state = history_state(clean, cuts, settings)
     horizons = horizon_rows(clean, cuts)
     tuned = tune(state, horizons, settings)
 
-    fc = state.where(F.col("purpose") != "tune").join(tuned, ["series_id", "test_year"])
+    fc = state.where(F.col("purpose") != "tune")
+    if set(models) & set(TUNED_MODELS):
+        fc = fc.join(tuned, ["series_id", "test_year"])
     hz = horizons.where(F.col("purpose") != "tune")
     rows = hz.join(fc, ["series_id", "test_year", "purpose"], "left")
     season_age = F.lit(settings.season - 1) - F.pmod(F.col("h"), F.lit(settings.season))
@@ -235,11 +244,11 @@ def forecasts(clean: DataFrame, folds: DataFrame, settings: Settings = DEFAULT)
         "TSB": F.element_at(F.col("tsb"), F.col("tsb_idx") + 1),
         "Croston_SBA": F.element_at(F.col("cro"), F.col("cro_idx") + 1),
     }
-    models = F.array(
-        *[F.struct(F.lit(name).alias("model"), F.coalesce(c, zero).cast("double").alias("y_pred")) for name, c in preds.items()]
+    values = F.array(
+        *[F.struct(F.lit(name).alias("model"), F.coalesce(preds[name], zero).cast("double").alias("y_pred")) for name in models]
     )
     out = rows.select(
-        "series_id", "test_year", F.col("purpose").alias("split"), "date", "y_true", F.explode(models).alias("mp")
+        "series_id", "test_year", F.col("purpose").alias("split"), "date", "y_true", F.explode(values).alias("mp")
     )
     predictions = out.select(
         "series_id",

@@ -11,7 +11,7 @@ from ..sources import tables as T
 
 
 def clean_daily_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return C.clean_daily(T.read_table(spark, data_dir, "daily_demand"), settings)
+    return C.clean_daily(T.read_daily_demand(spark, data_dir), settings)
 
 
 def clean_line_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT
+from ..config import DEFAULT, STATISTICAL_MODELS
 from ..operators import clean as C
 from ..operators import diagnostics as DG
 from ..operators import features as FE
@@ -22,7 +22,7 @@ from ..operators import peaks as PK
 from ..operators import profile as PR
 from ..operators import ranking as RK
 from ..operators import stock as SK
-from ..session import output_dir
+from ..session import output_dir, stage
 from ..sources import sinks
 from ..sources import tables as T
 from ..streaming import lines_stream as LS
@@ -35,7 +35,7 @@ from . import submissions as SU
 # --- cleaning ---------------------------------------------------------------------------------
 def clean_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean daily series of the daily feed; writes the series and its audit."""
-    raw = T.read_table(spark, data_dir, "daily_demand")
+    raw = T.read_daily_demand(spark, data_dir)
     out = os.path.join(output_dir(spark), "runs", uuid.uuid4().hex)
     sinks.write_result(C.cleaning_audit(raw), out, "cleaning_audit")
     clean = C.clean_daily(raw)
@@ -44,7 +44,7 @@ def clean_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.cleaning_audit(T.read_table(spark, data_dir, "daily_demand"))
+    return C.cleaning_audit(T.read_daily_demand(spark, data_dir))
 
 
 def lines_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,37 +150,37 @@ def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return FO.training_sets(clean, FO.fold_calendar(clean))
 
 
-def _statistical(spark: SparkSession, data_dir: str) -> dict:
+def _statistical(spark: SparkSession, data_dir: str, models: tuple[str, ...] = STATISTICAL_MODELS) -> dict:
     clean = I.clean_daily_series(spark, data_dir)
-    return ST.forecasts(clean, FO.fold_calendar(clean))
+    return ST.forecasts(clean, FO.fold_calendar(clean), models=models)
 
 
-def _model_rows(spark: SparkSession, data_dir: str, models: list[str]) -> DataFrame:
-    return _statistical(spark, data_dir)["predictions"].where(F.col("model").isin(models))
+def _model_rows(spark: SparkSession, data_dir: str, *models: str) -> DataFrame:
+    return _statistical(spark, data_dir, models)["predictions"]
 
 
 def forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model_rows(spark, data_dir, ["Naive"])
+    return _model_rows(spark, data_dir, "Naive")
 
 
 def forecast_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model_rows(spark, data_dir, ["Seasonal_Naive"])
+    return _model_rows(spark, data_dir, "Seasonal_Naive")
 
 
 def forecast_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model_rows(spark, data_dir, ["MA_7", "MA_14", "MA_30"])
+    return _model_rows(spark, data_dir, "MA_7", "MA_14", "MA_30")
 
 
 def forecast_ses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model_rows(spark, data_dir, ["SES"])
+    return _model_rows(spark, data_dir, "SES")
 
 
 def forecast_tsb(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model_rows(spark, data_dir, ["TSB"])
+    return _model_rows(spark, data_dir, "TSB")
 
 
 def forecast_croston_sba(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model_rows(spark, data_dir, ["Croston_SBA"])
+    return _model_rows(spark, data_dir, "Croston_SBA")
 
 
 def tune_ses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,12 +194,13 @@ def tune_intermittent(spark: SparkSession, data_dir: str) -> DataFrame:
 def statistical_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of the eight statistical forecasters; writes predictions, metrics,
     settings and the status of series without a kept fold; returns the metrics."""
-    bt = BT.statistical_backtest(I.clean_daily_series(spark, data_dir))
+    bt = BT.statistical_backtest(stage(I.clean_daily_series(spark, data_dir), "clean-series"))
     out = os.path.join(output_dir(spark), "runs", uuid.uuid4().hex)
     sinks.write_result(bt.predictions, out, "statistical_predictions")
     sinks.write_result(bt.settings, out, "statistical_settings")
     sinks.write_result(bt.status, out, "statistical_status")
-    sinks.write_result(bt.metrics, out, "statistical_metrics")
+    predictions = sinks.read_result(spark, out, "statistical_predictions")
+    sinks.write_result(BT.score_test_predictions(predictions), out, "statistical_metrics")
     return sinks.read_result(spark, out, "statistical_metrics")
 
 
@@ -306,31 +307,33 @@ def focused_score_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return SU.focused_score_health(SU.forecast_metrics(SU.scored_rows(spark, data_dir)))
 
 
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored rows, written once for the several steps that calibration takes."""
+    return stage(SU.scored_rows(spark, data_dir), "scored-submissions")
+
+
 def choose_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.choose_cut(SU.scored_rows(spark, data_dir))
+    return SU.choose_cut(_scored(spark, data_dir))
 
 
 def calibration_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.calibration_factor(SU.scored_rows(spark, data_dir))
+    return SU.calibration_factor(_scored(spark, data_dir))
 
 
 def calibrate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.calibrate_submissions(SU.scored_rows(spark, data_dir))
+    return SU.calibrate_submissions(_scored(spark, data_dir))
 
 
 def submission_policy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.submission_policy_kpis(SU.calibrate_submissions(SU.scored_rows(spark, data_dir)))
+    return SU.submission_policy_kpis(stage(SU.calibrate_submissions(_scored(spark, data_dir)), "calibrated-submissions"))
 
 
 # --- streaming --------------------------------------------------------------------------------------
 def lines_daily_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running net quantity per series and sales day, maintained by a stream over
     the invoice-line files of ``data_dir``; rerunning resumes from the checkpoint."""
-    base = os.path.join(output_dir(spark), "streams", SC._slug(data_dir))
-    return LS.run_lines_stream(
-        spark, data_dir, os.path.join(base, "lines_daily_demand_stream"), os.path.join(base, "_checkpoint"),
-        "invoice_lines*.parquet",
-    )
+    base = os.path.join(output_dir(spark), "streams", SC._slug(data_dir), "lines_daily_demand_stream")
+    return LS.run_lines_stream(spark, data_dir, base, "invoice_lines*.parquet")
 
 
 def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:

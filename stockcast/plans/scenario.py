@@ -173,14 +173,14 @@ def scenario_tables(spark: SparkSession, data_dir: str, scenario: str = "A_total
     with _LOCK:
         if key not in _RUNS:
             out = os.path.join(output_dir(spark), "scenarios", _slug(data_dir), state)
-            raw = T.read_table(spark, data_dir, "daily_demand")
+            raw = T.read_daily_demand(spark, data_dir)
             _RUNS[key] = run_scenario(raw, scenario, out, SCENARIOS[scenario], settings)
         return _RUNS[key]
 
 
 def _input_state(spark: SparkSession, data_dir: str) -> str:
     """A digest of the names, sizes and times of the daily extract's files."""
-    files = T.read_table(spark, data_dir, "daily_demand").select(
+    files = T.read_daily_demand(spark, data_dir).select(
         "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
     )
     return hashlib.sha256(repr(sorted(map(tuple, files.distinct().collect()))).encode()).hexdigest()[:16]

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +47,21 @@ def validate_and_cast(df: DataFrame) -> DataFrame:
     return out
 
 
-def read_daily_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_and_cast(read_table(spark, data_dir, "daily_demand"))
-
-
 def read_demand_csv(spark: SparkSession, path: str) -> DataFrame:
     """A daily demand file with a header row, as exported by an order system."""
     return validate_and_cast(spark.read.csv(path, header=True))
 
 
+def read_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily extract: ``daily_demand.parquet``, or where there is none, ``daily_demand.csv``."""
+    try:
+        return read_table(spark, data_dir, "daily_demand")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_demand_csv(spark, os.path.join(data_dir, "daily_demand.csv"))
+
+
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 

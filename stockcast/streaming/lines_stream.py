@@ -1,34 +1,21 @@
 """Running daily net quantities of invoice lines as they arrive.
 
-Lines are read with ``readStream``. Each line's arrivals pass through a small
-per-``line_id`` state (``applyInPandasWithState``): the first version adds its
-quantity and one line to its (series, day); a later-loaded version replaces the
-earlier one, emitting minus the old and plus the new; replayed or older copies
-emit nothing. So late lines count whenever they arrive and restatements never
-double count.
-
-Deltas of each micro-batch are upserted into the totals table in
-``foreachBatch``. The table is stored as snapshots ``batch=<id>`` with a commit
-marker written last; a batch merges the latest committed snapshot with its
-deltas. A batch replayed after a stop finds its own commit marker and is
-skipped, so restarting from the checkpoint never applies a batch twice.
-Snapshots are rewritten whole per batch; a table format with in-place MERGE
-would narrow that to the touched keys.
+Lines are read with ``readStream`` and counted in ``foreachBatch`` by built-in functions.
+A line's first version adds its quantity and one line to its series and day; a version
+loaded later replaces the earlier one; replayed and older copies change nothing. So late
+lines count whenever they arrive, and restatements never double count.
+
+Two tables grow by one folder ``batch=<n>`` per batch: ``lines``, the versions that the
+batch brought in with those they replace, and ``totals``, the new totals of the series
+and days that it touched. A batch reads earlier batches only and overwrites its own
+folders, so one that is repeated after a stop gives the same result.
 """
 
 from __future__ import annotations
 
-import os
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -53,144 +40,98 @@ LINE_SCHEMA = StructType(
     ]
 )
 
-# Python workers receive this module's functions by value, so executors need not
-# have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+VERSION = "struct<loaded_at: timestamp_ntz, series_id: bigint, date: date, qty: double>"
+LINES = f"line_id bigint, new {VERSION}, old {VERSION}"
+TOTALS = "series_id bigint, date date, sales_qty double, n_lines bigint"
+FILES = "path string, length bigint, changed_at timestamp, run int"
 
-DELTA_SCHEMA = StructType(
-    [
-        StructField("series_id", LongType()),
-        StructField("date", DateType()),
-        StructField("d_qty", DoubleType()),
-        StructField("d_lines", LongType()),
-    ]
-)
-STATE_SCHEMA = StructType(
-    [
-        StructField("series_id", LongType()),
-        StructField("date", DateType()),
-        StructField("qty", DoubleType()),
-        StructField("loaded_us", LongType()),
-    ]
-)
-TOTALS_SCHEMA = StructType(
-    [
-        StructField("series_id", LongType()),
-        StructField("date", DateType()),
-        StructField("sales_qty", DoubleType()),
-        StructField("n_lines", LongType()),
-    ]
-)
 
+class BatchTable:
+    """A table that grows by one folder per numbered batch."""
 
-def line_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Deltas of one line: replace its counted version when a later load arrives."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.loc[pdf["loaded_us"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and int(newest["loaded_us"]) <= int(old[3]):
-        return
-    rows = []
-    if old is not None:
-        rows.append((old[0], old[1], -float(old[2]), -1))
-    qty = 0.0 if pd.isna(newest["qty"]) else float(newest["qty"])
-    rows.append((int(newest["series_id"]), newest["date"], qty, 1))
-    state.update((int(newest["series_id"]), newest["date"], qty, int(newest["loaded_us"])))
-    yield pd.DataFrame(rows, columns=["series_id", "date", "d_qty", "d_lines"])
-
-
-class TotalsTable:
-    """Snapshots of the running totals with commit markers, keyed by batch id."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.commits = os.path.join(path, "_commits")
-
-    def committed(self) -> list[int]:
-        if not os.path.isdir(self.commits):
-            return []
-        return sorted(int(n) for n in os.listdir(self.commits) if n.isdigit())
-
-    def snapshot(self, batch: int | None = None) -> DataFrame:
-        done = self.committed()
-        if batch is None:
-            batch = done[-1] if done else None
-        if batch is None:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(os.path.join(self.path, f"batch={batch}"))
-
-    def upsert(self, deltas: DataFrame, batch_id: int) -> None:
-        done = self.committed()
-        if batch_id in done or (done and done[-1] > batch_id):
-            return
-        agg = deltas.groupBy("series_id", "date").agg(F.sum("d_qty").alias("d_qty"), F.sum("d_lines").alias("d_lines"))
-        merged = (
-            self.snapshot(done[-1] if done else None)
-            .join(agg, ["series_id", "date"], "full_outer")
-            .select(
-                "series_id",
-                "date",
-                (F.coalesce("sales_qty", F.lit(0.0)) + F.coalesce("d_qty", F.lit(0.0))).alias("sales_qty"),
-                (F.coalesce("n_lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).cast("bigint").alias("n_lines"),
-            )
-            .where(F.col("n_lines") > 0)
-        )
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
-        os.makedirs(self.commits, exist_ok=True)
-        with open(os.path.join(self.commits, str(batch_id)), "w") as fh:
-            fh.write("committed\n")
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def start_lines_stream(
-    spark: SparkSession,
-    source_dir: str,
-    table_path: str,
-    checkpoint: str,
-    file_glob: str = "*.parquet",
-    files_per_batch: int = 1,
-):
-    """Start the stream over the Parquet files in ``source_dir`` whose names match
-    ``file_glob``; it runs until every file available at start is processed."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        spark.conf.set(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
-    lines = (
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch=-1")  # readable from the start
+
+    def before(self, batch: int) -> DataFrame:
+        return self.all().where(F.col("batch") < batch)
+
+    def all(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, batch int").parquet(self.path)
+
+    def put(self, rows: DataFrame, batch: int) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch}")
+
+
+def newest_totals(totals: DataFrame) -> DataFrame:
+    """The last written total of each series and day."""
+    last = totals.groupBy("series_id", "date").agg(F.max_by(F.struct("sales_qty", "n_lines"), "batch").alias("last"))
+    return last.select("series_id", "date", "last.sales_qty", "last.n_lines")
+
+
+def count_lines(arrived: DataFrame, batch: int, lines: BatchTable, totals: BatchTable) -> None:
+    """Add a batch of invoice lines to both tables."""
+    version = F.struct("loaded_at", "series_id", F.to_date("sold_at").alias("date"), F.coalesce("sales_qty", F.lit(0.0)).alias("qty"))
+    new = arrived.groupBy("line_id").agg(F.max_by(version, "loaded_at").alias("new"))
+    old = lines.before(batch).groupBy("line_id").agg(F.max_by("new", "new.loaded_at").alias("old"))
+    later = F.col("old").isNull() | (F.col("new.loaded_at") > F.col("old.loaded_at"))
+    counted = lines.put(new.join(old, "line_id", "left").where(later).select("line_id", "new", "old"), batch)
+
+    signed = F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v"))))
+    changes = (
+        counted.select(signed.alias("x"))
+        .where("x.v IS NOT NULL")
+        .groupBy(F.col("x.v.series_id").alias("series_id"), F.col("x.v.date").alias("date"))
+        .agg(F.sum(F.col("x.sign") * F.col("x.v.qty")).alias("qty"), F.sum("x.sign").alias("n"))
+    )
+    known = newest_totals(totals.before(batch))
+    same = changes["series_id"].eqNullSafe(known["series_id"]) & changes["date"].eqNullSafe(known["date"])
+    merged = changes.join(known, same, "left").select(
+        changes["series_id"],
+        changes["date"],
+        (F.coalesce("sales_qty", F.lit(0.0)) + F.col("qty")).alias("sales_qty"),
+        (F.coalesce("n_lines", F.lit(0)) + F.col("n")).alias("n_lines"),
+    )
+    totals.put(merged, batch)
+
+
+def current_folder(spark: SparkSession, source_dir: str, base: str, file_glob: str) -> str:
+    """The folder under ``base`` for the tables and checkpoint of the files as they are.
+
+    New files go on in the folder in use, and lines of removed files stay counted. Once a
+    file that was read has changed, a new folder starts over from all files."""
+    place = f"{base}/files"
+    spark.createDataFrame([], FILES).write.mode("ignore").parquet(place)  # readable from the start
+    known = spark.read.schema(FILES).parquet(place)
+    now = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(source_dir)
+    now = now.select("path", "length", F.col("modificationTime").alias("changed_at"))
+    run = known.agg(F.max("run")).first()[0] or 0
+    seen = known.where(F.col("run") == run).drop("run")
+    same = now.join(seen, now.columns, "left_semi")
+    if not now.join(seen, "path", "left_semi").exceptAll(same).isEmpty():
+        run, seen = run + 1, seen.where(F.lit(False))
+    now.join(seen, now.columns, "left_anti").withColumn("run", F.lit(run)).write.mode("append").parquet(place)
+    return f"{base}/run={run}"
+
+
+def run_lines_stream(spark: SparkSession, source_dir: str, base: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+    """Count every line in the Parquet files of ``source_dir`` whose names match
+    ``file_glob``, going on from where the last call with the same ``base`` ended, and
+    return the net quantity and number of lines per series and day."""
+    folder = current_folder(spark, source_dir, base, file_glob)
+    lines, totals = BatchTable(spark, f"{folder}/lines", LINES), BatchTable(spark, f"{folder}/totals", TOTALS)
+    arriving = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", file_glob)
         .parquet(source_dir)
     )
-    staged = lines.select(
-        "line_id",
-        "series_id",
-        F.to_date("sold_at").alias("date"),
-        F.col("sales_qty").alias("qty"),
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
-    )
-    deltas = staged.groupBy("line_id").applyInPandasWithState(
-        line_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    table = TotalsTable(spark, _local(table_path))
     query = (
-        deltas.writeStream.foreachBatch(lambda df, bid: table.upsert(df, bid))
-        .option("checkpointLocation", checkpoint)
+        arriving.writeStream.foreachBatch(lambda arrived, batch: count_lines(arrived, batch, lines, totals))
+        .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    return query, table
-
-
-def run_lines_stream(
-    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, file_glob: str = "*.parquet"
-) -> DataFrame:
-    """Process every available line and return the running totals."""
-    query, table = start_lines_stream(spark, source_dir, table_path, checkpoint, file_glob)
     query.awaitTermination()
-    return table.snapshot()
+    return newest_totals(totals.all()).where("n_lines > 0")

@@ -3,6 +3,7 @@ ignores replays and survives a restart from its checkpoint."""
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 from stockcast.operators.clean import lines_daily_totals
@@ -40,16 +41,28 @@ def _write(spark, folder, i, rows):
 def test_stream_restart_matches_batch(spark):
     root = tempfile.mkdtemp(prefix="lines-stream-")
     src = os.path.join(root, "src")
-    table, ckpt = os.path.join(root, "totals"), os.path.join(root, "ckpt")
+    base = os.path.join(root, "out")
     for i, rows in enumerate(ARRIVALS[:2]):
         _write(spark, src, i, rows)
-    first = {(r.series_id, r.date): (r.sales_qty, r.n_lines) for r in run_lines_stream(spark, os.path.join(src, "*"), table, ckpt).collect()}
+    first = {(r.series_id, r.date): (r.sales_qty, r.n_lines) for r in run_lines_stream(spark, os.path.join(src, "*"), base).collect()}
     assert first[(7, T0.date())] == (11.0, 2)
     _write(spark, src, 2, ARRIVALS[2])
-    got = run_lines_stream(spark, os.path.join(src, "*"), table, ckpt)
+    got = run_lines_stream(spark, os.path.join(src, "*"), base)
     lines = spark.createDataFrame([r for batch in ARRIVALS for r in batch], LINE_SCHEMA)
     expected = {(r.series_id, r.date): (r.sales_qty, r.n_lines) for r in lines_daily_totals(lines).collect()}
     actual = {(r.series_id, r.date): (r.sales_qty, r.n_lines) for r in got.collect()}
     assert actual == expected
     assert actual[(7, T0.date())] == (12.5, 3)
     assert actual[(8, (T0 - dt.timedelta(minutes=5)).date())] == (0.0, 1)
+
+
+def test_a_file_replaced_under_its_name_is_read_again(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    for version, qty in enumerate((5.0, 2.0)):
+        rows = [_line(k, 7, T0, qty, T0) for k in range(3 - version)]
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"made{version}"))
+        (written,) = (tmp_path / f"made{version}").glob("*.parquet")
+        shutil.copyfile(written, src / "lines.parquet")
+        (total,) = run_lines_stream(spark, str(src), str(tmp_path / "out")).collect()
+        assert (total.sales_qty, total.n_lines) == (qty * len(rows), len(rows))
