@@ -67,6 +67,7 @@ MODEL_GROUPS = {
     "SES": "benchmark",
     "TSB": "intermittent",
     "Croston_SBA": "intermittent",
+    "TweedieRegression": "ml",
     "RandomForest": "ml",
     "TweedieBoost": "ml",
     "QuantileBlend": "ml",

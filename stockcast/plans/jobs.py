@@ -19,6 +19,7 @@ from ..operators import features as FE
 from ..operators import folds as FO
 from ..operators import statistical as ST
 from ..operators import peaks as PK
+from ..operators import pooled as PO
 from ..operators import profile as PR
 from ..operators import ranking as RK
 from ..operators import stock as SK
@@ -183,6 +184,12 @@ def forecast_croston_sba(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_rows(spark, data_dir, "Croston_SBA")
 
 
+def forecast_tweedie_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of one Tweedie regression over the days of all series."""
+    clean = stage(I.clean_daily_series(spark, data_dir), "clean-series")
+    return PO.tweedie_regression(clean, FO.fold_calendar(clean))
+
+
 def tune_ses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.tune_ses_table(_statistical(spark, data_dir)["tuned"])
 
