@@ -1,25 +1,28 @@
 """URL filter: host and path rules first, then the ratio of two character models.
 
 URLs that a rule accepts or rejects are the training text of two smoothed Markov
-models of variable order over a folded alphabet of 32 symbols. A URL without a rule is
-judged by the difference of its log-likelihoods, divided by its length, against a
+models of variable order over all characters, but for the case of A-Z. A URL without a
+rule is judged by the difference of its log-likelihoods, divided by its length, against a
 threshold calibrated on labelled URLs that the models did not see. Counting and
-scoring use built-in functions only; the finished model is one array of
-``32 ** (order + 1)`` numbers whatever the number of URLs.
+scoring use built-in functions only. The model is a table with one row for each distinct
+run of ``order + 1`` characters, so it grows with the URLs and is joined, never collected.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stage
 from .native import let, unused
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-ALPHABET = 32
+
+#: Log-likelihood ratios are summed as whole numbers of this unit, so that the sum does not
+#: depend on the order of its terms.
+UNIT = 2.0**-32
 
 
 class Rule(NamedTuple):
@@ -62,55 +65,47 @@ def longest_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     return chosen
 
 
-def _symbols(url: Column, order: int) -> Column:
-    """The URL as numbers from 0 to 31: letters, one number each for digits, slashes,
-    dots, query marks and all else, led by ``order`` zeros and closed by one."""
-    folded = F.regexp_replace(F.translate(url, UPPER.lower(), UPPER), r"[^A-Z0-9/.?#=&]", "_")
-    folded = F.translate(folded, "0123456789/.?#=&", "[" * 10 + "\\]^^^^")
-    letters = F.filter(F.split(folded, ""), lambda c: c != "")
-    return F.concat(F.array_repeat(F.lit(0), order), F.transform(letters, lambda c: F.ascii(c) - 64), F.array(F.lit(0)))
-
-
 def _grams(url: Column, order: int) -> Column:
-    """For each symbol of the URL, the number that codes it with its ``order`` forerunners."""
-
-    def codes(s: Column) -> Column:
-        places = F.sequence(F.lit(order), F.size(s) - 1)
-        return F.transform(places, lambda i: sum((s[i - k] * ALPHABET**k for k in range(1, order + 1)), s[i]))
-
-    return let(_symbols(url, order), codes)
+    """Each character of the URL, and a blank for its end, with the ``order`` characters
+    before it; blanks stand before the first."""
+    padded = F.concat(F.lit(" " * order), F.translate(url, UPPER, UPPER.lower()), F.lit(" "))
+    places = lambda c: F.sequence(F.lit(1), F.size(c) - order)
+    return let(F.split(padded, ""), lambda c: F.transform(places(c), lambda i: F.array_join(F.slice(c, i, order + 1), "")))
 
 
 def _model(counts: DataFrame, order: int, min_context: int) -> DataFrame:
-    """``gram`` and ``ratio``, the log-probability of its last symbol under the accepted
-    model less that under the rejected one, for every possible gram.
+    """``gram`` and ``ratio``, the log-probability of its last character under the accepted
+    model less that under the rejected one in ``UNIT``, for every gram of ``counts``, which
+    also lists those to be scored only.
 
     Witten-Bell smoothing mixes each order with the next shorter one; a context seen
     fewer than ``min_context`` times is left out, which makes the order variable."""
-    spark = counts.sparkSession
-    table = spark.range(1).select(F.lit(0).alias("gram"), *(F.lit(1.0 / ALPHABET).alias(f"p_{s}") for s in ("accepted", "rejected")))
-    for n in range(order + 1):
-        size = ALPHABET ** (n + 1)
-        seen = counts.groupBy((F.col("gram") % size).cast("int").alias("gram")).agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
-        contexts = seen.groupBy(F.floor(F.col("gram") / ALPHABET).alias("context")).agg(
-            *(F.sum(s).alias(f"n_{s}") for s in ("accepted", "rejected")),
-            *(F.count_if(F.col(s) > 0).alias(f"kinds_{s}") for s in ("accepted", "rejected")),
-        )
-        shorter = table.withColumnRenamed("gram", "tail")
-        grams = spark.range(size).select(F.col("id").cast("int").alias("gram")).withColumn("context", F.floor(F.col("gram") / ALPHABET))
-        grams = grams.withColumn("tail", F.col("gram") % (size // ALPHABET) if n else F.lit(0))
-        joined = grams.join(shorter, "tail").join(seen, "gram", "left").join(contexts, "context", "left").na.fill(0)
+    sides = ("accepted", "rejected")
+    ends = F.transform(F.sequence(F.lit(1), F.lit(order + 1)), lambda n: F.struct(n.alias("n"), F.right("gram", n).alias("gram")))
+    seen = counts.select(F.explode(ends).alias("end"), *sides).groupBy("end.n", "end.gram").agg(*(F.sum(s).alias(s) for s in sides))
+    alike = Window.partitionBy("n", F.expr("left(gram, n - 1)"))
+    seen = seen.select(
+        "*",
+        *(F.sum(s).over(alike).alias(f"n_{s}") for s in sides),
+        *(F.count_if(F.col(s) > 0).over(alike).alias(f"kinds_{s}") for s in sides),
+    )
+    seen = stage(seen, "url-contexts")
 
-        def mixed(s: str) -> Column:
-            total = F.col(f"n_{s}") + F.col(f"kinds_{s}")
-            return F.when(F.col(f"n_{s}") >= min_context, (F.col(s) + F.col(f"kinds_{s}") * F.col(f"p_{s}")) / total).otherwise(F.col(f"p_{s}"))
+    def mixed(s: str) -> Column:
+        total = F.col(f"n_{s}") + F.col(f"kinds_{s}")
+        return F.when(F.col(f"n_{s}") >= min_context, (F.col(s) + F.col(f"kinds_{s}") * F.col(f"p_{s}")) / total).otherwise(F.col(f"p_{s}"))
 
-        table = joined.select("gram", mixed("accepted").alias("p_accepted"), mixed("rejected").alias("p_rejected"))
-    return table.select("gram", (F.ln("p_accepted") - F.ln("p_rejected")).cast("float").alias("ratio"))
+    table = seen.where("n = 1").select("*", *(F.lit(1.0 / 256).alias(f"p_{s}") for s in sides))
+    for n in range(1, order + 2):
+        if n > 1:
+            table = seen.where(F.col("n") == n).withColumn("tail", F.right("gram", F.lit(n - 1))).join(table, "tail")
+        table = table.select(F.col("gram").alias("tail"), *(mixed(s).alias(f"p_{s}") for s in sides))
+    ratio = F.round((F.ln("p_accepted") - F.ln("p_rejected")) / UNIT).cast("long")
+    return table.select(F.col("tail").alias("gram"), ratio.alias("ratio"))
 
 
 def url_filter(
-    pages: DataFrame, rules: list[Rule], url: str = "url", order: int = 2, min_context: int = 8, held_back: int = 5
+    pages: DataFrame, rules: list[Rule], url: str = "url", order: int = 7, min_context: int = 8, held_back: int = 5
 ) -> DataFrame:
     """Judge every row's URL; adds ``host``, ``path``, ``rule``, ``ratio`` and ``verdict``.
 
@@ -122,47 +117,42 @@ def url_filter(
     Without training URLs of both kinds every ratio is 0 and the verdict is ``allow``.
     Repeated rows get equal verdicts; columns of the same names are replaced."""
     address = F.coalesce(F.col(url), F.lit(""))
-    parts = pages.withColumns({"host": host_of(address), "path": path_of(address)})
-    own, numbers = unused(pages, "_rule"), unused(pages, "_ratios")
-    judged = parts.withColumn(own, longest_rule(rules, F.col("host"), F.col("path")))
-
-    labelled = judged.where(F.col(own).isNotNull()).select(
-        F.col(own)["verdict"].alias("verdict"), address.alias("url"), (F.pmod(F.xxhash64(address), F.lit(held_back)) == 0).alias("held_back")
-    )
-    counts = (
-        labelled.where(~F.col("held_back"))
-        .select("verdict", F.explode(_grams(F.col("url"), order)).alias("gram"))
-        .groupBy("gram")
-        .agg(F.count_if(F.col("verdict") == "allow").alias("accepted"), F.count_if(F.col("verdict") == "block").alias("rejected"))
-    )
-    model = _model(stage(counts, "url-grams"), order, min_context)
-    ratios = stage(
-        model.agg(F.transform(F.sort_array(F.collect_list(F.struct("gram", "ratio"))), lambda x: x["ratio"]).alias("ratios")), "url-model"
-    )
-
-    def scored(df: DataFrame, u: Column) -> DataFrame:
-        """Adds the mean log-likelihood ratio over the symbols of a URL."""
-        mean = lambda g: F.aggregate(g, F.lit(0.0), lambda total, x: total + F.col(numbers)[x]) / F.size(g)
-        return df.withColumn(numbers, ratios.scalar()).withColumn("ratio", let(_grams(u, order), mean)).drop(numbers)
-
-    spread = (
-        scored(labelled.where("held_back"), F.col("url"))
-        .groupBy("verdict")
-        .agg(F.avg("ratio").alias("mean"), F.coalesce(F.stddev_samp("ratio"), F.lit(0.0)).alias("sd"))
-    )
-    found = {r["verdict"]: r for r in spread.collect()}
+    given = longest_rule(rules, host_of(F.col("address")), path_of(F.col("address")))["verdict"]
+    addresses = pages.groupBy(address.alias("address")).agg(F.count("*").alias("rows")).withColumn("given", given)
+    addresses = stage(addresses.withColumn("number", F.monotonically_increasing_id()), "url-addresses")
+    apart = F.pmod(F.xxhash64("address"), F.lit(held_back)) == 0
+
+    grams = addresses.select("number", "rows", "given", apart.alias("apart"), F.explode(_grams(F.col("address"), order)).alias("gram"))
+    rows_of = lambda verdict: F.sum(F.when((F.col("given") == verdict) & ~F.col("apart"), F.col("rows")).otherwise(0))
+    counts = stage(grams.groupBy("gram").agg(rows_of("allow").alias("accepted"), rows_of("block").alias("rejected")), "url-grams")
+    kinds = counts.agg(F.max("accepted").alias("accepted"), F.max("rejected").alias("rejected")).first()
+    model = stage(_model(counts, order, min_context), "url-model") if kinds["accepted"] and kinds["rejected"] else counts.select("gram", F.lit(0).alias("ratio"))
+    mean = F.sum("ratio") * UNIT / F.count("*")
+    ratios = grams.select("number", "gram").join(model, "gram").groupBy("number").agg(mean.alias("ratio"))
+    scored = stage(addresses.join(ratios, "number"), "url-ratios")
+
+    n, total = F.sum("rows"), F.sum(F.col("rows") * F.col("ratio"))
+    labelled = scored.where(F.col("given").isNotNull() & apart)
+    means = labelled.groupBy("given").agg(n.alias("n"), (total / n).alias("mean"))
+    off = F.sum(F.col("rows") * (F.col("ratio") - F.col("mean")) ** 2)
+    spread = labelled.join(means, "given").groupBy("given", "n", "mean").agg(F.sqrt(off / F.greatest(F.col("n") - 1, F.lit(1))).alias("sd"))
+    found = {r["given"]: r for r in spread.collect()}
     threshold = 0.0
     if len(found) == 2:
         yes, no = found["allow"], found["block"]
         weight = yes["sd"] + no["sd"]
         threshold = (yes["mean"] * no["sd"] + no["mean"] * yes["sd"]) / weight if weight else (yes["mean"] + no["mean"]) / 2
+
+    own, of = unused(pages, "_rule"), unused(pages, "_address")
+    parts = pages.withColumns({"host": host_of(address), "path": path_of(address), of: address})
+    judged = parts.withColumn(own, longest_rule(rules, F.col("host"), F.col("path"))).drop("ratio")
     return (
-        scored(judged, address)
+        judged.join(scored.select(F.col("address").alias(of), "ratio"), of)
         .withColumns(
             {
                 "rule": F.col(own)["rule"],
                 "verdict": F.coalesce(F.col(own)["verdict"], F.when(F.col("ratio") >= threshold, "allow").otherwise("block")),
             }
         )
-        .drop(own)
+        .drop(own, of)
     )

@@ -103,6 +103,14 @@ def test_rules_come_before_the_address_models(spark):
     assert url_filter(pages.where("page_id < 0"), RULES).count() == 0
 
 
+def test_address_models_tell_digits_apart(spark):
+    rules = [Rule("allow", "example.org/en/"), Rule("block", "example.org/en/1")]
+    urls = [f"http://example.org/en/{k}" for k in range(1000, 10_000, 7)] + [f"http://example.net/en/{k}" for k in (1234, 1432, 4321, 3214)]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = {r["url"]: r["verdict"] for r in url_filter(pages, rules).collect()}
+    assert [found[u] for u in urls[-4:]] == ["block", "block", "allow", "allow"]
+
+
 def test_vectors_with_holes_take_no_part(spark):
     rows = [(0, [1.0, 0.5]), (50, [1.0, 1.0]), (7, [1.0, 0.5]), (8, None), (9, [None, 1.0]), (10, [float("nan"), 1.0]), (11, [float("inf"), 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
