@@ -1,21 +1,18 @@
-"""Line deduplication by pairwise alignment.
+"""Line deduplication: passages that an earlier document has too are deleted.
 
-Documents that share lines are aligned two at a time with patience diff, and the blocks of
-lines that they have in common are deleted from the later one. Which pairs to align is
-read from line hashes: a document is linked through its rare lines to the first document
-that holds them. A line in very many documents links nobody on its own, but a stretch of
-such lines that is long enough to be a block does. Because links lead to the first holder
-only, a thousand copies make a thousand pairs, not a million, and the first copy of a
-block always stays.
+The result is that of aligning every document with every earlier one and deleting each
+common block of enough words, in whatever order the blocks stand. No pair needs to be
+aligned for it. A window is a shortest run of lines with enough words, counted forwards or
+backwards from a line. Each line of a common block lies in a window inside that block, so
+a line is deleted exactly if an earlier document holds one of its windows. Windows are
+compared by hash, and the first document that holds one keeps it.
 
-Only hashes and positions of shared lines are shuffled; texts move once, to be cut.
+Only hashes and positions of windows are shuffled; texts move once, to be cut.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -27,9 +24,6 @@ from .native import unused
 
 BLANKS = b" \t\n\x0b\x0c\r"
 
-#: A line in more documents than this is frequent.
-RARE = 100
-
 Span = tuple[int, int]
 
 
@@ -50,90 +44,30 @@ def cut(text: str, spans: list[Span]) -> str:
     return "\n".join(kept)
 
 
-def _rising(pairs: list[Span]) -> list[Span]:
-    """The longest run of ``pairs``, sorted by their first number, whose second rises too."""
-    tops: list[int] = []
-    ends: list[int] = []
-    before = [-1] * len(pairs)
-    for k, (_, j) in enumerate(pairs):
-        at = bisect_left(tops, j)
-        before[k] = ends[at - 1] if at else -1
-        tops[at : at + 1], ends[at : at + 1] = [j], [k]
-    chain, k = [], ends[-1] if ends else -1
-    while k >= 0:
-        chain.append(pairs[k])
-        k = before[k]
-    return chain[::-1]
-
-
-def common_blocks(later: dict[int, int], earlier: dict[int, int]) -> list[tuple[int, int, int]]:
-    """Patience diff of two documents, given as line hashes by place: (start in the later,
-    start in the earlier, length) of the blocks that stand in both, in the same order.
-
-    Lines unique in both documents are anchors; the longest chain of anchors in rising
-    order is kept and each grows over equal neighbours. Documents without such a line
-    are anchored at the first places of their shared lines."""
-    places: list[dict[int, list[int]]] = []
-    for side in (later, earlier):
-        by_hash = defaultdict(list)
-        for k in sorted(side):
-            by_hash[side[k]].append(k)
-        places.append(by_hash)
-    mine, theirs = places
-    anchors = [(at[0], theirs[h][0]) for h, at in mine.items() if len(at) == 1 == len(theirs.get(h, ()))]
-    anchors = sorted(anchors) or sorted((at[0], theirs[h][0]) for h, at in mine.items() if h in theirs)
-    blocks: list[tuple[int, int, int]] = []
-    for i, j in _rising(anchors):
-        low_i, low_j = (blocks[-1][0] + blocks[-1][2], blocks[-1][1] + blocks[-1][2]) if blocks else (0, 0)
-        if i < low_i or j < low_j:
-            continue
-        a, b = i, j
-        while a > low_i and b > low_j and later.get(a - 1, 0) == earlier.get(b - 1, 1):
-            a, b = a - 1, b - 1
-        length = i - a + 1
-        while later.get(a + length, 0) == earlier.get(b + length, 1):
-            length += 1
-        blocks.append((a, b, length))
-    return blocks
-
-
-def repeated_spans(later: dict[int, int], earlier: dict[int, int], words: dict[int, int], min_words: int) -> list[Span]:
-    """Spans of the later document that stand in the earlier one as blocks of at least
-    ``min_words`` words. What is left is aligned again until no block is found, so blocks
-    in another order are found too."""
-    left, spans = dict(later), []
-    while True:
-        found = [(a, a + n) for a, _, n in common_blocks(left, earlier) if sum(words[left[k]] for k in range(a, a + n)) >= min_words]
-        if not found:
-            return spans
-        spans += found
-        for a, b in found:
-            for k in range(a, b):
-                del left[k]
-
-
-def linked_runs(lines: list[dict], own: object, min_words: int) -> Iterator[tuple[object, list[tuple[int, dict]]]]:
-    """For a document's shared lines: partners to align with, each with the run of lines
-    that a common block could lie in."""
-    placed = sorted(((k, x) for x in lines for k in x["at"]), key=lambda p: p[0])
-    run: list[tuple[int, dict]] = []
-    for k, x in [*placed, (-1, {})]:
-        if run and k != run[-1][0] + 1:
-            if sum(y["words"] for _, y in run) >= min_words:
-                partners, stretch, size = {}, [], 0
-                for _, y in [*run, (0, {"n": 0, "words": 0, "first": None})]:
-                    if y["n"] > RARE:
-                        stretch.append(y)
-                        size += y["words"]
-                        continue
-                    for z in [*(stretch if size >= min_words else []), y]:
-                        if z["first"] not in (None, own):
-                            partners[tuple(z["first"].values())] = z["first"]
-                    stretch, size = [], 0
-                for partner in partners.values():
-                    yield partner, run
-            run = []
-        run.append((k, x))
+def windows(words: list[int], min_words: int) -> set[Span]:
+    """The shortest runs of lines with at least ``min_words`` words from each line on and up
+    to each line. ``words``: the number of words of each line."""
+    found, start, size = set(), 0, 0
+    for stop, n in enumerate(words, 1):
+        size += n
+        while size >= min_words and start < stop:
+            found.add((start, stop))
+            size -= words[start]
+            start += 1
+        if start:
+            found.add((start - 1, stop))
+    return found
+
+
+def merged(spans: Iterable[Span]) -> list[Span]:
+    """``spans`` in order, those that touch or overlap as one."""
+    out: list[Span] = []
+    for a, b in sorted(spans):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(b, out[-1][1]))
+        else:
+            out.append((a, b))
+    return out
 
 
 def line_dedup(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", text: str = "text", removed: str = "removed") -> DataFrame:
@@ -152,61 +86,31 @@ def line_dedup(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", tex
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of, hashes, words, at = [], [], [], []
+            of, hashes, spans = [], [], []
             for row, value in enumerate(batch.column(1)):
-                found: dict[int, list[int]] = {}
-                for place, line in enumerate(lines := content_lines(value.as_py())):
-                    found.setdefault(xxhash.xxh3_64_intdigest(line) >> 1, []).append(place)
+                lines = content_lines(value.as_py())
+                digests = [xxhash.xxh3_128_digest(line) for line in lines]
+                found = sorted(windows([len(line.split()) for line in lines], min_words))
                 of += [row] * len(found)
-                hashes += found
-                words += [len(lines[places[0]].split()) for places in found.values()]
-                at += found.values()
-            columns = [batch.column(0).take(pa.array(of, pa.int64())), pa.array(hashes, pa.int64()), pa.array(words, pa.int32()), pa.array(at, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "line", "words", "at"])
+                hashes += [xxhash.xxh3_128_digest(b"".join(digests[a:b])) for a, b in found]
+                spans += found
+            places = [pa.array([s[k] for s in spans], pa.int32()) for k in range(2)]
+            columns = [batch.column(0).take(pa.array(of, pa.int64())), pa.array(hashes, pa.binary()), *places]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "window", "start", "stop"])
 
     texts = docs.where(F.col(text) != "").select(key.alias("doc"), F.col(text).alias("text"))
-    lines = stage(texts.mapInArrow(hashed, f"doc {document}, line long, words int, at array<int>"), "lines")
-    holders = lines.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-    shared = lines.join(stage(holders, "line-holders"), "line")
-    entry = F.struct("line", "words", "at", "first", "n")
-    own_lines = stage(shared.groupBy("doc").agg(F.collect_set(entry).alias("lines")), "shared-lines")  # repeated rows give one set
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = None
-        for batch in batches:
-            out = []
-            for own, own_lines in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for partner, run in linked_runs(own_lines.as_py(), own, min_words):
-                    places: dict[int, list[int]] = defaultdict(list)
-                    for k, x in run:
-                        places[x["line"]].append(k)
-                    words = {x["line"]: x["words"] for _, x in run}
-                    out += [{"doc": own, "partner": partner, "line": h, "words": words[h], "at": at} for h, at in places.items()]
-            kind = batch.schema.field("doc").type
-            schema = pa.schema([("doc", kind), ("partner", kind), ("line", pa.int64()), ("words", pa.int32()), ("at", pa.list_(pa.int32()))])
-            yield pa.RecordBatch.from_pylist(out, schema)
-
-    links = stage(own_lines.mapInArrow(link, f"doc {document}, partner {document}, line long, words int, at array<int>"), "line-links").distinct()
-    theirs = own_lines.select(F.col("doc").alias("partner"), F.explode("lines").alias("x")).select("partner", "x.line", F.col("x.at").alias("partner_at"))
-    met = stage(links.join(theirs, ["partner", "line"]), "line-matches")
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = stage(texts.mapInArrow(hashed, f"doc {document}, window binary, start int, stop int"), "windows")
+    holders = held.groupBy("window").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    again = held.join(stage(holders, "window-holders"), "window").where(~F.col("doc").eqNullSafe(F.col("first")))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = []
-            for matches in batch.column(1):
-                pairs: dict[tuple, tuple[dict, dict, dict]] = defaultdict(lambda: ({}, {}, {}))
-                for x in matches.as_py():
-                    later, earlier, words = pairs[tuple(x["partner"].values())]
-                    later.update(dict.fromkeys(x["at"], x["line"]))
-                    earlier.update(dict.fromkeys(x["partner_at"], x["line"]))
-                    words[x["line"]] = x["words"]
-                found = {s for sides in pairs.values() for s in repeated_spans(*sides, min_words)}
-                spans.append([{"start": a, "stop": b} for a, b in sorted(found)])
+            spans = [[{"start": a, "stop": b} for a, b in merged((s["start"], s["stop"]) for s in x)] for x in batch.column(1).to_pylist()]
             kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], names=["doc", "removed"])
 
-    matched = met.groupBy("doc").agg(F.collect_list(F.struct("partner", "line", "words", "at", "partner_at")).alias("matches"))
-    spans = stage(matched.mapInArrow(align, f"doc {document}, removed array<struct<start: int, stop: int>>").where(F.size("removed") > 0), "line-spans")
+    repeated = again.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))  # repeated rows give one set
+    spans = stage(repeated.mapInArrow(merge, f"doc {document}, removed array<struct<start: int, stop: int>>"), "line-spans")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -61,6 +61,18 @@ def test_common_blocks_go_from_the_later_document_only(spark):
     assert found == {0: texts[0], 1: "another start\nanother end", 2: texts[2], 3: None, 4: ""}
 
 
+def lines(name, count, words=20):
+    return [f"{name}{k} " + "word " * (words - 1) for k in range(count)]
+
+
+def test_short_common_lines_do_not_hide_a_passage(spark):
+    menu, passage = lines("menu", 6, 2), lines("passage", 3)
+    scattered = [x for k, m in enumerate(menu) for x in (m, f"own {k}")]
+    texts = [[*scattered, *passage], [*passage, *(x for k, m in enumerate(menu) for x in (m, f"other {k}"))], [menu[0], "new", *passage, "newer", *passage]]
+    found = {r["doc_id"]: r["text"] for r in LD.line_dedup(documents(spark, ["\n".join(t) for t in texts])).collect()}
+    assert found == {0: "\n".join(texts[0]), 1: "\n".join(texts[1][3:]), 2: "\n".join([menu[0], "new", "newer"])}
+
+
 def test_simhash_groups_equal_brute_force(spark):
     base = " ".join(f"w{k}" for k in range(300))
     texts = [base, base.replace("w150", "other"), base.upper(), "quite different", None, "", "quite different"]
