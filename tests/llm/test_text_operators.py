@@ -73,6 +73,25 @@ def test_short_common_lines_do_not_hide_a_passage(spark):
     assert found == {0: "\n".join(texts[0]), 1: "\n".join(texts[1][3:]), 2: "\n".join([menu[0], "new", "newer"])}
 
 
+def test_a_passage_put_together_from_lines_of_two_documents_stays_once(spark):
+    a, b = lines("a", 1, 30)[0], lines("b", 1, 30)[0]
+    found = {r["doc_id"]: r["text"] for r in LD.line_dedup(documents(spark, [a, b, f"{a}\n{b}", f"{a}\n{b}"])).collect()}
+    assert found == {0: a, 1: b, 2: f"{a}\n{b}", 3: ""}
+
+
+def test_deleted_lines_are_those_in_blocks_common_with_an_earlier_document(spark):
+    draw = np.random.default_rng(3)
+    texts = [draw.integers(1, 6, draw.integers(1, 14)).tolist() for _ in range(60)]  # line k has k words
+    rows = LD.line_dedup(documents(spark, ["\n".join(" ".join("w" * k) for k in t) for t in texts]), min_words=12).collect()
+    for r in rows:
+        own, deleted = texts[r["doc_id"]], set()
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                if sum(own[a:b]) >= 12 and any(own[a:b] == t[k : k + b - a] for t in texts[: r["doc_id"]] for k in range(len(t))):
+                    deleted |= set(range(a, b))
+        assert {k for s in r["removed"] or () for k in range(s["start"], s["stop"])} == deleted
+
+
 def test_simhash_groups_equal_brute_force(spark):
     base = " ".join(f"w{k}" for k in range(300))
     texts = [base, base.replace("w150", "other"), base.upper(), "quite different", None, "", "quite different"]
