@@ -39,9 +39,24 @@ SYLLABLES = {
 EMAIL = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"
 SECRET = r"(?i:token|password|passwd|secret|api[_-]?key)\s*[=:]\s*[\"']?(?P<secret>[\w/+.-]{8,})"
 KEY = r"(?<![\w/+-])(?:sk-|ghp_|xox[a-z]-|AKIA)[\w-]{12,}|(?<!\w)[0-9a-f]{32,}(?!\w)"
-IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
-NUMBER = r"(?<![\w.])\+?\(?\d(?:[ ().-]{0,2}\d){8,18}(?!\w)"
+CARD = r"(?<![\w.])\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?!\w)"
+
+#: Lands by the length of their account numbers.
+IBAN_LANDS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+EXACT_IBAN = "|".join(rf"(?:{lands})\d{{2}}(?: ?[A-Z0-9]){{{size - 4}}}(?!\w)" for size, lands in IBAN_LANDS.items())
+#: What a number or an account number must not run into.
+NEIGHBOUR = rf"{IP}|(?<= ){CARD}(?![ -]\d{{4}}(?!\d))|{EMAIL}|{KEY}"
+IBAN = rf"(?<!\w)(?:{EXACT_IBAN}|[A-Z]{{2}}\d{{2}}(?:(?: (?!{NEIGHBOUR}))?[A-Z0-9]{{4}}){{2,7}}(?:(?: (?!{NEIGHBOUR}))?[A-Z0-9]{{1,3}})?(?!\w))"
+DIGIT = rf"(?:[ ().-]{{1,2}}(?!{NEIGHBOUR}))?\d"
+#: After nine digits, a blank before nine more ends the number, and so does a bracket.
+LATER_DIGIT = rf"(?! {{1,2}}\(?\d(?:{DIGIT}){{8}})(?:[ ).-]{{1,2}}(?!{NEIGHBOUR}))?\d"
+NUMBER = rf"{CARD}|(?<![\w.])\+?\(?\d(?:{DIGIT}){{8}}(?:{LATER_DIGIT}){{0,10}}(?!\w)"
 ENTITY = re.compile(f"{SECRET}|(?P<email>{EMAIL})|(?P<key>{KEY})|(?P<iban>{IBAN})|(?P<ip>{IP})|(?P<number>{NUMBER})")
 HINT = re.compile(r"[\d@=]")
 PERSON = re.compile(rf"(?<!\w)({'|'.join(GROUP)}) ([^\W\d_]{{2,}}(?:-[^\W\d_]+)?)(?!\w)")

@@ -132,6 +132,18 @@ def test_surrogates_keep_format_and_coreference():
     assert new.count(surname) == 2 and SU.GROUP[new.split()[0]] == ("latin", "female")
 
 
+#: One of each kind, all made up.
+NEIGHBOURS = ["+1 (826) 555-4081", "(212) 555-0100", "4111 1111 1111 1111", "190.137.223.204", "12@mail.example.com", "ES91 2100 0418 4502 0005 1332",
+              "DE89 3704 0044 0532 0130 00", "0123456789abcdef0123456789abcdef", "sk-abcdefghijkl1234", "password: correcthorse1"]
+
+
+@pytest.mark.parametrize("first", NEIGHBOURS)
+def test_neighbouring_entities_get_the_surrogates_they_have_alone(first):
+    alone = {x: SU.rewrite(x, b"key", {})[0] for x in NEIGHBOURS}
+    for second in NEIGHBOURS:
+        assert SU.rewrite(f"{first} {second}", b"key", {}) == (f"{alone[first]} {alone[second]}", 2)
+
+
 def test_taken_surrogates_are_drawn_again(spark):
     entities = spark.createDataFrame([("ip", v) for v in "abc"], "kind string, value string")
     again = SU.redraws(entities, b"key", drawn=lambda kind, value, key, attempt: "same" if not attempt else f"{value}{attempt}")
