@@ -58,9 +58,10 @@ DIGIT = rf"(?:[ ().-]{{1,2}}(?!{NEIGHBOUR}))?\d"
 LATER_DIGIT = rf"(?! {{1,2}}\(?\d(?:{DIGIT}){{8}})(?:[ ).-]{{1,2}}(?!{NEIGHBOUR}))?\d"
 NUMBER = rf"{CARD}|(?<![\w.])\+?\(?\d(?:{DIGIT}){{8}}(?:{LATER_DIGIT}){{0,10}}(?!\w)"
 ENTITY = re.compile(f"{SECRET}|(?P<email>{EMAIL})|(?P<key>{KEY})|(?P<iban>{IBAN})|(?P<ip>{IP})|(?P<number>{NUMBER})")
-HINT = re.compile(r"[\d@=]")
+#: Every match of ENTITY holds one of these.
+HINT = re.compile(r"[\d@=:]|sk-|ghp_|xox[a-z]-|AKIA|[a-f]{32}")
 PERSON = re.compile(rf"(?<!\w)({'|'.join(GROUP)}) ([^\W\d_]{{2,}}(?:-[^\W\d_]+)?)(?!\w)")
-MARKS = re.compile("[\"'()\\[\\]«»„“”,;:.!?]")
+WORD = re.compile(r"\w+")
 
 
 def canonical(kind: str, value: str) -> str:
@@ -78,7 +79,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         for m in ENTITY.finditer(text):
             kind = "phone" if m.lastgroup == "number" and m[0].startswith("+") else m.lastgroup
             found.append((*m.span(m.lastgroup), kind))
-    if not GROUP.keys().isdisjoint(MARKS.sub(" ", text).split()):
+    if not GROUP.keys().isdisjoint(WORD.findall(text)):
         surnames = set()
         for m in PERSON.finditer(text):
             if m[2][0].isupper():

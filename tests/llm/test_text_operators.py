@@ -144,6 +144,11 @@ def test_neighbouring_entities_get_the_surrogates_they_have_alone(first):
         assert SU.rewrite(f"{first} {second}", b"key", {}) == (f"{alone[first]} {alone[second]}", 2)
 
 
+@pytest.mark.parametrize("text", ["password: correcthorse", "sk-abcdefghijklmnop", "*Anna Schmidt*", "<b>Anna Schmidt", "x|Anna Schmidt/y"])
+def test_entities_are_found_without_other_hints_in_the_text(text):  # made up
+    assert SU.rewrite(text, b"key", {})[1] == 1 + ("Anna" in text)
+
+
 def test_taken_surrogates_are_drawn_again(spark):
     entities = spark.createDataFrame([("ip", v) for v in "abc"], "kind string, value string")
     again = SU.redraws(entities, b"key", drawn=lambda kind, value, key, attempt: "same" if not attempt else f"{value}{attempt}")
