@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -23,12 +24,44 @@ from .native import unused
 
 #: Given names by script and gender. A name's surrogate comes from its own group.
 GIVEN_NAMES = {
-    ("latin", "female"): "Anna Maria Elena Laura Julia Sophie Claire Emma Ingrid Carmen Isabel Lucia Petra Monika Sarah Emily Charlotte Camille Nathalie Birgit",
-    ("latin", "male"): "John Peter Thomas Michael David Robert James Hans Jürgen Klaus Wolfgang Pierre François Antoine Carlos Miguel Javier Pablo William Stefan",
-    ("cyrillic", "female"): "Анна Мария Елена Ольга Татьяна Наталья Ирина Светлана Екатерина Людмила",
-    ("cyrillic", "male"): "Иван Пётр Сергей Алексей Дмитрий Николай Владимир Михаил Андрей Юрий",
+    ("latin", "female"): """Anna Maria Elena Laura Julia Sophie Claire Emma Ingrid Carmen Isabel Lucia Petra Monika Sarah Emily Charlotte Camille Nathalie Birgit
+        Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Karen Lisa Nancy Betty Margaret Sandra Ashley Kimberly Donna Michelle Carol Amanda Melissa
+        Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha Katherine Christine Debra Rachel Carolyn Janet
+        Catherine Heather Diane Ruth Julie Olivia Joyce Virginia Victoria Kelly Lauren Christina Joan Evelyn Judith Megan Andrea Cheryl Hannah Jacqueline Martha
+        Gloria Teresa Ann Anne Sara Madison Frances Kathryn Janice Jean Abigail Alice Judy Sophia Denise Amber Doris Marilyn Danielle Beverly Theresa Diana
+        Brittany Natalie Kayla Alexis Lori Jane Helen Eleanor Lucy Molly Chloe Zoe Fiona Bridget Siobhan Harriet Beatrice Edith Agnes Florence Irene Isabella Mia
+        Ava Amelia Ella Sabine Claudia Susanne Ursula Renate Gisela Heike Silke Anja Katja Katrin Kerstin Nadine Stefanie Ulrike Brigitte Christa Hildegard Helga
+        Gertrud Elke Martina Angelika Gabriele Karin Lena Lea Johanna Franziska Greta Frieda Heidi Jutta Marie Jeanne Françoise Monique Isabelle Sylvie Martine
+        Valérie Véronique Sandrine Céline Amélie Élodie Aurélie Hélène Juliette Manon Margaux Chantal Colette Geneviève Simone Pilar Dolores Ana
+        Mercedes Rosario Cristina Marta Beatriz Raquel Silvia Rocío Inés Lucía Sofía Valentina Camila Gabriela Daniela Mariana Fernanda Ximena Guadalupe Yolanda
+        Giulia Chiara Francesca Federica Alessandra Paola Giovanna Elisa Ilaria Serena Bianca Caterina Rosa Luisa Joana Catarina Agnieszka Katarzyna Małgorzata
+        Magdalena Joanna Ewa Zofia Hanna Astrid Freya Sigrid Solveig Linnea Annika Maja Olga Natalia Tatiana Svetlana Irina Ekaterina Ludmila Oksana
+        Fatima Aisha Khadija Leila Layla Zainab Noor Amina Yasmin Priya Anjali Deepika Lakshmi Sunita Pooja Yuki Sakura Akiko Keiko Mei Ayşe Elif Zeynep""",
+    ("latin", "male"): """John Peter Thomas Michael David Robert James Hans Jürgen Klaus Wolfgang Pierre François Antoine Carlos Miguel Javier Pablo William Stefan
+        Richard Joseph Charles Christopher Daniel Matthew Anthony Mark Donald Steven Andrew Paul Joshua Kenneth Kevin Brian George Timothy Ronald Jason Edward
+        Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Frank Raymond Jack Dennis
+        Jerry Tyler Aaron Jose Adam Nathan Henry Zachary Douglas Kyle Noah Ethan Jeremy Walter Christian Keith Roger Terry Austin Sean Gerald Carl Harold Dylan
+        Arthur Lawrence Jordan Jesse Bryan Billy Bruce Gabriel Joe Logan Alan Juan Albert Willie Elijah Wayne Randy Vincent Mason Roy Ralph Bobby Russell Bradley
+        Philip Eugene Simon Oliver Harry Charlie Oscar Leo Hugh Graham Nigel Ian Stuart Colin Derek Trevor Neil Geoffrey Martin Liam Connor Declan Fred Bill Bob
+        Jim Tom Mike Dave Steve Tony Chris Ben Sam Dan Matt Tim Greg Jeff Max Felix Lukas Jonas Leon Finn Moritz Florian Sebastian Tobias Andreas Markus Matthias
+        Christoph Jens Uwe Heinz Helmut Günther Günter Dieter Horst Manfred Gerhard Rainer Bernd Ulrich Karl Friedrich Heinrich Ludwig Otto Wilhelm Johannes Jan
+        Sven Lars Björn Torsten Thorsten Holger Ralf Rolf Werner Jacques Michel Philippe Alain Bernard Marcel Louis Nicolas Julien Olivier Laurent
+        Guillaume Mathieu Étienne Benoît Gérard Hervé Luc Rémi Thierry Yves Xavier José Luis Antonio Manuel Francisco Jesús Alejandro Fernando Sergio Jorge
+        Alberto Rafael Diego Andrés Álvaro Enrique Ricardo Roberto Eduardo Ramón Raúl Pedro Mario Marco Luca Matteo Giuseppe Giovanni Francesco Alessandro
+        Lorenzo Davide Stefano Paolo Pietro Salvatore João Tiago Paulo Piotr Krzysztof Andrzej Tomasz Paweł Jakub Michał Wojciech Marek Erik Anders
+        Nils Olaf Magnus Henrik Mikael Johan Gustav Ivan Sergei Dmitri Vladimir Mikhail Nikolai Boris Igor Oleg Yuri Alexei Mohammed Muhammad Ahmed Ali Omar
+        Hassan Hussein Ibrahim Khalid Yusuf Mustafa Mehmet Raj Rahul Amit Sanjay Vijay Arjun Ravi Hiroshi Takashi Kenji Wei Ming""",
+    ("cyrillic", "female"): """Анна Мария Елена Ольга Татьяна Наталья Ирина Светлана Екатерина Людмила Анастасия Александра Дарья Юлия Ксения Виктория Полина
+        Марина Галина Валентина Нина Тамара Оксана Лариса Алина Алла Вероника Маргарита Софья София Варвара Евгения Лидия Раиса Зоя Яна Кристина Диана""",
+    ("cyrillic", "male"): """Иван Пётр Сергей Алексей Дмитрий Николай Владимир Михаил Андрей Юрий Александр Максим Евгений Павел Игорь Олег Роман Виктор Константин
+        Антон Денис Кирилл Илья Никита Артём Егор Борис Григорий Василий Анатолий Валерий Виталий Вячеслав Станислав Степан Фёдор Георгий Тимур Руслан Петр""",
 }
 GROUP = {name: group for group, names in GIVEN_NAMES.items() for name in names.split()}
+GIVEN = GROUP.keys() | {name.upper() for name in GROUP}
+TITLES = set("Mr Mrs Ms Miss Dr Prof Professor Sir Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Signor Signora господин госпожа Господин Госпожа".split())
+#: Words that follow a name or title in headlines and capitals without being a surname.
+NO_SURNAMES = set("""a an and are as at be but by can did do does for from had has he her his how i if in into is it its my no not of on or our she so than that the their then
+    they this to up us was we were what when where who why will with you your und der die das ist war hat mit et est les y el los и в на не он она был была""".split())
 
 #: What made-up surnames are put together from, by script.
 SYLLABLES = {
@@ -60,8 +93,12 @@ NUMBER = rf"{CARD}|(?<![\w.])\+?\(?\d(?:{DIGIT}){{8}}(?:{LATER_DIGIT}){{0,10}}(?
 ENTITY = re.compile(f"{SECRET}|(?P<email>{EMAIL})|(?P<key>{KEY})|(?P<iban>{IBAN})|(?P<ip>{IP})|(?P<number>{NUMBER})")
 #: Every match of ENTITY holds one of these.
 HINT = re.compile(r"[\d@=:]|sk-|ghp_|xox[a-z]-|AKIA|[a-f]{32}")
-PERSON = re.compile(rf"(?<!\w)({'|'.join(GROUP)}) ([^\W\d_]{{2,}}(?:-[^\W\d_]+)?)(?!\w)")
-WORD = re.compile(r"\w+")
+WORD = re.compile(r"[^\W\d_]+")
+STARTS = GIVEN | TITLES
+#: What may follow in a name: an initial or a particle, or else a given name or surname.
+BETWEEN = re.compile(r"\.?[ \xa0]{1,2}(?:[^\W\d_]\b|(?:von|van|vom|zu|de|der|den|del|della|di|da|du|dos|la|le|ter|bin|al)(?=[ \xa0]))")
+NEXT = re.compile(r"(\.?[ \xa0]{1,2}|-)([^\W\d_]{2,}(?:['’-][^\W\d_]+)*)")
+
 
 
 def canonical(kind: str, value: str) -> str:
@@ -71,22 +108,49 @@ def canonical(kind: str, value: str) -> str:
     return "".join(c for c in value if c.isalnum()).casefold() if kind != "email" else value.casefold()
 
 
+def find_names(text: str) -> tuple[set[str], set[str]]:
+    """Given names and surnames of the persons that a text names in full or by title."""
+    given: set[str] = set()
+    surnames: set[str] = set()
+    for m in WORD.finditer(text):
+        if m[0] not in STARTS:
+            continue
+        names, at = {m[0]} & GIVEN, m.end()
+        while True:
+            while between := BETWEEN.match(text, at):
+                at = between.end()
+            follower = NEXT.match(text, at)
+            if not follower or not follower[2][0].isupper() or follower[2].casefold() in NO_SURNAMES:
+                break
+            if follower[1][0] == "." and text[m.start() : at] not in TITLES and text[at - 2 : at - 1].isalpha():
+                break  # a full stop, not that of a title or an initial
+            first = WORD.match(follower[2])[0]
+            if first in GIVEN:
+                names.add(first)
+                at = follower.start(2) + len(first)
+                continue
+            given |= names
+            surnames.add(follower[2])
+            break
+        if len(names) > 1 or m[0] in TITLES:
+            given |= names
+    forms = lambda names: {x for n in names for x in (n, n.upper(), n.title() if n.isupper() else n)}
+    return forms(given), forms(surnames)
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
-    """Start, stop and kind of each entity. A surname is one wherever the document has it,
-    once it has stood behind a given name."""
+    """Start, stop and kind of each entity. Given name and surname of a person are entities
+    wherever the document has them, once they have stood together."""
     found: list[tuple[int, int, str]] = []
     if HINT.search(text):
         for m in ENTITY.finditer(text):
             kind = "phone" if m.lastgroup == "number" and m[0].startswith("+") else m.lastgroup
             found.append((*m.span(m.lastgroup), kind))
-    if not GROUP.keys().isdisjoint(WORD.findall(text)):
-        surnames = set()
-        for m in PERSON.finditer(text):
-            if m[2][0].isupper():
-                found.append((*m.span(1), "given"))
-                surnames |= {m[2], m[2].upper()}
-        if surnames:
-            found += [(*m.span(), "surname") for m in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, surnames))})(?!\w)", text)]
+    if not STARTS.isdisjoint(WORD.findall(text)):
+        given, surnames = find_names(text)
+        if names := sorted(given | surnames, key=len, reverse=True):
+            parts = re.finditer(rf"(?<![^\W_])(?:{'|'.join(map(re.escape, names))})(?![^\W_])", text)
+            found += [(*m.span(), "given" if m[0] in given else "surname") for m in parts]
     kept, end = [], 0
     for span in sorted(found):
         if span[0] >= end:
@@ -140,11 +204,13 @@ def dress(original: str, surrogate: str, kind: str) -> str:
     return "".join((n.upper() if c.isupper() else n) if c.isalnum() and (n := next(drawn, c)) else c for c in original)
 
 
+@lru_cache(maxsize=10_000)
 def given_name(name: str, key: bytes) -> str:
     """Another name of the same script and gender; different names stay different."""
-    names = GIVEN_NAMES[GROUP[name]].split()
-    order = sorted(names, key=lambda n: blake2b(n.encode(), key=key).digest())
-    return order[(order.index(name) + 1) % len(order)]
+    known = name if name in GROUP else next(n for n in GROUP if n.upper() == name.upper())
+    order = sorted((n for n in GROUP if GROUP[n] == GROUP[known]), key=lambda n: blake2b(n.encode(), key=key).digest())
+    new = order[(order.index(known) + 1) % len(order)]
+    return new.upper() if name.isupper() else new
 
 
 def rewrite(text: str, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str, int]:
@@ -188,7 +254,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", repla
     """``docs`` with surrogates in ``text`` and their number in ``replaced``.
 
     Finds e-mail and IP addresses, account, card and telephone numbers, secrets, and
-    persons named by given name and surname. Null texts stay null; empty texts, texts
+    persons named by given name and surname or by title. Null texts stay null; empty texts, texts
     without entities and all other columns stay as they are, but a column named like
     ``replaced`` is replaced. Repeated rows are rewritten alike."""
 

@@ -149,6 +149,15 @@ def test_entities_are_found_without_other_hints_in_the_text(text):  # made up
     assert SU.rewrite(text, b"key", {})[1] == 1 + ("Anna" in text)
 
 
+@pytest.mark.parametrize(("text", "names", "count"), [
+    ("Mary Jones", "Mary Jones", 2), ("Daniel Weber", "Daniel Weber", 2), ("John F. Kennedy", "John Kennedy", 2), ("ANNA SCHMIDT", "ANNA SCHMIDT", 2),
+    ("Anna Schmidt came. Later Anna left.", "Anna Schmidt", 3), ("Dr. Weber and Mrs Jones", "Weber Jones", 2), ("Dr. Martin", "Martin", 1), ("Anna Maria von Schmidt", "Anna Maria Schmidt", 3),
+    ("I saw Anna. The door shut.", "", 0), ("Mary Is Here", "", 0)])
+def test_persons_are_found_in_every_spelling(text, names, count):  # made up
+    new, n = SU.rewrite(text, b"key", {})
+    assert n == count and not any(name in new for name in names.split())
+
+
 def test_taken_surrogates_are_drawn_again(spark):
     entities = spark.createDataFrame([("ip", v) for v in "abc"], "kind string, value string")
     again = SU.redraws(entities, b"key", drawn=lambda kind, value, key, attempt: "same" if not attempt else f"{value}{attempt}")
