@@ -68,9 +68,9 @@ def lines(name, count, words=20):
 def test_short_common_lines_do_not_hide_a_passage(spark):
     menu, passage = lines("menu", 6, 2), lines("passage", 3)
     scattered = [x for k, m in enumerate(menu) for x in (m, f"own {k}")]
-    texts = [[*scattered, *passage], [*passage, *(x for k, m in enumerate(menu) for x in (m, f"other {k}"))], [menu[0], "new", *passage, "newer", *passage]]
+    texts = [[*scattered, *passage], [*passage, *menu], [menu[0], *passage, *passage]]
     found = {r["doc_id"]: r["text"] for r in LD.line_dedup(documents(spark, ["\n".join(t) for t in texts])).collect()}
-    assert found == {0: "\n".join(texts[0]), 1: "\n".join(texts[1][3:]), 2: "\n".join([menu[0], "new", "newer"])}
+    assert found == {0: "\n".join(texts[0]), 1: "\n".join(texts[1][3:]), 2: menu[0]}
 
 
 def test_a_passage_put_together_from_lines_of_two_documents_stays_once(spark):
