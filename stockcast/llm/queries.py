@@ -9,6 +9,7 @@ import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
@@ -22,6 +23,7 @@ from .surrogates import replace_personal_data
 from .url_filter import Rule, url_filter
 from .vector_search import nearest_vectors
 from .warc import archived_pages
+from .whitening import whiten
 
 KEY_CONF = "spark.stockcast.surrogateKey"
 
@@ -100,3 +102,10 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where each document's tokens lie in the training sequences."""
     return piece_digests(_table(spark, data_dir, "documents"), tokenizer_file(BYTE_RANKS, tokenizers), END_ID)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every vector. ``deviation`` is null where it
+    does not fit a long."""
+    whitened = whiten(_table(spark, data_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
