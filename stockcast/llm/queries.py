@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
+from .collocations import collocations
+from .jaccard_join import jaccard_groups
 from .line_dedup import line_dedup
 from .packing import piece_digests
 from .piece_bpe import round_trip_digests
@@ -109,3 +111,13 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     does not fit a long."""
     whitened = whiten(_table(spark, data_dir, "embeddings"))
     return whitened.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts with nearly the same three-word runs."""
+    return jaccard_groups(_table(spark, data_dir, "documents"))
+
+
+def best_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best collocations of each language."""
+    return collocations(_table(spark, data_dir, "documents"))
