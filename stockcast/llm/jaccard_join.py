@@ -10,7 +10,7 @@ intersection of the sorted sets.
 A bucket that very many sets share never gives all its pairs. Each member is compared with
 one leader of the bucket first. Most groups of near copies are one component after that, and
 only buckets that still hold several components are cut into tiles and compared in full.
-Within a tile, pairs that are joined already are passed over.
+Within a tile, only bitmaps are carried, and pairs that are joined already are passed over.
 """
 
 from __future__ import annotations
@@ -89,51 +89,74 @@ def bucket_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def bitmap(elements: np.ndarray, bits: int) -> np.ndarray:
-    flags = np.zeros(bits, bool)
-    flags[(elements & np.uint64(bits - 1)).astype(np.int64)] = True
-    return np.packbits(flags).view(np.uint64)
-
-
-def tile_links(sets: list[np.ndarray], roots: list[int], percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of similar sets that join what all similar pairs join. Sets of one root are joined
-    already. A set has a bit for each hashed element; a bit that only one of two sets has
-    stands for at least one element that the other lacks."""
-    sizes = np.array([len(s) for s in sets])
-    bits = 1 << max(8, int(2 * sizes.max(initial=1)).bit_length())
-    maps = np.stack([bitmap(s, min(bits, 1 << 16)) for s in sets])
-    group = np.unique(np.array(roots), return_inverse=True)[1]
-    for k in range(len(sets)):
-        others = k + 1 + np.flatnonzero(group[k + 1 :] != group[k])
-        low, high = np.minimum(sizes[others], sizes[k]), np.maximum(sizes[others], sizes[k])
-        others = others[100 * low >= percent * high]
+def bitmap(elements: np.ndarray) -> np.ndarray:
+    """Bits that the set's elements are hashed to, two or more for each element."""
+    flags = np.zeros(1 << max(7, (2 * len(elements)).bit_length()), bool)
+    flags[(elements & np.uint64(len(flags) - 1)).astype(np.int64)] = True
+    return np.packbits(flags, bitorder="little").view(np.uint64)
+
+
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same elements have in fewer words."""
+    return np.bitwise_or.reduce(bits.reshape(-1, words))
+
+
+def close_pairs(sizes: np.ndarray, maps: list[np.ndarray], roots: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """The pairs of sets with different roots that may be similar by their bitmaps. A bit that
+    only one of two sets has stands for at least one element that the other lacks."""
+    words = min(map(len, maps))
+    maps = np.stack([folded(m, words) for m in maps])
+    for k in range(len(sizes)):
+        others = k + 1 + np.flatnonzero(roots[k + 1 :] != roots[k])
         lost = np.bitwise_count(maps[k] & ~maps[others]).sum(axis=1, dtype=np.int64)
         extra = np.bitwise_count(maps[others] & ~maps[k]).sum(axis=1, dtype=np.int64)
         most = np.minimum(sizes[k] - lost, sizes[others] - extra)
-        for m in others[100 * most >= percent * (sizes[k] + sizes[others] - most)].tolist():
-            if group[m] == group[k]:
-                continue
-            small, large = sorted((sets[k], sets[m]), key=len)
-            places = np.minimum(np.searchsorted(large, small), len(large) - 1)
-            common = int((large[places] == small).sum())
-            if 100 * common >= percent * (len(small) + len(large) - common):
-                group[group == group[m]] = group[k]
-                yield k, m
+        near = 100 * most >= percent * (sizes[k] + sizes[others] - most)
+        yield from ((k, m) for m in others[near].tolist())
+
+
+def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether the intersection of two sorted sets is ``percent`` of 100 of their union or more."""
+    small, large = sorted((left, right), key=len)
+    places = np.minimum(np.searchsorted(large, small), len(large) - 1)
+    common = int((large[places] == small).sum())
+    return 100 * common >= percent * (len(small) + len(large) - common)
 
 
-def _compared(tiles: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) within tiles. ``tiles``: ``tile``, ``set`` and ``root``."""
+def _candidates(tiles: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``leader``, ``set``) within tiles (``tile``, ``set``, ``root``) that may be similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in batch.column(0):
-                ids, roots, raw = (tile.values.field(k) for k in range(3))
-                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in raw]
-                found = np.array(list(tile_links(sets, roots.to_pylist(), percent)), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(found[:, k])) for k in range(2)], names=["a", "b"])
+                ids, roots, sizes, raw = (tile.values.field(k) for k in range(4))
+                bits = [np.frombuffer(x.as_buffer(), np.uint64) for x in raw]
+                found = np.array(list(close_pairs(sizes.to_numpy(), bits, roots.to_numpy(), percent)), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(found[:, k])) for k in range(2)], names=["leader", "set"])
+
+    full = tiles.join(maps, "set").groupBy("tile").agg(F.collect_list(F.struct("set", "root", "n", "bits")).alias("sets"))
+    return full.select("sets").mapInArrow(run, "leader long, set long").distinct()
+
+
+def _links(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` (``leader``, ``set``) that are similar, as ``a`` and ``b``. A leader meets its
+    partners in parts of bounded size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, leader, sets in zip(*batch.columns, strict=True):
+                first = np.frombuffer(own.as_buffer(), np.uint64)
+                ids, raw = (sets.values.field(k) for k in range(2))
+                found = [similar(first, np.frombuffer(x.as_buffer(), np.uint64), percent) for x in raw]
+                linked = ids.filter(pa.array(found, pa.bool_()))
+                yield pa.RecordBatch.from_arrays([pa.array([leader.as_py()] * len(linked), pa.int64()), linked], names=["a", "b"])
 
-    full = tiles.join(elements, "set").groupBy("tile").agg(F.collect_list(F.struct("set", "root", "elements")).alias("sets"))
-    return stage(full.select("sets").mapInArrow(run, "a long, b long"), "jaccard-links")
+    full = pairs.join(elements, "set")
+    parts = full.groupBy("leader").agg(F.count("*").alias("size"), F.max("n").alias("largest")).select("leader", _halves("size", "largest").alias("parts"))
+    part = F.pmod(F.xxhash64("set"), "parts").alias("part")
+    dealt = full.join(parts, "leader").groupBy("leader", part).agg(F.collect_list(F.struct("set", "elements")).alias("sets"))
+    own = elements.select(F.col("set").alias("leader"), F.col("elements").alias("own"))
+    return stage(dealt.join(own, "leader").select("own", "leader", "sets").mapInArrow(run, "a long, b long"), "jaccard-links")
 
 
 def _halves(sized: str, largest: str) -> F.Column:
@@ -184,18 +207,17 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, doc_id: s
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = word_codes()
         for batch in batches:
-            raw = [shingles(value.as_py() or "", words, codes).tobytes() for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(raw, pa.binary())], names=["set", "elements"])
+            own = [shingles(value.as_py() or "", words, codes) for value in batch.column(1)]
+            columns = [pa.array([len(x) for x in own], pa.int64()), *(pa.array([f(x).tobytes() for x in own], pa.binary()) for f in (np.asarray, bitmap))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["set", "n", "elements", "bits"])
 
     wanted = stage(sets.join(met.select("set").distinct(), "set").select("set", "row"), "compared-sets")
     texts = source.join(wanted, "row").select("set", "text")
-    elements = stage(texts.mapInArrow(listed, "set long, elements binary").dropDuplicates(["set"]), "set-elements")
+    elements = stage(texts.mapInArrow(listed, "set long, n long, elements binary, bits binary").dropDuplicates(["set"]), "set-elements")
 
-    stars = stage(met.where("set <> leader").groupBy("leader", "set").agg(F.max("n").alias("n")), "leaders")
-    parts = stars.groupBy("leader").agg(F.count("*").alias("size"), F.max("n").alias("largest")).select("leader", _halves("size", "largest").alias("parts"))
-    dealt = stars.join(parts, "leader").select("leader", "set", F.xxhash64("leader", F.pmod(F.xxhash64("set"), "parts")).alias("tile"))
-    tiles = dealt.select("tile", "set").union(dealt.select("tile", "leader").distinct())
-    links = _compared(tiles.withColumn("root", F.col("set")), elements, percent)
+    lists = elements.select("set", "n", "elements")
+    stars = stage(met.where("set <> leader").select("leader", "set").distinct(), "leaders")
+    links = _links(stars, lists, percent)
 
     third = ~F.col("set").isin(F.col("leader"), F.col("last"))
     rooted = met.join(components(links), met["set"] == F.col("node"), "left").select("key", "set", "n", F.coalesce("root", "set").alias("root"), third.alias("third"))
@@ -208,7 +230,8 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, doc_id: s
         own = members.join(mixed, "key").withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
         paired = own.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
         tile = F.xxhash64("key", F.least("part", "with"), F.greatest("part", "with"))
-        links = links.union(_compared(paired.select(tile.alias("tile"), "set", "root"), elements, percent))
+        near = _candidates(paired.select(tile.alias("tile"), "set", "root"), elements.select("set", "n", "bits"), percent)
+        links = links.union(_links(stage(near.join(stars, ["leader", "set"], "left_anti"), "near-sets"), lists, percent))
 
     linked = stage(components(links), "jaccard-roots")
     named = sets.join(linked, sets["set"] == linked["node"], "left").select("set", "first", F.coalesce("root", "set").alias("root"))
