@@ -64,23 +64,25 @@ def word_codes() -> Memory:
 @lru_cache(maxsize=8)
 def band_edges(percent: int) -> list[int]:
     """The smallest size in each band. Sets that are similar by ``percent`` of 100 lie in one
-    band or in two that follow each other."""
+    band or in two that follow each other. Bands are wider than that takes, as sets at the
+    lower edge of one count in two."""
     edges = [1]
     while edges[-1] < 1 << 40:
-        edges.append(100 * edges[-1] // percent + 1)
+        edges.append(max(100 * edges[-1] // percent + 1, 7 * edges[-1] // 5))
     return edges
 
 
 def bucket_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     """What a sorted set shares at least one of with each set that is similar to it.
 
-    It is dealt into the buckets of its own band and of the band below, where the smaller
-    partner may lie. Elements of one bucket are neighbours, as buckets are ranges of hashes."""
+    It is dealt into the buckets of its own band, and of the band below if a smaller partner
+    may lie there. Elements of one bucket are neighbours, as buckets are ranges of hashes."""
     edges = band_edges(percent)
     band = bisect_right(edges, len(elements)) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(elements), dtype=np.uint64)])
     keys = []
-    for b in {band, max(band - 1, 0)}:
+    below = 100 * (edges[band] - 1) >= percent * len(elements)
+    for b in range(band - below, band + 1):
         buckets = (edges[b + 1] - 1) * (100 - percent) // percent + 1
         numbers = np.arange(buckets, dtype=np.uint64)
         ends = np.searchsorted(elements, numbers[1:] * np.uint64(((1 << 64) - 1) // buckets))
@@ -101,18 +103,21 @@ def folded(bits: np.ndarray, words: int) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(-1, words))
 
 
-def close_pairs(sizes: np.ndarray, maps: list[np.ndarray], roots: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """The pairs of sets with different roots that may be similar by their bitmaps. A bit that
-    only one of two sets has stands for at least one element that the other lacks."""
+def close_groups(sizes: np.ndarray, maps: list[np.ndarray], roots: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Groups of sets that may hold similar ones with different roots, judged by their bitmaps.
+    A bit that only one of two sets has stands for at least one element that the other lacks."""
     words = min(map(len, maps))
     maps = np.stack([folded(m, words) for m in maps])
+    group = np.arange(len(sizes))
     for k in range(len(sizes)):
         others = k + 1 + np.flatnonzero(roots[k + 1 :] != roots[k])
         lost = np.bitwise_count(maps[k] & ~maps[others]).sum(axis=1, dtype=np.int64)
         extra = np.bitwise_count(maps[others] & ~maps[k]).sum(axis=1, dtype=np.int64)
         most = np.minimum(sizes[k] - lost, sizes[others] - extra)
-        near = 100 * most >= percent * (sizes[k] + sizes[others] - most)
-        yield from ((k, m) for m in others[near].tolist())
+        near = others[100 * most >= percent * (sizes[k] + sizes[others] - most)]
+        group[np.isin(group, group[near])] = group[k]
+    names, counts = np.unique(group, return_counts=True)
+    return [np.flatnonzero(group == n) for n in names[counts > 1]]
 
 
 def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
@@ -123,22 +128,45 @@ def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(small) + len(large) - common)
 
 
-def _candidates(tiles: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``leader``, ``set``) within tiles (``tile``, ``set``, ``root``) that may be similar."""
+def spanning(sets: list[np.ndarray], roots: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Similar pairs that join what all similar pairs join. Sets of one root are joined already."""
+    group = roots.copy()
+    for k in range(len(sets)):
+        for m in (k + 1 + np.flatnonzero(group[k + 1 :] != group[k])).tolist():
+            if group[m] != group[k] and similar(sets[k], sets[m], percent):
+                group[group == group[m]] = group[k]
+                yield k, m
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _tile_links(tiles: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join the similar sets of each tile. ``tiles``: ``tile``, ``set`` and
+    ``root``; ``elements``: ``set``, ``n``, ``elements`` and ``bits``."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in batch.column(0):
                 ids, roots, sizes, raw = (tile.values.field(k) for k in range(4))
                 bits = [np.frombuffer(x.as_buffer(), np.uint64) for x in raw]
-                found = np.array(list(close_pairs(sizes.to_numpy(), bits, roots.to_numpy(), percent)), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(found[:, k])) for k in range(2)], names=["leader", "set"])
+                names, roots = ids.to_numpy(), roots.to_numpy()
+                found = [g[np.argsort(names[g])] for g in close_groups(sizes.to_numpy(), bits, roots, percent)]
+                yield pa.RecordBatch.from_pydict({c: pa.array([v[g] for g in found], pa.list_(pa.int64())) for c, v in (("sets", names), ("roots", roots))})
+
+    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in batch.column(0):
+                ids, roots, raw = (tile.values.field(k) for k in range(3))
+                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in raw]
+                found = np.array(list(spanning(sets, roots.to_numpy(), percent)), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(found[:, k])) for k in range(2)], names=["a", "b"])
 
-    full = tiles.join(maps, "set").groupBy("tile").agg(F.collect_list(F.struct("set", "root", "n", "bits")).alias("sets"))
-    return full.select("sets").mapInArrow(run, "leader long, set long").distinct()
+    mapped = tiles.join(elements.select("set", "n", "bits"), "set").groupBy("tile").agg(F.collect_list(F.struct("set", "root", "n", "bits")).alias("sets"))
+    groups = stage(mapped.select("sets").mapInArrow(close, "sets array<long>, roots array<long>").distinct(), "close-sets")
+    members = groups.select(F.xxhash64("sets").alias("tile"), F.explode(F.arrays_zip("sets", "roots")).alias("one")).select("tile", "one.*")
+    whole = members.join(elements.select(F.col("set").alias("sets"), "elements"), "sets").groupBy("tile").agg(F.collect_list(F.struct("sets", "roots", "elements")).alias("sets"))
+    return stage(whole.select("sets").mapInArrow(exact, "a long, b long"), "jaccard-links")
 
 
-def _links(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+def _leader_links(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` (``leader``, ``set``) that are similar, as ``a`` and ``b``. A leader meets its
     partners in parts of bounded size."""
 
@@ -165,6 +193,15 @@ def _halves(sized: str, largest: str) -> F.Column:
     return F.least(F.greatest(F.ceil(F.col(sized) / TILE_SETS), by_elements), F.col(sized)).cast("int")
 
 
+def _may_hold(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``row`` is not in ``wanted``, so that few texts are
+    shuffled to find the others. Every wanted row sets one of 2^26 bits, which take 8 MB."""
+    word, bit = F.col("row").bitwiseAND(F.lit((1 << 20) - 1)), F.shiftrightunsigned("row", 58).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    flags = wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("flags"))
+    return rows.join(F.broadcast(flags), word == F.col("word")).where(F.col("flags").bitwiseAND(flag) != 0).select(rows.columns)
+
+
 def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row.
 
@@ -212,12 +249,11 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, doc_id: s
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["set", "n", "elements", "bits"])
 
     wanted = stage(sets.join(met.select("set").distinct(), "set").select("set", "row"), "compared-sets")
-    texts = source.join(wanted, "row").select("set", "text")
+    texts = _may_hold(source, wanted).join(wanted, "row").select("set", "text")
     elements = stage(texts.mapInArrow(listed, "set long, n long, elements binary, bits binary").dropDuplicates(["set"]), "set-elements")
 
-    lists = elements.select("set", "n", "elements")
     stars = stage(met.where("set <> leader").select("leader", "set").distinct(), "leaders")
-    links = _links(stars, lists, percent)
+    links = _leader_links(stars, elements.select("set", "n", "elements"), percent)
 
     third = ~F.col("set").isin(F.col("leader"), F.col("last"))
     rooted = met.join(components(links), met["set"] == F.col("node"), "left").select("key", "set", "n", F.coalesce("root", "set").alias("root"), third.alias("third"))
@@ -230,8 +266,7 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, doc_id: s
         own = members.join(mixed, "key").withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
         paired = own.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
         tile = F.xxhash64("key", F.least("part", "with"), F.greatest("part", "with"))
-        near = _candidates(paired.select(tile.alias("tile"), "set", "root"), elements.select("set", "n", "bits"), percent)
-        links = links.union(_links(stage(near.join(stars, ["leader", "set"], "left_anti"), "near-sets"), lists, percent))
+        links = links.union(_tile_links(paired.select(tile.alias("tile"), "set", "root").distinct(), elements, percent))
 
     linked = stage(components(links), "jaccard-roots")
     named = sets.join(linked, sets["set"] == linked["node"], "left").select("set", "first", F.coalesce("root", "set").alias("root"))
