@@ -8,9 +8,9 @@ bitmaps of hashed elements, whose bit counts bound the overlap from above, then
 intersection of the sorted sets.
 
 A bucket that very many sets share never gives all its pairs. Each member is compared with
-one leader of the bucket first. Most groups of near copies are one component after that, and
-only buckets that still hold several components are cut into tiles and compared in full.
-Within a tile, only bitmaps are carried, and pairs that are joined already are passed over.
+one leader of the bucket first, in tiles of bounded size. Most groups of near copies are one
+component after that, and only buckets that still hold several components are compared in full.
+Tiles carry bitmaps; whole sets follow only for those that these find close.
 """
 
 from __future__ import annotations
@@ -92,8 +92,8 @@ def bucket_keys(elements: np.ndarray, percent: int) -> np.ndarray:
 
 
 def bitmap(elements: np.ndarray) -> np.ndarray:
-    """Bits that the set's elements are hashed to, two or more for each element."""
-    flags = np.zeros(1 << max(7, (2 * len(elements)).bit_length()), bool)
+    """Bits that the set's elements are hashed to, four or more for each element."""
+    flags = np.zeros(1 << max(7, (4 * len(elements)).bit_length()), bool)
     flags[(elements & np.uint64(len(flags) - 1)).astype(np.int64)] = True
     return np.packbits(flags, bitorder="little").view(np.uint64)
 
@@ -166,27 +166,6 @@ def _tile_links(tiles: DataFrame, elements: DataFrame, percent: int) -> DataFram
     return stage(whole.select("sets").mapInArrow(exact, "a long, b long"), "jaccard-links")
 
 
-def _leader_links(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (``leader``, ``set``) that are similar, as ``a`` and ``b``. A leader meets its
-    partners in parts of bounded size."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own, leader, sets in zip(*batch.columns, strict=True):
-                first = np.frombuffer(own.as_buffer(), np.uint64)
-                ids, raw = (sets.values.field(k) for k in range(2))
-                found = [similar(first, np.frombuffer(x.as_buffer(), np.uint64), percent) for x in raw]
-                linked = ids.filter(pa.array(found, pa.bool_()))
-                yield pa.RecordBatch.from_arrays([pa.array([leader.as_py()] * len(linked), pa.int64()), linked], names=["a", "b"])
-
-    full = pairs.join(elements, "set")
-    parts = full.groupBy("leader").agg(F.count("*").alias("size"), F.max("n").alias("largest")).select("leader", _halves("size", "largest").alias("parts"))
-    part = F.pmod(F.xxhash64("set"), "parts").alias("part")
-    dealt = full.join(parts, "leader").groupBy("leader", part).agg(F.collect_list(F.struct("set", "elements")).alias("sets"))
-    own = elements.select(F.col("set").alias("leader"), F.col("elements").alias("own"))
-    return stage(dealt.join(own, "leader").select("own", "leader", "sets").mapInArrow(run, "a long, b long"), "jaccard-links")
-
-
 def _halves(sized: str, largest: str) -> F.Column:
     """How many parts a group needs so that two of them fit a tile."""
     by_elements = F.ceil(F.col(sized) * F.col(largest) / TILE_ELEMENTS)
@@ -249,11 +228,14 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, doc_id: s
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["set", "n", "elements", "bits"])
 
     wanted = stage(sets.join(met.select("set").distinct(), "set").select("set", "row"), "compared-sets")
-    texts = _may_hold(source, wanted).join(wanted, "row").select("set", "text")
-    elements = stage(texts.mapInArrow(listed, "set long, n long, elements binary, bits binary").dropDuplicates(["set"]), "set-elements")
-
-    stars = stage(met.where("set <> leader").select("leader", "set").distinct(), "leaders")
-    links = _leader_links(stars, elements.select("set", "n", "elements"), percent)
+    texts = _may_hold(source, wanted).join(wanted, "row").dropDuplicates(["row"]).select("set", "text")
+    elements = stage(texts.mapInArrow(listed, "set long, n long, elements binary, bits binary"), "set-elements")
+
+    stars = stage(met.where("set <> leader").groupBy("leader", "set").agg(F.max("n").alias("n")), "leaders")
+    parts = stars.groupBy("leader").agg(F.count("*").alias("size"), F.max("n").alias("largest")).select("leader", _halves("size", "largest").alias("parts"))
+    dealt = stars.join(parts, "leader").select("leader", "set", F.xxhash64("leader", F.pmod(F.xxhash64("set"), "parts")).alias("tile"))
+    tiles = dealt.select("tile", "set").union(dealt.select("tile", "leader").distinct())
+    links = _tile_links(tiles.withColumn("root", F.col("set")), elements, percent)
 
     third = ~F.col("set").isin(F.col("leader"), F.col("last"))
     rooted = met.join(components(links), met["set"] == F.col("node"), "left").select("key", "set", "n", F.coalesce("root", "set").alias("root"), third.alias("third"))
