@@ -17,11 +17,13 @@ from ..operators import clean as C
 from ..operators import diagnostics as DG
 from ..operators import features as FE
 from ..operators import folds as FO
+from ..operators import learned as LE
 from ..operators import statistical as ST
 from ..operators import peaks as PK
 from ..operators import pooled as PO
 from ..operators import profile as PR
 from ..operators import ranking as RK
+from ..operators import stack as SA
 from ..operators import stock as SK
 from ..session import output_dir, stage
 from ..sources import sinks
@@ -29,6 +31,7 @@ from ..sources import tables as T
 from ..streaming import lines_stream as LS
 from . import backtest as BT
 from . import inputs as I
+from . import learned as LN
 from . import scenario as SC
 from . import submissions as SU
 
@@ -190,6 +193,33 @@ def forecast_tweedie_regression(spark: SparkSession, data_dir: str) -> DataFrame
     return PO.tweedie_regression(clean, FO.fold_calendar(clean))
 
 
+def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of a random forest over the days of all series, for each history mode."""
+    return LN.forest_tables(spark, data_dir)["predictions"]
+
+
+def select_history_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LN.chosen_forecasts(spark, data_dir)
+
+
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LE.top_features(LN.source_importances(spark, data_dir))
+
+
+def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LE.group_importance(LN.source_importances(spark, data_dir))
+
+
+def stack_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stack of the statistical forecasters and the pooled Tweedie regression, whose
+    forecasts are calibrated first."""
+    clean = stage(I.clean_daily_series(spark, data_dir), "clean-series")
+    folds = stage(FO.fold_calendar(clean), "folds")
+    pooled = LE.select_history_mode(stage(PO.tweedie_regression(clean, folds), "pooled-forecasts"))
+    bases = ST.forecasts(clean, folds)["predictions"].unionByName(pooled.select("series_id", "model", "test_year", "split", "date", "y_true", "y_pred"))
+    return SA.stack_forecast(stage(bases, "base-forecasts"), [*STATISTICAL_MODELS, "TweedieRegression"])
+
+
 def tune_ses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.tune_ses_table(_statistical(spark, data_dir)["tuned"])
 

@@ -168,7 +168,7 @@ _LOCK = threading.Lock()
 def scenario_tables(spark: SparkSession, data_dir: str, scenario: str = "A_total", settings: Settings = DEFAULT) -> dict[str, DataFrame]:
     """Result tables of a scenario over ``data_dir``, run once per session and data
     folder and then served from the written tables. Changed input files give a new run."""
-    state = _input_state(spark, data_dir)
+    state = input_state(spark, data_dir)
     key = (spark.sparkContext.applicationId, state, scenario, settings)
     with _LOCK:
         if key not in _RUNS:
@@ -178,7 +178,7 @@ def scenario_tables(spark: SparkSession, data_dir: str, scenario: str = "A_total
         return _RUNS[key]
 
 
-def _input_state(spark: SparkSession, data_dir: str) -> str:
+def input_state(spark: SparkSession, data_dir: str) -> str:
     """A digest of the names, sizes and times of the daily extract's files."""
     files = T.read_daily_demand(spark, data_dir).select(
         "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
