@@ -9,6 +9,7 @@ documents and a few counters, whatever the size of its partition.
 
 from __future__ import annotations
 
+import re
 from array import array
 from base64 import b64decode
 from collections import defaultdict
@@ -28,11 +29,35 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECES = "piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
+#: Runs of white space too long for a pattern that may go back over them.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+class ByteTokenizer:
+    """A byte-level tokenizer. ``ranks``: the content of its rank file, one base64-coded token and
+    its id a line. ``added``: ids of tokens that are found in a text before anything else."""
+
+    def __init__(self, ranks: bytes, added: dict[str, int]):
+        table = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.coding = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
+        self.added = tuple(added)
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text. A long run of white space is one piece for the merges, but its last
+        character goes with what follows, unless that is an added token."""
+        ids, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            alone = run.end() == len(text) or text.startswith(self.added, run.end())
+            stop = run.end() if alone else run.end() - 1
+            ids += self.coding.encode(text[at : run.start()], allowed_special="all")
+            ids += self.coding._encode_single_piece(text[run.start() : stop])
+            at = stop
+        return ids + self.coding.encode(text[at:], allowed_special="all")
+
+
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> Encoding:
-    """A byte-level tokenizer from its rank file: one base64-coded token and its id a line."""
-    table = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+def _tokenizer(ranks: bytes, added: tuple[tuple[str, int], ...]) -> ByteTokenizer:
+    return ByteTokenizer(ranks, dict(added))
 
 
 class BestFit:
@@ -72,11 +97,12 @@ class BestFit:
 
 
 def pack_documents(
-    docs: DataFrame, ranks: bytes, end_id: int, size: int = 1024, open_sequences: int = 1024, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, ranks: bytes, end_id: int, size: int = 1024, open_sequences: int = 1024, doc_id: str = "doc_id", text: str = "text",
+    added: dict[str, int] | None = None,
 ) -> DataFrame:
     """Pack the tokens of every whole document, each closed by ``end_id``.
 
-    ``ranks`` is the content of a byte-level tokenizer's rank file. Returns a row per
+    ``ranks`` and ``added`` make a :class:`ByteTokenizer`. Returns a row per
     piece: the document's id, ``piece`` (from 0), ``start`` (tokens of the document before
     it), ``length``, ``ids`` (little-endian 32-bit integers), and its place:
     ``sequence_id`` and ``offset``, without gaps from 0. Documents of more than ``size``
@@ -87,7 +113,7 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = BestFit(size, open_sequences, TaskContext.get().partitionId() << 40)
-        encode = _encoding(ranks).encode_ordinary
+        encode = _tokenizer(ranks, tuple((added or {}).items())).encode
         for batch in batches:
             coded = [array("I", [*encode(t.as_py() or ""), end_id]) for t in batch.column(1)]
             lengths = np.array([len(c) for c in coded])
@@ -109,7 +135,7 @@ def pack_documents(
     return source.mapInArrow(run, schema)
 
 
-def piece_digests(docs: DataFrame, ranks: bytes, end_id: int) -> DataFrame:
+def piece_digests(docs: DataFrame, ranks: bytes, end_id: int, added: dict[str, int] | None = None) -> DataFrame:
     """The packed pieces of the documents, with a checksum in place of their ids."""
-    packed = pack_documents(docs, ranks, end_id)
+    packed = pack_documents(docs, ranks, end_id, added=added)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

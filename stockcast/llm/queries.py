@@ -4,6 +4,7 @@ The folder holds ``documents``, ``pages``, ``embeddings`` and ``labels`` as Parq
 
 from __future__ import annotations
 
+import json
 import os
 import secrets
 from pathlib import Path
@@ -38,7 +39,7 @@ URL_RULES = [
     Rule("block", "com/de/"),
 ]
 
-PIECE_MODEL, BYTE_RANKS, END_ID = "piece_bpe_32k.model", "byte_bpe_50k.tiktoken", 2
+PIECE_MODEL, BYTE_RANKS, BYTE_SETTINGS, END_ID = "piece_bpe_32k.model", "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", 2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -46,6 +47,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def added_tokens(folder: str | None = None) -> dict[str, int]:
+    """Tokens that the byte-level tokenizer's settings add to its ranks, with their ids."""
+    return {t["content"]: t["id"] for t in json.loads(tokenizer_file(BYTE_SETTINGS, folder))["added_tokens"]}
+
+
 def surrogate_key(spark: SparkSession) -> bytes:
     """The key set for the session, or one that nobody keeps."""
     return (spark.conf.get(KEY_CONF, None) or secrets.token_hex(32)).encode()[:64]
@@ -103,7 +109,7 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where each document's tokens lie in the training sequences."""
-    return piece_digests(_table(spark, data_dir, "documents"), tokenizer_file(BYTE_RANKS, tokenizers), END_ID)
+    return piece_digests(_table(spark, data_dir, "documents"), tokenizer_file(BYTE_RANKS, tokenizers), END_ID, added_tokens(tokenizers))
 
 
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,32 @@ def test_packed_pieces_hold_every_token_once_without_gaps(spark):
     assert max(ends.values()) <= 64
 
 
+@pytest.mark.skipif(not VOCABULARIES.exists(), reason="needs the vocabulary files")
+@pytest.mark.parametrize("blanks", [" " * 1_000_000, " \n\t\u3000" * 5000, "\n" * 20_000])
+def test_ids_equal_the_library_on_long_blanks_and_added_tokens(blanks):
+    from tokenizers import Tokenizer
+
+    from stockcast.llm.queries import added_tokens
+
+    library = Tokenizer.from_file(str(VOCABULARIES / "byte_bpe_50k.json"))
+    own = PK.ByteTokenizer((VOCABULARIES / "byte_bpe_50k.tiktoken").read_bytes(), added_tokens(str(VOCABULARIES)))
+    for text in (blanks, f"a{blanks}b", f"a{blanks}<|endoftext|> b<|endoftext|>{blanks}.{blanks}", "a <|endoftext|>b <|endoftext|"):
+        assert own.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_placement_equals_a_plain_best_fit():
+    draw, bins, spaces = np.random.default_rng(6), PK.BestFit(64, 5), []
+    for length in draw.integers(1, 65, 3000).tolist():
+        free = min((s for s in spaces if s >= length), default=64)
+        assert bins.place(length)[1] == 64 - free
+        if free in spaces:
+            spaces.remove(free)
+        elif len(spaces) == 5 and length < 64:
+            spaces.remove(min(spaces))  # the fullest closes
+        if free > length:
+            spaces.append(free - length)
+
+
 def test_common_blocks_go_from_the_later_document_only(spark):
     block = "\n".join(f"line {k} of a passage that two texts share" for k in range(8))
     texts = [f"own start\n{block}\nown end", f"another start\n{block}\nanother end", "line 1 of a passage that two texts share", None, ""]
