@@ -12,7 +12,7 @@ from stockcast.llm.line_dedup import line_dedup
 from stockcast.llm.native import unused
 from stockcast.llm.packing import pack_documents
 from stockcast.llm.quality_classifier import fit_classifier, score_texts
-from stockcast.llm.queries import BYTE_RANKS, END_ID, surrogate_key, tokenizer_file
+from stockcast.llm.queries import BYTE_RANKS, END_ID, added_tokens, surrogate_key, tokenizer_file
 from stockcast.llm.simhash import simhash_groups
 from stockcast.llm.surrogates import replace_personal_data
 from stockcast.session import ensure_checkpoint_dir, stage
@@ -56,7 +56,7 @@ def hide_persons(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
-    return pack_documents(docs, tokenizer_file(BYTE_RANKS), END_ID)
+    return pack_documents(docs, tokenizer_file(BYTE_RANKS), END_ID, added=added_tokens())
 
 
 STAGES = [
