@@ -61,7 +61,8 @@ GIVEN = GROUP.keys() | {name.upper() for name in GROUP}
 TITLES = set("Mr Mrs Ms Miss Dr Prof Professor Sir Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Signor Signora господин госпожа Господин Госпожа".split())
 #: Words that follow a name or title in headlines and capitals without being a surname.
 NO_SURNAMES = set("""a an and are as at be but by can did do does for from had has he her his how i if in into is it its my no not of on or our she so than that the their then
-    they this to up us was we were what when where who why will with you your und der die das ist war hat mit et est les y el los и в на не он она был была""".split())
+    they this to up us was we were what when where who why will with you your beach falls city county river island street avenue road university college school
+    hospital airport station bridge square valley state und der die das ist war hat mit et est les y el los и в на не он она был была""".split())
 
 #: What made-up surnames are put together from, by script.
 SYLLABLES = {
@@ -73,6 +74,7 @@ EMAIL = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"
 SECRET = r"(?i:token|password|passwd|secret|api[_-]?key)\s*[=:]\s*[\"']?(?P<secret>[\w/+.-]{8,})"
 KEY = r"(?<![\w/+-])(?:sk-|ghp_|xox[a-z]-|AKIA)[\w-]{12,}|(?<!\w)[0-9a-f]{32,}(?!\w)"
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
+IP6 = r"(?<![\w:.])(?=[0-9a-fA-F:]*\d)(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|(?=[0-9a-fA-F:]*::)(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4})(?![\w:])"
 CARD = r"(?<![\w.])\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?!\w)"
 
 #: Lands by the length of their account numbers.
@@ -83,28 +85,32 @@ IBAN_LANDS = {
     30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
 }
 EXACT_IBAN = "|".join(rf"(?:{lands})\d{{2}}(?: ?[A-Z0-9]){{{size - 4}}}(?!\w)" for size, lands in IBAN_LANDS.items())
+MONTH, DAY, YEAR = r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])", r"(?:1[5-9]|20)\d\d"
+DATE = rf"{YEAR}(?:-{MONTH}-{DAY}|\.{MONTH}\.{DAY})(?![\w@]|[-.]\d)|{DAY}(?:\.{MONTH}\.|-{MONTH}-){YEAR}(?![\w@]|[-.]\d)"
+#: Figures that are nobody's: dates with their time, lists of years, and numbers of books.
+PUBLIC = rf"(?<![\w.+(-])(?:(?:{DATE})(?:[T ]{{1,2}}\d\d?[:.]\d\d(?![\w@]))?|{YEAR}(?:[ –-]{{1,3}}{YEAR}(?!\w))+(?![ -]{{1,2}}\d)|(?i:ISBN|ISSN)(?:-1[03])?:?\s{{0,2}}\d[\dX -]{{7,16}}(?!\w))"
 #: What a number or an account number must not run into.
-NEIGHBOUR = rf"{IP}|(?<= ){CARD}(?![ -]\d{{4}}(?!\d))|{EMAIL}|{KEY}"
+NEIGHBOUR = rf"{DATE}|{IP}|(?<= ){CARD}(?![ -]\d{{4}}(?!\d))|{EMAIL}|{KEY}"
 IBAN = rf"(?<!\w)(?:{EXACT_IBAN}|[A-Z]{{2}}\d{{2}}(?:(?: (?!{NEIGHBOUR}))?[A-Z0-9]{{4}}){{2,7}}(?:(?: (?!{NEIGHBOUR}))?[A-Z0-9]{{1,3}})?(?!\w))"
 DIGIT = rf"(?:[ ().-]{{1,2}}(?!{NEIGHBOUR}))?\d"
 #: After nine digits, a blank before nine more ends the number, and so does a bracket.
 LATER_DIGIT = rf"(?! {{1,2}}\(?\d(?:{DIGIT}){{8}})(?:[ ).-]{{1,2}}(?!{NEIGHBOUR}))?\d"
 NUMBER = rf"{CARD}|(?<![\w.])\+?\(?\d(?:{DIGIT}){{8}}(?:{LATER_DIGIT}){{0,10}}(?!\w)"
-ENTITY = re.compile(f"{SECRET}|(?P<email>{EMAIL})|(?P<key>{KEY})|(?P<iban>{IBAN})|(?P<ip>{IP})|(?P<number>{NUMBER})")
+ENTITY = re.compile(f"(?P<public>{PUBLIC})|{SECRET}|(?P<email>{EMAIL})|(?P<key>{KEY})|(?P<iban>{IBAN})|(?P<ip>{IP}|{IP6})|(?P<number>{NUMBER})")
 #: Every match of ENTITY holds one of these.
 HINT = re.compile(r"[\d@=:]|sk-|ghp_|xox[a-z]-|AKIA|[a-f]{32}")
 WORD = re.compile(r"[^\W\d_]+")
 STARTS = GIVEN | TITLES
 #: What may follow in a name: an initial or a particle, or else a given name or surname.
-BETWEEN = re.compile(r"\.?[ \xa0]{1,2}(?:[^\W\d_]\b|(?:von|van|vom|zu|de|der|den|del|della|di|da|du|dos|la|le|ter|bin|al)(?=[ \xa0]))")
-NEXT = re.compile(r"(\.?[ \xa0]{1,2}|-)([^\W\d_]{2,}(?:['’-][^\W\d_]+)*)")
+BETWEEN = re.compile(r"\.?[ \xa0]{1,2}(?:[^\W\d_]\b(?!['’])|(?:von|van|vom|zu|de|der|den|del|della|di|da|du|dos|la|le|ter|bin|al)(?=[ \xa0]))")
+NEXT = re.compile(r"(\.?[ \xa0]{1,2}|-)((?:[^\W\d_]['’])?[^\W\d_]{2,}(?:['’-][^\W\d_]+)*)")
 
 
 
 def canonical(kind: str, value: str) -> str:
     """What all spellings of one entity have in common."""
     if kind == "ip":
-        return value
+        return value.casefold()
     return "".join(c for c in value if c.isalnum()).casefold() if kind != "email" else value.casefold()
 
 
@@ -145,7 +151,8 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     if HINT.search(text):
         for m in ENTITY.finditer(text):
             kind = "phone" if m.lastgroup == "number" and m[0].startswith("+") else m.lastgroup
-            found.append((*m.span(m.lastgroup), kind))
+            if kind != "public":
+                found.append((*m.span(m.lastgroup), kind))
     if not STARTS.isdisjoint(WORD.findall(text)):
         given, surnames = find_names(text)
         if names := sorted(given | surnames, key=len, reverse=True):
@@ -169,23 +176,27 @@ def _draws(key: bytes, *parts: str) -> Iterator[int]:
 
 
 def draw(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The surrogate of a canonical value, canonical itself."""
+    """The surrogate of a canonical value, canonical itself. Names and mailboxes grow longer with
+    each second attempt, and other kinds after many, so that surrogates never run out."""
     numbers = _draws(key, kind, value, str(attempt))
     pick = lambda choices: choices[next(numbers) % len(choices)]
-    if kind == "ip":
+    longer = attempt // 2
+    if kind == "ip" and ":" not in value:
         return ".".join(str(1 + next(numbers) % 254) for _ in range(4))
     if kind == "surname":
         script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"
-        return "".join(pick(SYLLABLES[script]) for _ in range(4)) + ("а" if script == "cyrillic" and value.endswith("а") else "")
+        return "".join(pick(SYLLABLES[script]) for _ in range(4 + longer)) + ("а" if script == "cyrillic" and value.endswith("а") else "")
     name, at, domain = value.rpartition("@")
-    letters = "abcdef" if kind in ("secret", "key") and re.fullmatch("[0-9a-f]+", value) else "abcdefghijklmnopqrstuvwxyz"
+    letters = "abcdef" if kind in ("secret", "key", "ip") and re.fullmatch("[0-9a-f:]+", value) else "abcdefghijklmnopqrstuvwxyz"
     changed = name if at else value
     drawn = "".join(pick("0123456789") if c.isdigit() else pick(letters) if c.isalpha() else c for c in changed)
     prefix = {"iban": 2, "phone": 1, "key": 4 if value.startswith("akia") else 0}.get(kind, 0)  # land or maker
     drawn = value[:prefix] + drawn[prefix:]
     if kind == "number" and _luhn(value) == 0:
         drawn = next(d for k in range(10) if _luhn(d := drawn[:-1] + str(k)) == 0)
-    return f"{drawn}@{draw('domain', domain, key)[:12]}.example.com" if at else drawn
+    if at:
+        return f"{drawn}{''.join(pick(letters) for _ in range(longer))}@{draw('domain', domain, key)[:12]}.example.com"
+    return drawn + "".join(pick("0123456789") for _ in range(longer - 10))
 
 
 def _luhn(digits: str) -> int:
@@ -201,7 +212,8 @@ def dress(original: str, surrogate: str, kind: str) -> str:
     if kind == "surname":
         return surrogate.upper() if original.isupper() else surrogate.capitalize()
     drawn = iter(surrogate)
-    return "".join((n.upper() if c.isupper() else n) if c.isalnum() and (n := next(drawn, c)) else c for c in original)
+    dressed = "".join((n.upper() if c.isupper() else n) if c.isalnum() and (n := next(drawn, c)) else c for c in original)
+    return dressed + "".join(drawn)
 
 
 @lru_cache(maxsize=10_000)

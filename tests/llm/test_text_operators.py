@@ -184,6 +184,32 @@ def test_persons_are_found_in_every_spelling(text, names, count):  # made up
     assert n == count and not any(name in new for name in names.split())
 
 
+@pytest.mark.parametrize("text", [
+    "Published 2024-01-05 12:30", "on 05.01.2024 at noon", "range 1990 1995 2000", "1990 1995 2000 2005", "1998-2004", "ISBN 978-3-16-148410-0", "from 2024-01-05 to 2024-02-07",
+    "Virginia Beach. The Beach was sunny", "Victoria Falls", "Austin City", "at 12:30:45", "std::vector a::b"])
+def test_what_belongs_to_nobody_stays(text):
+    assert SU.rewrite(text, b"key", {}) == (text, 0)
+
+
+@pytest.mark.parametrize(("text", "hidden"), [
+    ("Sean O'Brien", "O'Brien"), ("John O'Neil and Mr O’Hara", "O'Neil"), ("host 2001:db8::ff00:42:8329 up", "2001:db8::ff00:42:8329"),
+    ("+1 (826) 555-4081 2024-01-05", "555-4081"), ("10.12.20.31", "10.12.20"), ("2024-01-05 +1 212 555 0100", "555 0100")])
+def test_entities_beside_dates_and_marks_are_found(text, hidden):  # made up
+    new, count = SU.rewrite(text, b"key", {})
+    assert count and hidden not in new and ("2024-01-05" in new) == ("2024-01-05" in text)
+
+
+def test_surrogates_never_run_out(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mailboxes = [("email", f"{a}{b}@mail.example.com") for a in letters for b in letters]
+    entities = spark.createDataFrame(mailboxes, "kind string, value string").union(spark.range(2_000_000).selectExpr("'surname'", "concat('name', id)")).repartition(8)
+    attempts = {(r["kind"], r["value"]): r["attempt"] for r in SU.redraws(entities, b"key").collect()}
+    drawn = {SU.draw(k, v, b"key", attempts.get((k, v), 0)) for k, v in mailboxes}
+    assert len(drawn) == len(mailboxes) and drawn.isdisjoint(v for _, v in mailboxes)
+    names = [f"name{k}" for k in range(0, 2_000_000, 10)]
+    assert len({SU.draw("surname", n, b"key", attempts.get(("surname", n), 0)) for n in names}) == len(names)
+
+
 def test_taken_surrogates_are_drawn_again(spark):
     entities = spark.createDataFrame([("ip", v) for v in "abc"], "kind string, value string")
     again = SU.redraws(entities, b"key", drawn=lambda kind, value, key, attempt: "same" if not attempt else f"{value}{attempt}")
