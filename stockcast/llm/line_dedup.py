@@ -1,18 +1,22 @@
 """Line deduplication: passages that an earlier document has too are deleted.
 
-The result is that of aligning every document with every earlier one and deleting each
-common block of enough words, in whatever order the blocks stand. No pair needs to be
-aligned for it. A window is a shortest run of lines with enough words, counted forwards or
-backwards from a line. Each line of a common block lies in a window inside that block, so
-a line is deleted exactly if an earlier document holds one of its windows. Windows are
-compared by hash, and the first document that holds one keeps it.
-
-Only hashes and positions of windows are shuffled; texts move once, to be cut.
+Documents are aligned in pairs. A single line says little about where a text comes from, as
+menus and greetings show, so lines are hashed together with those after or before them until
+there are enough words: such hashes are rare, and two documents that share one overlap. For
+each shared hash, a document is paired with the first one that holds it. Each pair is aligned by
+patience diff with the shared runs as anchors, and the common blocks are deleted from the later
+document. Runs that do not fit the alignment, as passages stand in another order or repeat, are
+aligned again by themselves until none is left.
+
+Only hashes of lines and runs are shuffled; texts move once, to be cut.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -25,6 +29,14 @@ from .native import unused
 BLANKS = b" \t\n\x0b\x0c\r"
 
 Span = tuple[int, int]
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+
+
+class Lines(NamedTuple):
+    """A text's lines by digest, and the number of words in each."""
+
+    digests: list[bytes]
+    words: list[int]
 
 
 def content_lines(text: str) -> list[bytes]:
@@ -70,6 +82,51 @@ def merged(spans: Iterable[Span]) -> list[Span]:
     return out
 
 
+def longest_chain(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The most anchors whose places rise in both texts. ``anchors`` are sorted by the first."""
+    ends: list[int] = []  # least second place that ends a chain of each length
+    last: list[int] = []
+    before: list[int | None] = []
+    for k, (_, place) in enumerate(anchors):
+        length = bisect_left(ends, place)
+        before.append(last[length - 1] if length else None)
+        if length == len(ends) or place < ends[length]:
+            ends[length : length + 1], last[length : length + 1] = [place], [k]
+    chain, k = [], last[-1] if last else None
+    while k is not None:
+        chain.append(anchors[k])
+        k = before[k]
+    return chain[::-1]
+
+
+def common_blocks(later: Lines, earlier: Lines, min_words: int) -> list[Span]:
+    """The blocks of lines in ``later`` that patience diff finds in ``earlier`` too, each with at
+    least ``min_words`` words. Runs that occur once in both texts are anchors before others."""
+    places: dict[bytes, list[int]] = {}
+    for a, b in sorted(windows(earlier.words, min_words)):
+        places.setdefault(b"".join(earlier.digests[a:b]), []).append(a)
+    runs = {(a, b): b"".join(later.digests[a:b]) for a, b in windows(later.words, min_words)}
+    left = {span: run for span, run in sorted(runs.items()) if run in places}
+    blocks: list[Span] = []
+    while left:
+        times = Counter(left.values())
+        unique = [(a, places[run][0]) for (a, _), run in left.items() if times[run] == len(places[run]) == 1]
+        size = len(blocks)
+        for a, place in longest_chain(unique or [(a, places[run][0]) for (a, _), run in left.items()]):
+            if len(blocks) > size and a < blocks[-1][1]:
+                continue  # inside the block before
+            start, stop, shift = a, a, place - a
+            while start and start + shift and later.digests[start - 1] == earlier.digests[start - 1 + shift]:
+                start -= 1
+            while stop < len(later.digests) and stop + shift < len(earlier.digests) and later.digests[stop] == earlier.digests[stop + shift]:
+                stop += 1
+            blocks.append((start, stop))
+        new = merged(blocks[size:])
+        covered = lambda a, b: (k := bisect_right(new, (a, len(later.digests)))) and new[k - 1][1] >= b
+        left = {span: run for span, run in left.items() if not covered(*span)}
+    return merged(blocks)
+
+
 def line_dedup(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", text: str = "text", removed: str = "removed") -> DataFrame:
     """``docs`` with blocks of at least ``min_words`` words that an earlier document has too
     deleted from ``text``, and ``removed``, their spans (``start``, ``stop``) as numbers of
@@ -86,30 +143,38 @@ def line_dedup(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", tex
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of, hashes, spans = [], [], []
-            for row, value in enumerate(batch.column(1)):
+            digests, counts, runs = [], [], []
+            for value in batch.column(1):
                 lines = content_lines(value.as_py())
-                digests = [xxhash.xxh3_128_digest(line) for line in lines]
-                found = sorted(windows([len(line.split()) for line in lines], min_words))
-                of += [row] * len(found)
-                hashes += [xxhash.xxh3_128_digest(b"".join(digests[a:b])) for a, b in found]
-                spans += found
-            places = [pa.array([s[k] for s in spans], pa.int32()) for k in range(2)]
-            columns = [batch.column(0).take(pa.array(of, pa.int64())), pa.array(hashes, pa.binary()), *places]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "window", "start", "stop"])
+                digests.append([xxhash.xxh3_128_digest(line) for line in lines])
+                counts.append([len(line.split()) for line in lines])
+                runs.append([xxhash.xxh3_128_digest(b"".join(digests[-1][a:b])) for a, b in windows(counts[-1], min_words)])
+            columns = [pa.array([b"".join(d) for d in digests], pa.binary()), pa.array(counts, pa.list_(pa.int32())), pa.array(runs, pa.list_(pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc", "digests", "words", "runs"])
 
     texts = docs.where(F.col(text) != "").select(key.alias("doc"), F.col(text).alias("text"))
-    held = stage(texts.mapInArrow(hashed, f"doc {document}, window binary, start int, stop int"), "windows")
-    holders = held.groupBy("window").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = held.join(stage(holders, "window-holders"), "window").where(~F.col("doc").eqNullSafe(F.col("first")))
+    held = stage(texts.mapInArrow(hashed, f"doc {document}, digests binary, words array<int>, runs array<binary>").where(F.size("runs") > 0), "lines")
+    runs = held.select("doc", F.explode("runs").alias("run"))
+    holders = stage(runs.groupBy("run").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "run-holders")
+    pairs = stage(runs.join(holders, "run").where(~F.col("doc").eqNullSafe(F.col("first"))).select("doc", "first").distinct(), "overlapping")
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = lambda raw, words: Lines([raw[k : k + 16] for k in range(0, len(raw), 16)], words)
+        for batch in batches:
+            both = zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)
+            found = [[{"start": a, "stop": b} for a, b in common_blocks(split(*x[:2]), split(*x[2:]), min_words)] for x in both]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, SPANS)], names=["doc", "spans"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = [[{"start": a, "stop": b} for a, b in merged((s["start"], s["stop"]) for s in x)] for x in batch.column(1).to_pylist()]
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], names=["doc", "removed"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, SPANS)], names=["doc", "removed"])
 
-    repeated = again.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))  # repeated rows give one set
+    lines = held.dropDuplicates(["doc"]).select("doc", "digests", "words")  # repeated rows are one document
+    earlier = lines.select(F.col("doc").alias("first"), F.col("digests").alias("first_digests"), F.col("words").alias("first_words"))
+    paired = pairs.join(earlier, "first").join(lines, "doc").select("doc", "digests", "words", "first_digests", "first_words")
+    aligned = paired.mapInArrow(align, f"doc {document}, spans array<struct<start: int, stop: int>>")
+    repeated = aligned.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     spans = stage(repeated.mapInArrow(merge, f"doc {document}, removed array<struct<start: int, stop: int>>"), "line-spans")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -118,6 +118,11 @@ def test_deleted_lines_are_those_in_blocks_common_with_an_earlier_document(spark
         assert {k for s in r["removed"] or () for k in range(s["start"], s["stop"])} == deleted
 
 
+def test_one_line_repeated_very_often_is_aligned_at_once():
+    many, few = (LD.Lines([b"x"] * n, [2] * n) for n in (30_000, 20_000))
+    assert LD.common_blocks(many, few, 50) == [(0, 30_000)]
+
+
 def test_simhash_groups_equal_brute_force(spark):
     base = " ".join(f"w{k}" for k in range(300))
     texts = [base, base.replace("w150", "other"), base.upper(), "quite different", None, "", "quite different"]
