@@ -19,12 +19,14 @@ from ..operators import features as FE
 from ..operators import folds as FO
 from ..operators import learned as LE
 from ..operators import statistical as ST
+from ..operators import peak_rules as PL
 from ..operators import peaks as PK
 from ..operators import pooled as PO
 from ..operators import profile as PR
 from ..operators import ranking as RK
 from ..operators import stack as SA
 from ..operators import stock as SK
+from ..operators import value_added as VA
 from ..session import output_dir, stage
 from ..sources import sinks
 from ..sources import tables as T
@@ -107,6 +109,18 @@ def approx_peak_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return PK.approx_peak_threshold(I.clean_all_series(spark, data_dir), DEFAULT)
 
 
+def peak_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the automatic peak rule and two fixed project sizes would take from each series."""
+    return PL.compare_peak_rules(stage(I.clean_all_series(spark, data_dir), "clean-series"))
+
+
+def approx_peak_threshold_exact_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sketched peak thresholds of both feeds against the exact ones."""
+    feeds = {"daily": I.clean_daily_series(spark, data_dir), "lines": I.clean_line_series(spark, data_dir)}
+    both = [clean.withColumn("feed", F.lit(feed)) for feed, clean in feeds.items()]
+    return PL.check_approx_thresholds(stage(both[0].unionByName(both[1]), "clean-series"))
+
+
 # --- features ---------------------------------------------------------------------------------
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.calendar_features(I.clean_daily_series(spark, data_dir))
@@ -365,6 +379,11 @@ def submission_policy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return SU.submission_policy_kpis(stage(SU.calibrate_submissions(_scored(spark, data_dir)), "calibrated-submissions"))
 
 
+def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether outside forecasts beat simple ones that knew no more when they were issued."""
+    return VA.value_added(I.latest_submissions(spark, data_dir), stage(I.clean_all_series(spark, data_dir), "clean-series"))
+
+
 # --- streaming --------------------------------------------------------------------------------------
 def lines_daily_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running net quantity per series and sales day, maintained by a stream over

@@ -9,9 +9,9 @@ the written files) and lets every later table reuse them without recomputation.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,24 +166,26 @@ _LOCK = threading.Lock()
 
 
 def scenario_tables(spark: SparkSession, data_dir: str, scenario: str = "A_total", settings: Settings = DEFAULT) -> dict[str, DataFrame]:
-    """Result tables of a scenario over ``data_dir``, run once per session and data
-    folder and then served from the written tables. Changed input files give a new run."""
+    """Result tables of a scenario over ``data_dir``, run once per session, data folder and
+    settings and then served from the written tables. Changed input files give a new run.
+    Each run writes to a folder of its own, so none takes away what another still reads."""
     state = input_state(spark, data_dir)
     key = (spark.sparkContext.applicationId, state, scenario, settings)
     with _LOCK:
         if key not in _RUNS:
-            out = os.path.join(output_dir(spark), "scenarios", _slug(data_dir), state)
+            out = os.path.join(output_dir(spark), "scenarios", _slug(data_dir), f"{state}-{uuid.uuid4().hex}")
             raw = T.read_daily_demand(spark, data_dir)
             _RUNS[key] = run_scenario(raw, scenario, out, SCENARIOS[scenario], settings)
         return _RUNS[key]
 
 
 def input_state(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the names, sizes and times of the daily extract's files."""
+    """A digest of the names, sizes and times of the daily extract's files, made by Spark."""
     files = T.read_daily_demand(spark, data_dir).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
     )
-    return hashlib.sha256(repr(sorted(map(tuple, files.distinct().collect()))).encode()).hexdigest()[:16]
+    count, mixed = files.distinct().agg(F.count("*"), F.bit_xor("file")).first()
+    return f"{count}-{(mixed or 0) & (1 << 64) - 1:016x}"
 
 
 def _slug(path: str) -> str:
