@@ -162,6 +162,6 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, best: int =
     covered = longer.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     kept = scored.join(covered, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < share * F.col("a"), F.lit(True)))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best).withColumn("rank", F.col("rank").cast("long"))
     totals = united.groupBy("lang").agg(F.sum("words").alias("n"))
     return ranked.join(F.broadcast(totals.where("n > 0")), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
