@@ -19,10 +19,10 @@ from ..session import stage
 from .phrase_counts import PhraseCounts, prefix_ranges, word_hashes
 
 #: Words counted before a task writes its automata, and states united at once.
-SHARD_WORDS, UNITED = 2_000_000, 4_000_000
+SHARD_WORDS, UNITED = 1_500_000, 2_000_000
 
 #: Bytes of text behind one range, and the most ranges.
-RANGE_BYTES, MOST_RANGES = 24 << 20, 1 << 14
+RANGE_BYTES, MOST_RANGES = 12 << 20, 1 << 14
 
 #: Tasks that look up the parts of one range. A very common word is part of many runs.
 SALTS = 16
