@@ -217,13 +217,32 @@ def tune_intermittent_table(tuned: DataFrame, settings: Settings = DEFAULT) -> D
 TUNED_MODELS = ("SES", "TSB", "Croston_SBA")
 
 
+def model_values(settings: Settings = DEFAULT, models: tuple[str, ...] = STATISTICAL_MODELS) -> Column:
+    """The named models' forecasts for step ``h`` as an array of (model, y_pred), from the columns
+    of :func:`history_state` and :func:`tune`."""
+    season_age = F.lit(settings.season - 1) - F.pmod(F.col("h"), F.lit(settings.season))
+    season_age = F.when(season_age > F.col("n") - 1, F.lit(0)).otherwise(season_age)
+    preds = {
+        "Naive": F.col("last"),
+        "Seasonal_Naive": F.element_at(F.col("season"), season_age + 1),
+        **{f"MA_{w}": F.col(f"ma{w}") for w in settings.ma_windows},
+        "SES": F.element_at(F.col("ses"), F.col("ses_idx") + 1),
+        "TSB": F.element_at(F.col("tsb"), F.col("tsb_idx") + 1),
+        "Croston_SBA": F.element_at(F.col("cro"), F.col("cro_idx") + 1),
+    }
+    return F.array(
+        *[F.struct(F.lit(name).alias("model"), F.coalesce(preds[name], F.lit(0.0)).cast("double").alias("y_pred")) for name in models]
+    )
+
+
 def forecasts(
-    clean: DataFrame, folds: DataFrame, settings: Settings = DEFAULT, models: tuple[str, ...] = STATISTICAL_MODELS
+    clean: DataFrame, folds: DataFrame, settings: Settings = DEFAULT, models: tuple[str, ...] = STATISTICAL_MODELS,
+    cuts: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Validation and test predictions of the named statistical models, plus the
     tuning tables. Returns ``predictions``, ``tuned``, ``settings``. Rates are tuned
-    only if one of the models has some."""
-    cuts = history_cuts(folds)
+    only if one of the models has some. ``cuts`` replaces :func:`history_cuts`."""
+    cuts = history_cuts(folds) if cuts is None else cuts
     state = history_state(clean, cuts, settings)
     horizons = horizon_rows(clean, cuts)
     tuned = tune(state, horizons, settings)
@@ -233,22 +252,8 @@ def forecasts(
         fc = fc.join(tuned, ["series_id", "test_year"])
     hz = horizons.where(F.col("purpose") != "tune")
     rows = hz.join(fc, ["series_id", "test_year", "purpose"], "left")
-    season_age = F.lit(settings.season - 1) - F.pmod(F.col("h"), F.lit(settings.season))
-    season_age = F.when(season_age > F.col("n") - 1, F.lit(0)).otherwise(season_age)
-    zero = F.lit(0.0)
-    preds = {
-        "Naive": F.col("last"),
-        "Seasonal_Naive": F.element_at(F.col("season"), season_age + 1),
-        **{f"MA_{w}": F.col(f"ma{w}") for w in settings.ma_windows},
-        "SES": F.element_at(F.col("ses"), F.col("ses_idx") + 1),
-        "TSB": F.element_at(F.col("tsb"), F.col("tsb_idx") + 1),
-        "Croston_SBA": F.element_at(F.col("cro"), F.col("cro_idx") + 1),
-    }
-    values = F.array(
-        *[F.struct(F.lit(name).alias("model"), F.coalesce(preds[name], zero).cast("double").alias("y_pred")) for name in models]
-    )
     out = rows.select(
-        "series_id", "test_year", F.col("purpose").alias("split"), "date", "y_true", F.explode(values).alias("mp")
+        "series_id", "test_year", F.col("purpose").alias("split"), "date", "y_true", F.explode(model_values(settings, models)).alias("mp")
     )
     predictions = out.select(
         "series_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, STATISTICAL_MODELS
 from ..operators import clean as C
+from ..operators import completeness as CO
 from ..operators import diagnostics as DG
 from ..operators import features as FE
 from ..operators import folds as FO
@@ -32,6 +33,7 @@ from ..sources import sinks
 from ..sources import tables as T
 from ..streaming import lines_stream as LS
 from . import backtest as BT
+from . import decisions as DE
 from . import inputs as I
 from . import learned as LN
 from . import scenario as SC
@@ -64,6 +66,11 @@ def latest_forecast_submissions(spark: SparkSession, data_dir: str) -> DataFrame
     return I.latest_submissions(spark, data_dir)
 
 
+def demand_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete demand is up to 60 days after a sales day, to choose a safe data cutoff."""
+    return CO.demand_completeness(T.read_daily_demand(spark, data_dir), T.read_invoice_lines(spark, data_dir))
+
+
 # --- profiling and peaks ------------------------------------------------------------------------
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.series_profile(I.clean_daily_series(spark, data_dir))
@@ -212,6 +219,16 @@ def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return LN.forest_tables(spark, data_dir)["predictions"]
 
 
+def forecast_hurdle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of daily demand as the chance of a sale times its size, for each history mode."""
+    return LN.hurdle_tables(spark, data_dir)["predictions"]
+
+
+def boost_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many boosting rounds were best on validation days, and how many the refit took."""
+    return LN.hurdle_tables(spark, data_dir)["stopping"]
+
+
 def select_history_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return LN.chosen_forecasts(spark, data_dir)
 
@@ -349,6 +366,16 @@ def policy_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return SK.policy_leaderboards(_scenario(spark, data_dir)["policy_kpis"], ["series_id"])
 
 
+def next_quarter_stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and stock plan of every active series for the 13 weeks after the data cutoff."""
+    return DE.next_quarter_plan(stage(I.clean_all_series(spark, data_dir), "clean-series"), T.read_catalog(spark, data_dir))
+
+
+def decision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each year's choices of threshold, forecaster and policy, made beforehand, were worth."""
+    return DE.decision_backtest(stage(I.clean_all_series(spark, data_dir), "clean-series"))
+
+
 # --- outside forecasts ------------------------------------------------------------------------------
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return SU.forecast_metrics(SU.scored_rows(spark, data_dir))

@@ -3,6 +3,7 @@
 KEYS = {
     "clean_daily_series": ["series_id", "date"],
     "cleaning_audit": ["series_id"],
+    "demand_completeness": ["feed", "age"],
     "lines_daily_demand": ["series_id", "date"],
     "latest_forecast_submissions": ["series_id", "source", "target_date"],
     "series_profile": ["series_id"],
