@@ -76,11 +76,11 @@ def _united(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_pydict({**columns, "automaton": [whole.frequent(least).pack()]})
 
     for batch in batches:
-        for lang, place, automaton in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for lang, place, automaton in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
             if key != (lang, place):
                 yield from done()
                 key, parts = (lang, place), []
-            parts.append(PhraseCounts.unpack(automaton))
+            parts.append(PhraseCounts.unpack(automaton.as_py()))
             if sum(p.size() for p in parts) >= UNITED and len(parts) > 8:
                 parts = [PhraseCounts.union(parts)]
     yield from done()
@@ -92,8 +92,8 @@ ASKED = "lang string, range int, part binary, phrase string, a long, cut int, is
 def _asked(batches: Iterator[pa.RecordBatch], least: int, ranges: int) -> Iterator[pa.RecordBatch]:
     """Both parts of each frequent run for each way to cut it, with the range they lie in."""
     for batch in batches:
-        for lang, automaton in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            rows = [(run[a:b], run, count, cut, a > 0) for run, count in PhraseCounts.unpack(automaton).runs(least)
+        for lang, automaton in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            rows = [(run[a:b], run, count, cut, a > 0) for run, count in PhraseCounts.unpack(automaton.as_py()).runs(least)
                     for cut in range(1, len(run)) for a, b in ((0, cut), (cut, len(run)))]
             if not rows:
                 continue
