@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockcast import session
+from stockcast.operators import clean as C
 from stockcast.operators import folds as FO
 from stockcast.operators import statistical as ST
+from stockcast.plans import backtest as BT
 
 
 @pytest.fixture(scope="module")
@@ -21,8 +23,21 @@ def days(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
+def tasks(rows):
+    return rows.select(F.spark_partition_id().alias("p")).distinct().count()
+
+
 def test_cuts_take_one_pass_over_folds(days):
     folds = session.stage(FO.fold_calendar(days), "folds")
     cuts = ST.history_cuts(folds)
     assert cuts.count() == 3 * folds.count() > 0
     assert cuts.rdd.getNumPartitions() == folds.rdd.getNumPartitions()
+
+
+def test_tasks_grow_with_rows(days, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 500)
+    clean = session.stage(C.clean_daily(days), "clean-series")
+    folds = FO.fold_calendar(clean)
+    assert tasks(C.clean_daily(days)) > 10
+    assert tasks(ST.history_state(clean, ST.history_cuts(folds))) > 10
+    assert tasks(BT.statistical_backtest(clean).metrics) > 10
