@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import task_count
+
 #: Days after a sale that are looked at.
 AGES = 60
 
@@ -25,6 +27,14 @@ def _ages_in_force(versions: DataFrame, version_of: list[str], order: str) -> Da
     return once.select("*", age(F.col("loaded_on")).alias("since"), age(F.min("loaded_on").over(newer)).alias("until"))
 
 
+def _rows_in_force(versions: DataFrame, version_of: list[str], order: str) -> DataFrame:
+    """:func:`_ages_in_force`, lying together by series and day in tasks sized by rows. A day's
+    demand at all ages takes much memory, though it compresses to few bytes."""
+    tasks, day = task_count(versions), ["series_id", "date"]
+    rows = _ages_in_force(versions.repartition(tasks, *version_of), version_of, order)
+    return rows if version_of == day else rows.repartition(tasks, *day)
+
+
 def _completeness(rows: DataFrame, feed: str) -> DataFrame:
     """A row per age, over the days that are old enough at the latest load."""
     last_load = F.lit(rows.agg(F.max("loaded_on")).first()[0]).cast("date")
@@ -51,5 +61,5 @@ def demand_completeness(daily: DataFrame, lines: DataFrame) -> DataFrame:
     of_days = daily.select("series_id", "date", "sales_qty", "seq", loaded)
     of_lines = lines.select("line_id", "series_id", F.to_date("sold_at").alias("date"), "sales_qty", "loaded_at", loaded)
     feeds = {"daily": (of_days, ["series_id", "date"], "seq"), "lines": (of_lines, ["line_id"], "loaded_at")}
-    parts = [_completeness(_ages_in_force(rows, *version), feed) for feed, (rows, *version) in feeds.items()]
+    parts = [_completeness(_rows_in_force(*versions), feed) for feed, versions in feeds.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockcast import session
 from stockcast.operators import clean as C
+from stockcast.operators import completeness as CO
 from stockcast.operators import folds as FO
 from stockcast.operators import statistical as ST
 from stockcast.plans import backtest as BT
@@ -41,3 +42,10 @@ def test_tasks_grow_with_rows(days, monkeypatch):
     assert tasks(C.clean_daily(days)) > 10
     assert tasks(ST.history_state(clean, ST.history_cuts(folds))) > 10
     assert tasks(BT.statistical_backtest(clean).metrics) > 10
+
+
+def test_days_with_their_demand_at_all_ages_are_spread_by_rows(days, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 500)
+    loaded = days.withColumn("loaded_on", F.date_add("date", 1))
+    assert tasks(CO._rows_in_force(loaded, ["series_id", "date"], "seq")) > 10
+    assert tasks(CO._rows_in_force(loaded.withColumn("line_id", F.col("seq")), ["line_id"], "seq")) > 10
