@@ -22,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stage
@@ -217,8 +217,9 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, doc_id: s
     marked = stage(source.mapInArrow(described, f"doc_id {kind}, row long, n long, set long, keys array<long>"), "shingle-sets")
     sets = stage(marked.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first"), F.min("row").alias("row")), "distinct-sets")
     placed = marked.select("set", "n", F.explode("keys").alias("key"))
-    shared = placed.groupBy("key").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
-    met = stage(placed.join(shared, "key"), "shared-buckets")
+    bucket = Window.partitionBy("key")
+    ends = placed.select("key", "set", "n", F.min("set").over(bucket).alias("leader"), F.max("set").over(bucket).alias("last"))
+    met = stage(ends.where("leader < last"), "shared-buckets")
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = word_codes()

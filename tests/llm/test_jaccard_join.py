@@ -62,3 +62,22 @@ def test_odd_rows_have_a_defined_result(spark):
     got = sorted(map(str, map(tuple, JJ.jaccard_groups(docs).collect())))
     assert got == ["(1, 1, 1)", "(1, 1, 1)", "(4, 1, 4)", "(None, 0, None)", "(None, 1, 1)"]
     assert JJ.jaccard_groups(docs.where("doc_id > 9")).count() == 0
+
+
+def test_bucket_keys_are_shuffled_once(spark, monkeypatch, capsys):
+    """They are far more rows than there are texts."""
+    plans, write = {}, JJ.stage
+
+    def explained(rows, label):
+        capsys.readouterr()
+        rows.explain()
+        plans[label] = capsys.readouterr().out
+        return write(rows, label)
+
+    monkeypatch.setattr(JJ, "stage", explained)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        JJ.jaccard_groups(spark.createDataFrame([(1, "a b c d"), (2, "a b c d e")], "doc_id long, text string"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans["shared-buckets"].count("Exchange hashpartitioning(key") == 1
