@@ -9,6 +9,7 @@ from stockcast import session
 from stockcast.operators import clean as C
 from stockcast.operators import completeness as CO
 from stockcast.operators import folds as FO
+from stockcast.operators import peaks as PK
 from stockcast.operators import statistical as ST
 from stockcast.plans import backtest as BT
 
@@ -49,3 +50,12 @@ def test_days_with_their_demand_at_all_ages_are_spread_by_rows(days, monkeypatch
     loaded = days.withColumn("loaded_on", F.date_add("date", 1))
     assert tasks(CO._rows_in_force(loaded, ["series_id", "date"], "seq")) > 10
     assert tasks(CO._rows_in_force(loaded.withColumn("line_id", F.col("seq")), ["line_id"], "seq")) > 10
+
+
+def test_routine_series_join_no_days(days, capsys):
+    clean = days.withColumn("sales_qty", F.when(F.col("seq") == 100, 90.0).otherwise(F.col("sales_qty")))
+    routine = PK.routine_series(PK.peak_split(clean, keep=["seq"]), clean.columns)
+    routine.explain()
+    assert "Join" not in capsys.readouterr().out
+    expected = clean.withColumn("sales_qty", F.when(F.col("seq") == 100, 0.0).otherwise(F.col("sales_qty")))
+    assert routine.columns == clean.columns and routine.exceptAll(expected).isEmpty() and routine.count() == clean.count()
