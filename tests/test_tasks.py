@@ -11,6 +11,7 @@ from stockcast.operators import completeness as CO
 from stockcast.operators import folds as FO
 from stockcast.operators import peaks as PK
 from stockcast.operators import statistical as ST
+from stockcast.operators import stock as SK
 from stockcast.plans import backtest as BT
 
 
@@ -52,6 +53,15 @@ def test_days_with_their_demand_at_all_ages_are_spread_by_rows(days, monkeypatch
     assert tasks(CO._rows_in_force(loaded.withColumn("line_id", F.col("seq")), ["line_id"], "seq")) > 10
 
 
+def test_daily_stock_plans_are_spread_by_rows(spark, days, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 500)
+    series = spark.range(20).withColumnRenamed("id", "series_id")
+    buffers = series.select("*", *[F.lit(2.0).alias(b) for b in SK.BUFFERS])
+    chosen = series.withColumn("policy", F.lit("forecast"))
+    plan = SK.stock_plan_daily(days.select("series_id", "date", F.col("sales_qty").alias("y_true"), F.lit(1.0).alias("y_pred")), buffers, chosen, ["series_id"])
+    assert tasks(plan) > 10 and plan.count() == days.count()
+
+
 def test_routine_series_join_no_days(days, capsys):
     clean = days.withColumn("sales_qty", F.when(F.col("seq") == 100, 90.0).otherwise(F.col("sales_qty")))
     routine = PK.routine_series(PK.peak_split(clean, keep=["seq"]), clean.columns)
